@@ -20,10 +20,15 @@ from adlens.session import shared_dir
 MAX_ROUNDS = 200
 
 
+def _oriented(edges: DataFrame) -> DataFrame:
+    """(a, b) with a < b; self-loops removed."""
+    return (edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+            .filter(F.col("a") != F.col("b")))
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     """Distinct (a, b) with a < b; self-loops removed."""
-    return (edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
-            .filter(F.col("a") != F.col("b")).distinct())
+    return _oriented(edges).distinct()
 
 
 def _large_star(e: DataFrame) -> DataFrame:
@@ -34,7 +39,8 @@ def _large_star(e: DataFrame) -> DataFrame:
     m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     out = (both.filter(F.col("v") > F.col("u")).join(m, "u")
            .select(F.col("v").alias("x"), F.col("m").alias("y")))
-    return _undirected(out.select(F.col("x").alias("src"), F.col("y").alias("dst")))
+    # Left with repeats: the small star that follows aggregates and dedups.
+    return _oriented(out.select(F.col("x").alias("src"), F.col("y").alias("dst")))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
@@ -46,11 +52,18 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _undirected(spokes.unionByName(centre))
 
 
-def _fingerprint(e: DataFrame):
-    row = e.agg(F.count(F.lit(1)).alias("n"),
-                F.bit_xor(F.xxhash64("a", "b")).alias("x"),
-                F.sum(F.hash("a", "b").cast("decimal(38,0)")).alias("s")).collect()[0]
-    return row["n"], row["x"], row["s"]
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when every leaf (b) has exactly one centre and no centre is a leaf.
+
+    Then each component is one star whose centre is its smallest vertex.
+    One aggregation over the edges, stopped at the first offending vertex.
+    """
+    roles = (e.select(F.col("a").alias("v"), F.lit(1).alias("centre"), F.lit(0).alias("leaf"))
+             .unionByName(e.select(F.col("b").alias("v"), F.lit(0).alias("centre"),
+                                   F.lit(1).alias("leaf"))))
+    bad = (roles.groupBy("v").agg(F.max("centre").alias("c"), F.sum("leaf").alias("l"))
+           .filter(((F.col("c") == 1) & (F.col("l") > 0)) | (F.col("l") > 1)))
+    return bad.limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
@@ -64,23 +77,20 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     """
     shared_dir(edges.sparkSession)
     e = _undirected(edges).checkpoint()
-    previous = _fingerprint(e)
     for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint()
-        current = _fingerprint(e)
-        if current == previous:
+        if _is_star_forest(e):
             break
-        previous = current
+        e = _small_star(_large_star(e)).checkpoint()
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    # Converged edges are stars (leaf, centre) whose centre is the minimum.
+    # Converged edges are stars (centre a, leaf b) whose centre is the minimum.
     labels = e.select(F.col("b").alias("id"), F.col("a").alias("component"))
-    centres = e.select(F.col("a").alias("id"), F.col("a").alias("component"))
+    centres = e.select(F.col("a").alias("id"), F.col("a").alias("component")).distinct()
     ends = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
     if vertices is not None:
         ends = ends.unionByName(vertices.select("id"))
     everyone = ends.filter(F.col("id").isNotNull()).distinct()
-    labelled = labels.unionByName(centres).groupBy("id").agg(F.min("component").alias("component"))
+    labelled = labels.unionByName(centres)
     return (everyone.join(labelled, "id", "left")
             .select("id", F.coalesce("component", "id").alias("component")))
 

@@ -1,21 +1,19 @@
-"""Joins with side tables (app dictionary, stop words).
+"""Joins with side tables (app dictionary, stop words, geo cache).
 
-A side table is broadcast only after its row count is checked against a
-bound; a larger side falls back to a shuffle join that adaptive execution
-may still convert or split for skew.
+Side tables are joined without a broadcast hint.  Spark broadcasts a side
+whose estimated size is under ``spark.sql.autoBroadcastJoinThreshold``, and
+adaptive execution re-checks the actual size after the side's shuffle and
+switches to a broadcast join at runtime when it fits.  A side beyond the
+threshold falls back to a shuffle join, which adaptive execution splits when
+a key is skewed.  So the size check costs no extra job and a large side never
+reaches the driver.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Side tables up to this many rows are broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
 
-
-def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast when ``side`` has at most ``max_rows`` rows."""
-    if max_rows > 0 and side.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(side)
+def side_table(side: DataFrame) -> DataFrame:
+    """A side table as joined: left to Spark's size-checked broadcast."""
     return side

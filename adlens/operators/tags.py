@@ -21,7 +21,7 @@ from adlens.functions.codes import (TAG_CARRIER, TAG_CARRIER_OTHER, TAG_NETWORK,
 from adlens.functions.text import non_blank, utf16_length
 from adlens.operators.apps import with_dictionary_name
 from adlens.operators.geo import assign_geo_cells, cache_areas, poi_elements
-from adlens.operators.sides import broadcast_if_small
+from adlens.operators.sides import side_table
 
 ALL_TAGGERS = ("ad_slot", "app", "channel", "os", "network", "carrier", "keyword", "region",
                "business_area")
@@ -110,7 +110,7 @@ def _row_tags(log: DataFrame, key: list[str], families: Sequence[str],
     if "keyword" in families:
         if stopwords is None:
             raise ValueError("the keyword tagger needs the stop words")
-        side = broadcast_if_small(stopwords.select(F.col("word").alias("_stop")).distinct())
+        side = side_table(stopwords.select(F.col("word").alias("_stop")).distinct())
         rows = (rows.join(side, rows["_word"] == side["_stop"], "left")
                 .filter(F.col("_stop").isNull()))
     return rows.select(*key, "family", "tag", F.lit(1).alias("weight"))
