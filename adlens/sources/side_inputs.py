@@ -37,7 +37,9 @@ def parsed_body(body: str = "body"):
 def valid_reply(doc) -> object:
     """A reply succeeded: status (JSON number or numeric text) is a non-zero
     integer and ``regeocode`` is an object with at least one key."""
-    status = F.try_variant_get(doc, "$.status", "int")
+    raw_status = F.try_variant_get(doc, "$.status", "variant")
+    status = F.when(F.schema_of_variant(raw_status) != F.lit("BOOLEAN"),
+                    F.try_variant_get(raw_status, "$", "int"))
     regeocode = F.try_variant_get(doc, "$.regeocode", "map<string,variant>")
     return F.coalesce((status != 0) & (F.size(regeocode) > 0), F.lit(False))
 

@@ -32,7 +32,8 @@ def test_geohash_examples_and_bounds(spark):
 def test_reply_filter(spark):
     bodies = [ok({"pois": []}), ok({"pois": []}, status="0"), ok({}),
               json.dumps({"regeocode": {"a": 1}}), ok({"pois": []})[:-5], ok([]),
-              json.dumps({"status": 1, "regeocode": {"x": 1}}), ok({"a": 1}, status="abc")]
+              json.dumps({"status": 1, "regeocode": {"x": 1}}), ok({"a": 1}, status="abc"),
+              json.dumps({"status": True, "regeocode": {"x": 1}}), ok({"a": 1}, status=None)]
     kept = sorted(r.response_id for r in read_geocode_responses(replies(spark, bodies)).collect())
     assert kept == [0, 6]
 
