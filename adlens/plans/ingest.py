@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adlens.operators.geo import filter_geo_bounds as in_area
+from adlens.operators.identity import filter_identified as identified
 from adlens.plans import inputs
 from adlens.sources.ingest import read_ad_log, type_ad_log as typed
 from adlens.sources.tables import read_table
@@ -22,3 +24,13 @@ def read_app_dictionary(spark: SparkSession, root: str) -> DataFrame:
 def read_stopwords(spark: SparkSession, root: str) -> DataFrame:
     """The distinct stop words."""
     return inputs.stopwords(spark, root)
+
+
+def filter_identified(spark: SparkSession, root: str) -> DataFrame:
+    """Log rows that carry at least one non-blank device identifier."""
+    return identified(inputs.bid_log(spark, root))
+
+
+def filter_geo_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Log rows whose parsed coordinates lie inside the service area."""
+    return in_area(inputs.bid_log(spark, root))
