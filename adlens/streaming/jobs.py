@@ -11,7 +11,6 @@ emit updated groups to an exactly-once changelog
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adlens.operators.funnel import KPI11
 from adlens.operators.profiles import user_profiles
