@@ -148,11 +148,17 @@ def explode_pois(responses: DataFrame) -> DataFrame:
 
 def _kept_pieces(text: Column, is_text: Column, separators: str,
                  keep_placeholders: bool = False) -> Column:
-    pieces = F.split(text, separators, -1)
+    """Pieces of a text field worth counting.
+
+    By default only JSON-string values count and blank and '[]' pieces are
+    dropped.  With ``keep_placeholders`` a missing field counts as the text
+    'null' and a non-string value (such as []) as its JSON text, as the
+    original counters did; blank pieces are still dropped.
+    """
     if keep_placeholders:
-        kept = F.filter(pieces, lambda p: non_blank(p))
-    else:
-        kept = F.filter(pieces, lambda p: non_blank(p) & (p != F.lit("[]")))
+        source = F.coalesce(text, F.lit("null"))
+        return F.filter(F.split(source, separators, -1), lambda p: non_blank(p))
+    kept = F.filter(F.split(text, separators, -1), lambda p: non_blank(p) & (p != F.lit("[]")))
     return F.when(is_text, kept).otherwise(F.array().cast("array<string>"))
 
 
@@ -164,17 +170,17 @@ def type_pieces(keep_placeholders: bool = False) -> Column:
     return _kept_pieces(F.col("type"), F.col("_type_is_text"), "[,;]", keep_placeholders)
 
 
-def poi_business_area_counts(responses: DataFrame) -> DataFrame:
+def poi_business_area_counts(responses: DataFrame, keep_placeholders: bool = False) -> DataFrame:
     """Occurrences of each business-area name over all POIs."""
     return (poi_elements(responses)
-            .select(F.explode(business_area_pieces()).alias("business_area"))
+            .select(F.explode(business_area_pieces(keep_placeholders)).alias("business_area"))
             .groupBy("business_area").agg(F.count(F.lit(1)).alias("n")))
 
 
-def poi_type_counts(responses: DataFrame) -> DataFrame:
+def poi_type_counts(responses: DataFrame, keep_placeholders: bool = False) -> DataFrame:
     """Occurrences of each category token (split at ',' and ';') over all POIs."""
     return (poi_elements(responses)
-            .select(F.explode(type_pieces()).alias("poi_type"))
+            .select(F.explode(type_pieces(keep_placeholders)).alias("poi_type"))
             .groupBy("poi_type").agg(F.count(F.lit(1)).alias("n")))
 
 

@@ -83,7 +83,7 @@ def keyword_candidates() -> Column:
                     lambda w: utf16_length(w).between(lo, hi))
 
 
-EXPRESSION_TAGGERS: dict[str, Callable[[], Column]] = {
+EXPRESSION_TAGGERS: dict[str, Callable[..., Column]] = {
     "ad_slot": ad_slot_tags, "app": app_tags, "channel": channel_tags, "os": os_tags,
     "network": network_tags, "carrier": carrier_tags, "region": region_tags,
 }
@@ -95,13 +95,15 @@ def _entries(family: str, tags: Column) -> Column:
 
 
 def _row_tags(log: DataFrame, key: list[str], families: Sequence[str],
-              dictionary: DataFrame | None, stopwords: DataFrame | None) -> DataFrame:
+              dictionary: DataFrame | None, stopwords: DataFrame | None,
+              city_prefix: str = REGION_PREFIX) -> DataFrame:
     source = log
     if "app" in families:
         if dictionary is None:
             raise ValueError("the app tagger needs the app dictionary")
         source = with_dictionary_name(log, dictionary)
-    parts = [_entries(f, EXPRESSION_TAGGERS[f]()) for f in families if f in EXPRESSION_TAGGERS]
+    parts = [_entries(f, region_tags(city_prefix) if f == "region" else EXPRESSION_TAGGERS[f]())
+             for f in families if f in EXPRESSION_TAGGERS]
     if "keyword" in families:
         parts.append(F.transform(keyword_candidates(), lambda w: F.struct(
             F.lit("keyword").alias("family"), F.concat(F.lit("K"), w).alias("tag"),
@@ -138,11 +140,14 @@ def business_area_tags(log: DataFrame, key: list[str], cache: DataFrame,
 def apply_taggers(log: DataFrame, key: Sequence[str],
                   taggers: Sequence[str | UserTagger] = ALL_TAGGERS, *,
                   dictionary: DataFrame | None = None, stopwords: DataFrame | None = None,
-                  geo_cache: DataFrame | None = None, combine: bool = False) -> DataFrame:
+                  geo_cache: DataFrame | None = None, combine: bool = False,
+                  city_prefix: str = REGION_PREFIX) -> DataFrame:
     """Tags of every row from the chosen taggers, duplicates kept.
 
     Returns ``key`` columns, family, tag and weight.  With ``combine`` some
     taggers may pre-aggregate, so weights can exceed 1 (for summing callers).
+    ``city_prefix`` is the region tagger's city prefix; by default it equals
+    the province prefix, so a city named like its province counts twice.
     """
     key = list(key)
     names = [t for t in taggers if isinstance(t, str)]
@@ -152,7 +157,7 @@ def apply_taggers(log: DataFrame, key: Sequence[str],
     parts = []
     row_families = [t for t in names if t != "business_area"]
     if row_families:
-        parts.append(_row_tags(log, key, row_families, dictionary, stopwords))
+        parts.append(_row_tags(log, key, row_families, dictionary, stopwords, city_prefix))
     if "business_area" in names:
         if geo_cache is None:
             raise ValueError("the business-area tagger needs the geo cache")

@@ -69,6 +69,8 @@ def test_poi_counts(spark):
     stats = {(r.kind, r.token): r.n for r in geo.poi_statistics(resp).collect()}
     assert stats == {**{("business_area", k): v for k, v in areas.items()},
                      **{("type", k): v for k, v in types.items()}}
+    raw = {r.business_area: r.n for r in geo.poi_business_area_counts(resp, keep_placeholders=True).collect()}
+    assert raw == {"B": 2, "[]": 2, "null": 1}
     poi_tags = sorted(r.tag for r in tags.tag_poi_type(resp).collect())
     assert poi_tags == ["Typea", "Typeb|c", "Typed", "Typex", "Typex,z", "Typey"]
 

@@ -77,6 +77,8 @@ def test_region_tags_repeat_when_equal(spark):
     got = tag_rows(tags.apply_taggers(log, ["sessionid"], ["region"]))
     assert got == [("s0", "region", "ZPP0", 1), ("s0", "region", "ZPP0", 1),
                    ("s1", "region", "ZPC ", 1)]
+    split = tag_rows(tags.apply_taggers(log, ["sessionid"], ["region"], city_prefix="ZC"))
+    assert [t for _, _, t, _ in split] == ["ZCP0", "ZPP0", "ZCC "]
     prof = profiles.user_profiles(log, ["region"]).collect()
     assert [(r.user_id, r.tag, r.weight) for r in prof] == [("IM: i", "ZPP0", 2)]
 
