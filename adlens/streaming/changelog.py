@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adlens.sources.sinks import path_exists
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -35,10 +37,9 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str],
     ``schema`` is the aggregate's schema; NULL keys are groups of their own.
     """
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
-    try:
-        log = spark.read.schema(full).parquet(path)
-    except Exception:  # no batch written yet
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    log = spark.read.schema(full).parquet(path)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = (log.groupBy(*keys)
               .agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")))
