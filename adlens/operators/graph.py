@@ -3,21 +3,47 @@
 The labelling uses the alternating large-star / small-star contraction of
 Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).
 Each round is a few joins and grouped minima over the edge list, never a
-collected neighbour list, so a hub vertex (a placeholder id shared by many
-devices) is reduced by partial aggregation, and a skewed join is split by
-adaptive execution.  Rounds shrink long chains geometrically instead of one
-hop per round.  Each round's edges are checkpointed to the shared checkpoint
+collected neighbour list.  A hub vertex (a placeholder id shared by many
+devices may touch a third of all edges) is handled twice over: its minimum
+is reduced by partial aggregation, and its edges are joined to that minimum
+map-side through a broadcast of the hub vertices only, whose count is
+bounded by (edge rows / hub degree); the remaining edges, hubs filtered out
+first, take an ordinary shuffle join.  Rounds shrink long chains
+geometrically instead of one hop per round.  Each round's edges are checkpointed to the shared checkpoint
 folder, which bounds lineage and lets lost executors recompute from there.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.session import shared_dir
 
 MAX_ROUNDS = 200
+# Vertices of at least this degree are joined map-side; the bound keeps the
+# broadcast at most MAX_HUBS rows however large the graph grows.
+HUB_DEGREE = 100_000
+MAX_HUBS = 50_000
+
+
+def _join_per_vertex(rows: DataFrame, per_vertex: DataFrame, key: str, hub_degree: int
+                     ) -> DataFrame:
+    """``rows`` joined on ``key`` to ``per_vertex`` (key, m, deg).
+
+    Hubs (deg >= hub_degree) are at most rows / hub_degree vertices; they are
+    broadcast and joined in the map stage, so their edges never meet in one
+    reduce task.  Other rows drop the hub keys map-side and shuffle-join the
+    non-hub minima.
+    """
+    minima = per_vertex.select(key, "m", "deg")
+    hubs = F.broadcast(minima.filter(F.col("deg") >= hub_degree).select(key, "m"))
+    at_hubs = rows.join(hubs, key, "inner")
+    # The same broadcast serves the anti join, and the shuffle join reads the
+    # same aggregate, so both reuse one exchange each.
+    rest = rows.join(hubs, key, "left_anti").join(minima.select(key, "m"), key, "inner")
+    return at_hubs.unionByName(rest)
 
 
 def _oriented(edges: DataFrame) -> DataFrame:
@@ -31,25 +57,34 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return _oriented(edges).distinct()
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _per_vertex(grouped) -> DataFrame:
+    """Materialize per-vertex minima and degrees once for their three uses."""
+    return grouped.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _large_star(e: DataFrame, hub_degree: int) -> tuple[DataFrame, DataFrame]:
     """Link every strictly larger neighbour of a vertex to its smallest
-    neighbourhood member (itself included)."""
+    neighbourhood member (itself included).  Returns the new edges and the
+    persisted per-vertex table, to release once the edges are written."""
     both = e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         e.select(F.col("b").alias("u"), F.col("a").alias("v")))
-    m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = (both.filter(F.col("v") > F.col("u")).join(m, "u")
+    m = _per_vertex(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"),
+                                          F.count(F.lit(1)).alias("deg")))
+    out = (_join_per_vertex(both.filter(F.col("v") > F.col("u")), m, "u", hub_degree)
            .select(F.col("v").alias("x"), F.col("m").alias("y")))
     # Left with repeats: the small star that follows aggregates and dedups.
-    return _oriented(out.select(F.col("x").alias("src"), F.col("y").alias("dst")))
+    return _oriented(out.select(F.col("x").alias("src"), F.col("y").alias("dst"))), m
 
 
-def _small_star(e: DataFrame) -> DataFrame:
-    """Link a vertex and its smaller neighbours to the smallest of them."""
-    m = e.groupBy(F.col("b").alias("u")).agg(F.min("a").alias("m"))
-    spokes = (e.join(m, e["b"] == m["u"])
+def _small_star(e: DataFrame, hub_degree: int) -> tuple[DataFrame, DataFrame]:
+    """Link a vertex and its smaller neighbours to the smallest of them.
+    Returns the new edges and the persisted per-vertex table."""
+    m = _per_vertex(e.groupBy(F.col("b").alias("u")).agg(F.min("a").alias("m"),
+                                                          F.count(F.lit(1)).alias("deg")))
+    spokes = (_join_per_vertex(e.withColumnRenamed("b", "u"), m, "u", hub_degree)
               .select(F.col("a").alias("src"), F.col("m").alias("dst")))
     centre = m.select(F.col("u").alias("src"), F.col("m").alias("dst"))
-    return _undirected(spokes.unionByName(centre))
+    return _undirected(spokes.unionByName(centre)), m
 
 
 def _is_star_forest(e: DataFrame) -> bool:
@@ -67,20 +102,34 @@ def _is_star_forest(e: DataFrame) -> bool:
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                         max_rounds: int = MAX_ROUNDS, hub_degree: int = HUB_DEGREE,
+                         max_hubs: int = MAX_HUBS) -> DataFrame:
     """Label each vertex with the smallest vertex of its component.
 
     ``edges`` has ``src`` and ``dst``; ``vertices`` (column ``id``) adds
     isolated vertices.  Repeated, reversed and self links change nothing.
     Returns (id, component), one row per distinct vertex.  Raises when the
     round limit is reached rather than returning partial labels.
+
+    Edge rows per round never exceed twice the input edges plus vertices,
+    so the hub degree is raised, if needed, until at most ``max_hubs``
+    vertices can qualify; that bounds every hub broadcast.
     """
     shared_dir(edges.sparkSession)
     e = _undirected(edges).checkpoint()
+    rows_bound = 2 * e.count() + 2 * edges.select("src").count()
+    hub_degree = max(hub_degree, -(-rows_bound // max_hubs))
     for _ in range(max_rounds):
         if _is_star_forest(e):
             break
-        e = _small_star(_large_star(e)).checkpoint()
+        # Each half-round is checkpointed, so the small star reads files
+        # instead of recomputing the large star once per use.
+        half, minima = _large_star(e, hub_degree)
+        half = half.checkpoint()
+        minima.unpersist()
+        e, minima = _small_star(half, hub_degree)
+        e = e.checkpoint()
+        minima.unpersist()
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # Converged edges are stars (centre a, leaf b) whose centre is the minimum.

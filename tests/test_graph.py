@@ -125,3 +125,14 @@ def test_merged_total_weight_law(spark, sf001):
     total = users.agg(F.sum("weight")).first()[0]
     channel = users.filter(F.col("tag").startswith("CN")).agg(F.sum("weight")).first()[0]
     assert merged == total - channel
+
+
+def test_hub_vertices_take_the_map_side_path(spark):
+    rng = random.Random(5)
+    pairs = [(0, v) for v in range(1, 300)] + [(v, 1000 + v) for v in range(1, 300, 7)]
+    pairs += [(rng.randrange(2000, 2100), rng.randrange(2000, 2100)) for _ in range(80)]
+    vertices = {v for p in pairs for v in p}
+    for hub_degree in (1, 5, 10 ** 9):
+        got = labels(graph.connected_components(edges_df(spark, pairs), hub_degree=hub_degree,
+                                                max_hubs=10 ** 9))
+        assert got == union_find(vertices, pairs)
