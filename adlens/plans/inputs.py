@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adlens.operators.sides import staged_side
+from adlens.session import fresh_path
 from adlens.sources.side_inputs import read_app_dictionary, read_stopwords
 from adlens.sources.tables import read_bid_log, read_table
 
@@ -13,7 +15,10 @@ def bid_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def app_dictionary(spark: SparkSession, root: str) -> DataFrame:
-    return read_app_dictionary(read_table(spark, root, "app_dict_lines"))
+    """The parsed dictionary, staged as a table so the log's hot apps can be
+    split in a shuffle join (see :mod:`adlens.operators.sides`)."""
+    parsed = read_app_dictionary(read_table(spark, root, "app_dict_lines"))
+    return staged_side(parsed, fresh_path(spark, "app-dictionary"))
 
 
 def stopwords(spark: SparkSession, root: str) -> DataFrame:
