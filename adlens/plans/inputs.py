@@ -45,7 +45,14 @@ def circle_links(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "circle_links").select("src", "dst")
 
 
-def taggers_sides(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Side tables of the built-in taggers, as keyword arguments."""
-    return {"dictionary": app_dictionary(spark, root), "stopwords": stopwords(spark, root),
-            "geo_cache": geo_cache(spark, root)}
+# The side table each built-in tagger reads.
+TAGGER_SIDES = {"app": "dictionary", "keyword": "stopwords", "business_area": "geo_cache"}
+
+
+def taggers_sides(spark: SparkSession, root: str, taggers=None) -> dict[str, DataFrame]:
+    """Side tables of the given built-in taggers (all by default), as keyword
+    arguments; sides no tagger reads are not loaded."""
+    readers = {"dictionary": app_dictionary, "stopwords": stopwords, "geo_cache": geo_cache}
+    wanted = set(readers) if taggers is None else {TAGGER_SIDES[t] for t in taggers
+                                                     if t in TAGGER_SIDES}
+    return {name: readers[name](spark, root) for name in sorted(wanted)}

@@ -35,7 +35,7 @@ def drop_stopwords(spark: SparkSession, root: str) -> DataFrame:
 
 def _row_tags(spark: SparkSession, root: str, tagger: str) -> DataFrame:
     return tags.apply_taggers(inputs.bid_log(spark, root), ROW_KEY, [tagger],
-                              **inputs.taggers_sides(spark, root))
+                              **inputs.taggers_sides(spark, root, [tagger]))
 
 
 def tag_ad_slot(spark: SparkSession, root: str) -> DataFrame:
@@ -138,7 +138,7 @@ def unified_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Tag weights merged over identifiers that resolve to one user."""
     log = inputs.bid_log(spark, root)
     per_user = profiles.user_profiles(log, profiles.UNIFIED_TAGGERS,
-                                      **inputs.taggers_sides(spark, root))
+                                      **inputs.taggers_sides(spark, root, profiles.UNIFIED_TAGGERS))
     return profiles.unified_profiles(per_user, identity_components(log))
 
 
@@ -147,6 +147,6 @@ def unified_profiles_preview(spark: SparkSession, root: str) -> DataFrame:
     log = inputs.bid_log(spark, root)
     components = identity_components(log)
     per_user = profiles.user_profiles(log, profiles.UNIFIED_TAGGERS,
-                                      **inputs.taggers_sides(spark, root))
+                                      **inputs.taggers_sides(spark, root, profiles.UNIFIED_TAGGERS))
     return profiles.unified_profiles_preview(profiles.unified_profiles(per_user, components),
                                              components)
