@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from adlens.sources.ingest import read_ad_log, type_ad_log
 from adlens.sources.schema import AD_LOG_COLUMNS
+from adlens.sources.side_inputs import read_app_dictionary, read_stopwords
 from adlens.sources.sinks import log_to_parquet
 from adlens.sources.tables import scan_ad_log
 
@@ -18,6 +19,7 @@ def line(values: dict[str, str], fields: int = 85) -> str:
 
 
 def lines_df(spark, lines):
+    """Raw log lines made up for the tests."""
     return spark.createDataFrame([(x,) for x in lines], "line string")
 
 
@@ -73,3 +75,15 @@ def test_raw_table_types_every_kept_line(spark, sf001):
     assert len(typed.columns) == 85
     assert typed.filter("requestmode IS NULL OR winprice IS NULL").count() == 0
     assert typed.count() <= raw.count()
+
+
+def test_dictionary_latest_line_wins_and_short_lines_drop(spark):
+    lines = spark.createDataFrame([
+        (1, "no\tname\tcat\tdev\tappid\tlink"),          # header line counts too
+        (2, "1\told\tc\td\ta1\tu"), (5, "2\tnew\tc\td\ta1\tu"), (3, "3\tmid\tc\td\ta1\tu"),
+        (4, "4\tshort\tc\ta2"), (6, "5\t \tc\td\ta3\r"), (7, "6\tx\tc\td\tA1"),
+    ], "line_no bigint, line string")
+    got = {r.appid: r.dict_name for r in read_app_dictionary(lines).collect()}
+    assert got == {"appid": "name", "a1": "new", "a3\r": " ", "A1": "x"}
+    words = spark.createDataFrame([("the",), ("The",), ("the ",), ("the",)], "word string")
+    assert sorted(r.word for r in read_stopwords(words).collect()) == ["The", "the", "the "]
