@@ -9,8 +9,10 @@ is reduced by partial aggregation, and its edges are joined to that minimum
 map-side through a broadcast of the hub vertices only, whose count is
 bounded by (edge rows / hub degree); the remaining edges, hubs filtered out
 first, take an ordinary shuffle join.  Rounds shrink long chains
-geometrically instead of one hop per round.  Each round's edges are checkpointed to the shared checkpoint
-folder, which bounds lineage and lets lost executors recompute from there.
+geometrically instead of one hop per round.  Each half-round's edges are checkpointed to the shared
+checkpoint folder, which bounds lineage and lets lost executors recompute
+from there; the edges are persisted while they are checkpointed, so the
+checkpoint writes the computed rows instead of computing them again.
 """
 
 from __future__ import annotations
@@ -46,6 +48,14 @@ def _join_per_vertex(rows: DataFrame, per_vertex: DataFrame, key: str, hub_degre
     return at_hubs.unionByName(rest)
 
 
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint computed once: persisted while it is written."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.checkpoint()
+    df.unpersist()
+    return out
+
+
 def _oriented(edges: DataFrame) -> DataFrame:
     """(a, b) with a < b; self-loops removed."""
     return (edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
@@ -62,18 +72,34 @@ def _per_vertex(grouped) -> DataFrame:
     return grouped.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _large_star(e: DataFrame, hub_degree: int) -> tuple[DataFrame, DataFrame]:
-    """Link every strictly larger neighbour of a vertex to its smallest
-    neighbourhood member (itself included).  Returns the new edges and the
-    persisted per-vertex table, to release once the edges are written."""
+def _neighbourhoods(e: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both directions of the edges and, persisted, per vertex: the smallest
+    of it and its neighbours (m), its degree, and how many neighbours are
+    smaller and larger than it."""
     both = e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         e.select(F.col("b").alias("u"), F.col("a").alias("v")))
-    m = _per_vertex(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"),
-                                          F.count(F.lit(1)).alias("deg")))
+    m = _per_vertex(both.groupBy("u").agg(
+        F.least(F.min("v"), F.col("u")).alias("m"), F.count(F.lit(1)).alias("deg"),
+        F.count_if(F.col("v") < F.col("u")).alias("smaller"),
+        F.count_if(F.col("v") > F.col("u")).alias("larger")))
+    return both, m
+
+
+def _is_star_forest(m: DataFrame) -> bool:
+    """True when every vertex has at most one smaller neighbour and no vertex
+    has both smaller and larger ones: each component is then one star whose
+    centre is its smallest vertex.  Reads the persisted per-vertex table."""
+    bad = m.filter((F.col("smaller") > 1) | ((F.col("smaller") > 0) & (F.col("larger") > 0)))
+    return bad.limit(1).count() == 0
+
+
+def _large_star(both: DataFrame, m: DataFrame, hub_degree: int) -> DataFrame:
+    """Link every strictly larger neighbour of a vertex to its smallest
+    neighbourhood member (itself included)."""
     out = (_join_per_vertex(both.filter(F.col("v") > F.col("u")), m, "u", hub_degree)
            .select(F.col("v").alias("x"), F.col("m").alias("y")))
     # Left with repeats: the small star that follows aggregates and dedups.
-    return _oriented(out.select(F.col("x").alias("src"), F.col("y").alias("dst"))), m
+    return _oriented(out.select(F.col("x").alias("src"), F.col("y").alias("dst")))
 
 
 def _small_star(e: DataFrame, hub_degree: int) -> tuple[DataFrame, DataFrame]:
@@ -87,20 +113,6 @@ def _small_star(e: DataFrame, hub_degree: int) -> tuple[DataFrame, DataFrame]:
     return _undirected(spokes.unionByName(centre)), m
 
 
-def _is_star_forest(e: DataFrame) -> bool:
-    """True when every leaf (b) has exactly one centre and no centre is a leaf.
-
-    Then each component is one star whose centre is its smallest vertex.
-    One aggregation over the edges, stopped at the first offending vertex.
-    """
-    roles = (e.select(F.col("a").alias("v"), F.lit(1).alias("centre"), F.lit(0).alias("leaf"))
-             .unionByName(e.select(F.col("b").alias("v"), F.lit(0).alias("centre"),
-                                   F.lit(1).alias("leaf"))))
-    bad = (roles.groupBy("v").agg(F.max("centre").alias("c"), F.sum("leaf").alias("l"))
-           .filter(((F.col("c") == 1) & (F.col("l") > 0)) | (F.col("l") > 1)))
-    return bad.limit(1).count() == 0
-
-
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
                          max_rounds: int = MAX_ROUNDS, hub_degree: int = HUB_DEGREE,
                          max_hubs: int = MAX_HUBS) -> DataFrame:
@@ -111,24 +123,27 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     Returns (id, component), one row per distinct vertex.  Raises when the
     round limit is reached rather than returning partial labels.
 
-    Edge rows per round never exceed twice the input edges plus vertices,
-    so the hub degree is raised, if needed, until at most ``max_hubs``
-    vertices can qualify; that bounds every hub broadcast.
+    A round joins at most both directions of its edges, and its edge count
+    stays within three times the first (a small star adds one edge per
+    vertex, and vertices are at most twice the edges), so the hub degree is
+    raised, if needed, until at most ``max_hubs`` vertices can qualify; that
+    bounds every hub broadcast.
     """
     shared_dir(edges.sparkSession)
-    e = _undirected(edges).checkpoint()
-    rows_bound = 2 * e.count() + 2 * edges.select("src").count()
+    e = _checkpointed(_undirected(edges))
+    rows_bound = 6 * e.count()
     hub_degree = max(hub_degree, -(-rows_bound // max_hubs))
     for _ in range(max_rounds):
-        if _is_star_forest(e):
+        both, minima = _neighbourhoods(e)
+        if _is_star_forest(minima):
+            minima.unpersist()
             break
-        # Each half-round is checkpointed, so the small star reads files
+        # Each half-round is checkpointed, so the small star reads it
         # instead of recomputing the large star once per use.
-        half, minima = _large_star(e, hub_degree)
-        half = half.checkpoint()
+        half = _checkpointed(_large_star(both, minima, hub_degree))
         minima.unpersist()
         e, minima = _small_star(half, hub_degree)
-        e = e.checkpoint()
+        e = _checkpointed(e)
         minima.unpersist()
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
