@@ -30,15 +30,18 @@ HUB_DEGREE = 100_000
 MAX_HUBS = 50_000
 
 
-def _join_per_vertex(rows: DataFrame, per_vertex: DataFrame, key: str, hub_degree: int
-                     ) -> DataFrame:
+def _join_per_vertex(rows: DataFrame, per_vertex: DataFrame, key: str,
+                     hub_degree: int | None) -> DataFrame:
     """``rows`` joined on ``key`` to ``per_vertex`` (key, m, deg).
 
     Hubs (deg >= hub_degree) are at most rows / hub_degree vertices; they are
     broadcast and joined in the map stage, so their edges never meet in one
     reduce task.  Other rows drop the hub keys map-side and shuffle-join the
-    non-hub minima.
+    non-hub minima.  ``hub_degree=None`` means no vertex can be a hub (the
+    graph has fewer edge rows than the hub degree), so the join is plain.
     """
+    if hub_degree is None:
+        return rows.join(per_vertex.select(key, "m"), key, "inner")
     minima = per_vertex.select(key, "m", "deg")
     hubs = F.broadcast(minima.filter(F.col("deg") >= hub_degree).select(key, "m"))
     at_hubs = rows.join(hubs, key, "inner")
@@ -93,7 +96,7 @@ def _is_star_forest(m: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def _large_star(both: DataFrame, m: DataFrame, hub_degree: int) -> DataFrame:
+def _large_star(both: DataFrame, m: DataFrame, hub_degree: int | None) -> DataFrame:
     """Link every strictly larger neighbour of a vertex to its smallest
     neighbourhood member (itself included)."""
     out = (_join_per_vertex(both.filter(F.col("v") > F.col("u")), m, "u", hub_degree)
@@ -102,7 +105,7 @@ def _large_star(both: DataFrame, m: DataFrame, hub_degree: int) -> DataFrame:
     return _oriented(out.select(F.col("x").alias("src"), F.col("y").alias("dst")))
 
 
-def _small_star(e: DataFrame, hub_degree: int) -> tuple[DataFrame, DataFrame]:
+def _small_star(e: DataFrame, hub_degree: int | None) -> tuple[DataFrame, DataFrame]:
     """Link a vertex and its smaller neighbours to the smallest of them.
     Returns the new edges and the persisted per-vertex table."""
     m = _per_vertex(e.groupBy(F.col("b").alias("u")).agg(F.min("a").alias("m"),
@@ -133,6 +136,8 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     e = _checkpointed(_undirected(edges))
     rows_bound = 6 * e.count()
     hub_degree = max(hub_degree, -(-rows_bound // max_hubs))
+    if rows_bound < hub_degree:
+        hub_degree = None  # no vertex can reach the hub degree
     for _ in range(max_rounds):
         both, minima = _neighbourhoods(e)
         if _is_star_forest(minima):
