@@ -109,15 +109,26 @@ def profile_upsert_writer(store: str, day: str, dictionary: DataFrame, stopwords
     return write
 
 
-def stream_profile_upsert(spark: SparkSession, root: str, day: str = DAILY_PROFILE_DAY) -> DataFrame:
-    """Upsert each arriving batch's profiles into a store seeded with
-    stored_profiles; returns the whole store afterwards."""
-    store = fresh_path(spark, "profile-store")
-    create_profile_store(inputs.stored_profiles(spark, root), store)
-    log = read_log_stream(spark, root, "bid_log.parquet")
+def stream_profile_upsert_from(spark: SparkSession, folder: str, root: str, store: str,
+                               checkpoint: str, day: str = DAILY_PROFILE_DAY,
+                               file_glob: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Upsert the profiles of each batch of arrived log files into ``store``
+    (created when absent); side tables come from ``root``.  Returns the
+    whole store afterwards."""
+    log = read_log_stream(spark, folder, file_glob, max_files_per_trigger)
     writer = profile_upsert_writer(store, day, inputs.app_dictionary(spark, root),
                                    inputs.stopwords(spark, root), fresh_path(spark, "staging"))
-    query = (log.writeStream.option("checkpointLocation", fresh_path(spark, "upsert-ckpt"))
+    query = (log.writeStream.option("checkpointLocation", checkpoint)
              .foreachBatch(writer).trigger(availableNow=True).start())
     query.awaitTermination()
     return read_profile_store(spark, store)
+
+
+def stream_profile_upsert(spark: SparkSession, root: str, day: str = DAILY_PROFILE_DAY) -> DataFrame:
+    """Upsert each arriving batch's profiles into a store seeded with
+    stored_profiles; returns the whole store afterwards."""
+    store = fresh_path(spark, "profile-store")
+    create_profile_store(inputs.stored_profiles(spark, root), store)
+    return stream_profile_upsert_from(spark, root, root, store, fresh_path(spark, "upsert-ckpt"),
+                                      day, file_glob="bid_log.parquet")

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from adlens.operators import reports
 from adlens.plans import inputs
 from adlens.plans import profiles as jobs
+from adlens.sources.sinks import create_profile_store
 from adlens.streaming import jobs as streams
 from tests.compare import rows_of
 
@@ -42,3 +43,18 @@ def test_user_profiles_stream_equals_batch(spark, sf0001, scratch):
                                             f"{scratch}/log", f"{scratch}/ckpt",
                                             max_files_per_trigger=1)
     assert rows_of(got) == rows_of(jobs.user_profiles(spark, sf0001))
+
+
+def test_profile_upsert_stream_equals_daily_job(spark, sf0001, scratch):
+    stored = inputs.stored_profiles(spark, sf0001)
+    batch_store, stream_store = f"{scratch}/batch", f"{scratch}/stream"
+    create_profile_store(stored, batch_store)
+    create_profile_store(stored, stream_store)
+    expected = rows_of(jobs.daily_profile_upsert(spark, sf0001, store=batch_store))
+    ckpt = f"{scratch}/ckpt"
+    got = streams.stream_profile_upsert_from(spark, sf0001, sf0001, stream_store, ckpt,
+                                             file_glob="bid_log.parquet")
+    assert rows_of(got) == expected
+    again = streams.stream_profile_upsert_from(spark, sf0001, sf0001, stream_store, ckpt,
+                                               file_glob="bid_log.parquet")
+    assert rows_of(again) == expected
