@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.text import non_blank
-from adlens.operators.sides import side_table
 
 UNKNOWN_APP = "unknow"  # name given to an app found neither in the log nor the dictionary
 
 
 def with_dictionary_name(log: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Left-join ``dict_name`` by exact app id; a NULL app id finds nothing."""
-    side = side_table(dictionary.select("appid", "dict_name"))
+    side = dictionary.select("appid", "dict_name")
     return log.join(side, on="appid", how="left")
 
 
@@ -43,6 +42,6 @@ def drop_stopwords(tokens: DataFrame, stopwords: DataFrame, column: str = "word"
 
     Written as a left join with a NULL test so it also works on a stream.
     """
-    side = side_table(stopwords.select(F.col("word").alias("_stop")).distinct())
+    side = stopwords.select(F.col("word").alias("_stop")).distinct()
     return (tokens.join(side, tokens[column] == side["_stop"], "left")
             .filter(F.col("_stop").isNull()).drop("_stop"))

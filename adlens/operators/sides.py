@@ -18,11 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def side_table(side: DataFrame) -> DataFrame:
-    """A side table as joined: left to Spark's size-checked broadcast."""
-    return side
-
-
 def staged_side(side: DataFrame, path: str) -> DataFrame:
     """Write ``side`` to ``path`` (a new folder) and read it back as a table."""
     side.write.mode("error").parquet(path)

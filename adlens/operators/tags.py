@@ -21,7 +21,6 @@ from adlens.functions.codes import (TAG_CARRIER, TAG_CARRIER_OTHER, TAG_NETWORK,
 from adlens.functions.text import non_blank, utf16_length
 from adlens.operators.apps import with_dictionary_name
 from adlens.operators.geo import assign_geo_cells, cache_areas, poi_elements
-from adlens.operators.sides import side_table
 
 ALL_TAGGERS = ("ad_slot", "app", "channel", "os", "network", "carrier", "keyword", "region",
                "business_area")
@@ -112,8 +111,15 @@ def _row_tags(log: DataFrame, key: list[str], families: Sequence[str],
     if "keyword" in families:
         if stopwords is None:
             raise ValueError("the keyword tagger needs the stop words")
-        side = side_table(stopwords.select(F.col("word").alias("_stop")).distinct())
-        rows = (rows.join(side, rows["_word"] == side["_stop"], "left")
+        side = stopwords.select(F.col("word").alias("_stop")).distinct()
+        # Rows of other taggers carry no word; a join key that cannot match a
+        # word (a leading NUL, then the row key and tag) keeps them from all
+        # hashing to the one partition NULL keys share, should the stop words
+        # ever be too large to broadcast.
+        spread = F.concat(F.lit("\u0000"), F.concat_ws("\u0001", *[F.col(k).cast("string") for k in key],
+                                                       F.col("tag")))
+        rows = rows.withColumn("_jk", F.coalesce(F.col("_word"), spread))
+        rows = (rows.join(side, rows["_jk"] == side["_stop"], "left")
                 .filter(F.col("_stop").isNull()))
     return rows.select(*key, "family", "tag", F.lit(1).alias("weight"))
 
