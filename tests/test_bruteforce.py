@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import re
+import unicodedata
 from decimal import Decimal
 from fractions import Fraction
 
@@ -196,3 +197,44 @@ def test_component_members_match_python(spark, sf001, odd):
         got = {r.component: [tuple(m) for m in r.members]
                for r in friends.component_members(spark, root).collect()}
         assert got == expected
+
+
+# Character.isWhitespace: space, line and paragraph separators except the
+# no-break spaces, plus tab, LF, VT, FF, CR and the four separators U+001C-F.
+JAVA_SPACE = {chr(c) for c in range(0x3001)
+              if unicodedata.category(chr(c)) in ("Zs", "Zl", "Zp")
+              and c not in (0x00A0, 0x2007, 0x202F)} | set("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f")
+
+
+def blank(text):
+    return text is None or all(ch in JAVA_SPACE for ch in text)
+
+
+def python_app_lines(rows, dict_lines):
+    names = {}
+    for r in sorted(dict_lines, key=lambda r: r["line_no"]):
+        f = r["line"].split("\t")
+        if len(f) >= 5:
+            names[f[4]] = f[1]
+    groups = {}
+    for r in rows:
+        name = r["appname"] if not blank(r["appname"]) else names.get(r["appid"], "unknow")
+        g = groups.setdefault(name, {**{k: 0 for k in STRICT}, "spend": Fraction(0), "cost": Fraction(0)})
+        for k, rule in STRICT.items():
+            g[k] += int(rule(r))
+        if STRICT["wins"](r):
+            g["spend"] += Fraction(r["winprice"])
+            g["cost"] += Fraction(r["adpayment"])
+    out = []
+    for name, g in groups.items():
+        values = [float(g[k]) for k in STRICT] + [float(g["spend"] / 1000), float(g["cost"] / 1000)]
+        out.append(",".join([name] + [java_double_text(v) for v in values]))
+    return sorted(out)
+
+
+def test_app_text_report_matches_python(spark, sf001, odd, scratch):
+    for i, root in enumerate((sf001, odd)):
+        rows = pq.read_table(f"{root}/bid_log.parquet").to_pylist()
+        dict_lines = pq.read_table(f"{root}/app_dict_lines.parquet").to_pylist()
+        got = sorted(r.line for r in exports.app_report_strict_text(spark, root, f"{scratch}/a{i}").collect())
+        assert got == python_app_lines(rows, dict_lines)
