@@ -50,3 +50,28 @@ def read_geocode_responses(responses: DataFrame, body: str = "body") -> DataFram
     Rows are returned unchanged; replies for the same coordinate stay apart.
     """
     return responses.filter(valid_reply(parsed_body(body)))
+
+
+def read_app_dictionary_text(spark, path: str) -> DataFrame:
+    """The dictionary from tab-separated text files.
+
+    A line's position is (file name, position within the file); within one
+    file Spark reads splits in offset order, so the id Spark assigns grows
+    with the line.  Line 1 of each file, the header, counts like any other
+    line, as in :func:`read_app_dictionary`.
+    """
+    lines = spark.read.text(path).select(
+        F.struct(F.input_file_name().alias("file"),
+                 F.monotonically_increasing_id().alias("pos")).alias("line_no"),
+        F.col("value").alias("line"))
+    return read_app_dictionary(lines)
+
+
+def read_stopwords_text(spark, path: str) -> DataFrame:
+    """Stop words from text files, one whole line per word."""
+    return read_stopwords(spark.read.text(path).withColumnRenamed("value", "word"))
+
+
+def read_geocode_responses_text(spark, path: str) -> DataFrame:
+    """Successful replies from JSON-lines files, one reply per line (body)."""
+    return read_geocode_responses(spark.read.text(path).withColumnRenamed("value", "body"))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from adlens.sources.ingest import read_ad_log, type_ad_log
 from adlens.sources.schema import AD_LOG_COLUMNS
-from adlens.sources.side_inputs import read_app_dictionary, read_stopwords
+from adlens.sources.side_inputs import (read_app_dictionary, read_app_dictionary_text,
+                                        read_geocode_responses_text, read_stopwords,
+                                        read_stopwords_text)
 from adlens.sources.sinks import log_to_parquet
 from adlens.sources.tables import scan_ad_log
 
@@ -87,3 +89,17 @@ def test_dictionary_latest_line_wins_and_short_lines_drop(spark):
     assert got == {"appid": "name", "a1": "new", "a3\r": " ", "A1": "x"}
     words = spark.createDataFrame([("the",), ("The",), ("the ",), ("the",)], "word string")
     assert sorted(r.word for r in read_stopwords(words).collect()) == ["The", "the", "the "]
+
+
+def test_text_file_readers(spark, scratch):
+    # made-up side-input files
+    with open(f"{scratch}/dict.txt", "w", encoding="utf-8") as fh:
+        fh.write("no\tname\tcat\tdev\tappid\n1\told\tc\td\ta1\n2\tshort\n3\tnew\tc\td\ta1\n")
+    with open(f"{scratch}/stop.txt", "w", encoding="utf-8") as fh:
+        fh.write("the\nThe\nthe\n")
+    with open(f"{scratch}/replies.txt", "w", encoding="utf-8") as fh:
+        fh.write('{"status":"1","regeocode":{"pois":[]}}\n{"status":"0","regeocode":{"a":1}}\n{"status":1\n')
+    got = {r.appid: r.dict_name for r in read_app_dictionary_text(spark, f"{scratch}/dict.txt").collect()}
+    assert got == {"appid": "name", "a1": "new"}
+    assert sorted(r.word for r in read_stopwords_text(spark, f"{scratch}/stop.txt").collect()) == ["The", "the"]
+    assert read_geocode_responses_text(spark, f"{scratch}/replies.txt").count() == 1
