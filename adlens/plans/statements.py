@@ -8,7 +8,7 @@ from pathlib import Path
 _HERE = Path(__file__).parent / "sql"
 
 
-def oracle_queries() -> dict[str, str]:
+def duckdb_statements() -> dict[str, str]:
     if not _HERE.is_dir():
         return {}
     return {p.stem: p.read_text(encoding="utf-8") for p in sorted(_HERE.glob("*.sql"))}
