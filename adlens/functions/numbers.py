@@ -1,7 +1,8 @@
 """Number parsing that follows the JVM parsers the ad log was typed with.
 
 Integer.parseInt accepts an optional sign and decimal digits, nothing else;
-a bad or out-of-range value becomes 0.  Double.parseDouble trims control
+a bad or out-of-range value becomes 0.  Only ASCII digits are accepted
+here: Java also reads other Unicode decimal digits, which give 0 instead.  Double.parseDouble trims control
 characters and spaces, accepts NaN, Infinity, hexadecimal floats and a d/f
 suffix, and rejects Spark-only spellings such as 'inf' and 'nan'; a bad value
 becomes 0.0.
