@@ -9,10 +9,12 @@ is reduced by partial aggregation, and its edges are joined to that minimum
 map-side through a broadcast of the hub vertices only, whose count is
 bounded by (edge rows / hub degree); the remaining edges, hubs filtered out
 first, take an ordinary shuffle join.  Rounds shrink long chains
-geometrically instead of one hop per round.  Each half-round's edges are checkpointed to the shared
+geometrically instead of one hop per round.  Each round's edges are checkpointed to the shared
 checkpoint folder, which bounds lineage and lets lost executors recompute
 from there; the edges are persisted while they are checkpointed, so the
-checkpoint writes the computed rows instead of computing them again.
+checkpoint writes the computed rows instead of computing them again, and
+the intermediate large-star edges and per-vertex minima are persisted for
+the round only.
 """
 
 from __future__ import annotations
@@ -143,13 +145,14 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
         if _is_star_forest(minima):
             minima.unpersist()
             break
-        # Each half-round is checkpointed, so the small star reads it
-        # instead of recomputing the large star once per use.
-        half = _checkpointed(_large_star(both, minima, hub_degree))
-        minima.unpersist()
-        e, minima = _small_star(half, hub_degree)
-        e = _checkpointed(e)
-        minima.unpersist()
+        # The large star is persisted, so the small star's three uses read
+        # it once; its lineage reaches back only to the last checkpoint.
+        half = _large_star(both, minima, hub_degree).persist(StorageLevel.MEMORY_AND_DISK)
+        e_next, small_minima = _small_star(half, hub_degree)
+        e_next = _checkpointed(e_next)
+        for done in (half, minima, small_minima):
+            done.unpersist()
+        e = e_next
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # Converged edges are stars (centre a, leaf b) whose centre is the minimum.
