@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from adlens.sources.ingest import read_ad_log, type_ad_log
+from adlens.sources.ingest import read_ad_log, read_ad_log_text, type_ad_log
 from adlens.sources.schema import AD_LOG_COLUMNS
 from adlens.sources.side_inputs import (read_app_dictionary, read_app_dictionary_text,
                                         read_geocode_responses_text, read_stopwords,
@@ -103,3 +103,13 @@ def test_text_file_readers(spark, scratch):
     assert got == {"appid": "name", "a1": "new"}
     assert sorted(r.word for r in read_stopwords_text(spark, f"{scratch}/stop.txt").collect()) == ["The", "the"]
     assert read_geocode_responses_text(spark, f"{scratch}/replies.txt").count() == 1
+
+
+def test_raw_text_files_with_crlf(spark, scratch):
+    # made-up raw log lines with Windows line ends and one short line
+    rows = [line({"sessionid": "a", "mediatype": "3"}), line({"sessionid": "b", "mediatype": "4"}),
+            "short,line"]
+    with open(f"{scratch}/log.txt", "w", encoding="utf-8", newline="") as fh:
+        fh.write("\r\n".join(rows) + "\r\n")
+    typed = type_ad_log(read_ad_log_text(spark, f"{scratch}/log.txt"))
+    assert sorted((r.sessionid, r.mediatype) for r in typed.collect()) == [("a", 3), ("b", 4)]
