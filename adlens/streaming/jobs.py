@@ -52,9 +52,11 @@ def run_update(aggregate: DataFrame, changelog: str, checkpoint: str,
     return writer.start()
 
 
-def region_funnel_result(spark: SparkSession, changelog: str, schema) -> DataFrame:
-    """The current region report from the changelog, rates from final sums."""
-    latest = read_latest(spark, changelog, ["provincename", "cityname"], schema)
+def region_funnel_result(spark: SparkSession, changelog: str, schema,
+                         snapshot: str | None = None) -> DataFrame:
+    """The current region report from the changelog (and an optional
+    compacted snapshot of it), rates from final sums."""
+    latest = read_latest(spark, changelog, ["provincename", "cityname"], schema, snapshot)
     return with_rates(latest).select("provincename", "cityname", *KPI11)
 
 

@@ -11,6 +11,7 @@ from adlens.plans import inputs
 from adlens.plans import profiles as jobs
 from adlens.sources.sinks import create_profile_store
 from adlens.streaming import jobs as streams
+from adlens.streaming.changelog import compact, read_latest
 from tests.compare import rows_of
 
 
@@ -58,3 +59,26 @@ def test_profile_upsert_stream_equals_daily_job(spark, sf0001, scratch):
     again = streams.stream_profile_upsert_from(spark, sf0001, sf0001, stream_store, ckpt,
                                                file_glob="bid_log.parquet")
     assert rows_of(again) == expected
+
+
+def test_compacted_changelog_reads_the_same(spark, sf001, scratch):
+    src, log, ckpt = f"{scratch}/src", f"{scratch}/changelog", f"{scratch}/ckpt"
+    os.makedirs(src)
+    split_log(sf001, src, 4, 0, 2)
+    streams.stream_region_funnel_from(spark, src, log, ckpt, max_files_per_trigger=1)
+    schema = streams.region_funnel_sums(read_table_stream(spark, src)).schema
+    keys = ["provincename", "cityname"]
+    compact(spark, log, keys, schema, f"{scratch}/snap1")
+    split_log(sf001, src, 4, 2, 4)
+    streams.stream_region_funnel_from(spark, src, log, ckpt, max_files_per_trigger=1)
+    full = read_latest(spark, log, keys, schema)
+    snapped = read_latest(spark, log, keys, schema, snapshot=f"{scratch}/snap1")
+    assert rows_of(snapped) == rows_of(full)
+    compact(spark, log, keys, schema, f"{scratch}/snap2", snapshot=f"{scratch}/snap1")
+    assert rows_of(read_latest(spark, log, keys, schema, snapshot=f"{scratch}/snap2")) == rows_of(full)
+    batch = reports.report_region(inputs.bid_log(spark, sf001))
+    assert rows_of(streams.region_funnel_result(spark, log, schema)) == rows_of(batch)
+
+
+def read_table_stream(spark, folder):
+    return streams.read_log_stream(spark, folder)
