@@ -79,13 +79,15 @@ def stream_region_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_user_profiles_from(spark: SparkSession, folder: str, sides: dict, changelog: str,
                               checkpoint: str, file_glob: str | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running (user_id, tag) weights from streamed log files."""
+                              max_files_per_trigger: int | None = None,
+                              snapshot: str | None = None) -> DataFrame:
+    """Running (user_id, tag) weights from streamed log files; ``snapshot``
+    is an optional compacted snapshot of the changelog."""
     log = read_log_stream(spark, folder, file_glob, max_files_per_trigger)
     sums = user_profiles(log, ALL_TAGGERS, combine=False, **sides)
     query = run_update(sums, changelog, checkpoint)
     query.awaitTermination()
-    return read_latest(spark, changelog, ["user_id", "tag"], sums.schema)
+    return read_latest(spark, changelog, ["user_id", "tag"], sums.schema, snapshot)
 
 
 def stream_user_profiles(spark: SparkSession, root: str) -> DataFrame:
