@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from adlens.operators.graph import connected_components
+from adlens.operators.identity import identity_edges
 from adlens.plans import geo, profiles, reports, statements
 from tests.compare import duck_rows, rows_of
 
@@ -39,3 +42,11 @@ def test_shuffle_joins_match(spark, odd, no_broadcast, name):
     assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
     cols, expected = duck_rows(odd, statements.duckdb_statements()[name])
     assert rows_of(df) == expected and df.columns == cols
+
+
+def test_identity_components_through_the_hub_path(spark, odd):
+    log = spark.read.parquet(f"{odd}/bid_log.parquet")
+    labels = connected_components(identity_edges(log), hub_degree=2, max_hubs=10 ** 9)
+    got = labels.select(F.col("id").alias("user_id"), "component")
+    _, expected = duck_rows(odd, statements.duckdb_statements()["device_identity_components"])
+    assert rows_of(got) == expected
