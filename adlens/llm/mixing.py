@@ -93,22 +93,26 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, source: str = "source
         weights = target_weights(docs, source)
     if shards is None:
         shards = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The row travels as one struct, so its column names cannot clash with others.
+    kept = [c for c in docs.columns if c not in ("mix_block", "mix_slot", "mix_offset")]
     drawn = F.xxhash64(F.col(key))
-    dealt = docs.withColumns({"_shard": F.pmod(drawn, F.lit(shards)), "_drawn": drawn})
-    sizes = dealt.groupBy(F.col(source).alias("_source"), F.col("_shard").alias("_at")).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("_source").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("_source", "_at", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
-    within = Window.partitionBy(source, "_shard").orderBy("_drawn", key)
-    numbered = (dealt.withColumn("_row", F.row_number().over(within) - 1)
-                .join(starts, F.col(source).eqNullSafe(F.col("_source")) & (F.col("_shard") == F.col("_at")))
-                .withColumn("_row", F.col("_row") + F.col("_start"))
-                .withColumn("mix_block", F.floor(F.col("_row") / block_rows)))
-    plan = block_slots(weights, period).select(F.col("source").alias("_plan_source"), "units", "turn", "slot", "period")
-    units = plan.select(F.col("_plan_source").alias("_unit_source"), F.col("units").alias("_units")).distinct()
+    dealt = docs.select(F.struct(*kept).alias("row"), F.col(source).alias("source"), F.col(key).alias("key"),
+                        drawn.alias("drawn"), F.pmod(drawn, F.lit(shards)).alias("shard"))
+    sizes = dealt.groupBy("source", "shard").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(F.col("source").alias("in_source"), F.col("shard").alias("in_shard"),
+                          F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    within = Window.partitionBy("source", "shard").orderBy("drawn", "key")
+    numbered = (dealt.withColumn("place", F.row_number().over(within) - 1)
+                .join(starts, F.col("source").eqNullSafe(F.col("in_source")) & (F.col("shard") == F.col("in_shard")))
+                .select("row", "source", (F.col("place") + F.col("start")).alias("place"))
+                .withColumn("mix_block", F.floor(F.col("place") / block_rows)))
+    plan = block_slots(weights, period).withColumnRenamed("source", "to")
+    units = plan.select(F.col("to").alias("of"), F.col("units").alias("turns")).distinct()
     # The plan has one row per slot of a period, however many rows there are.
-    placed = (numbered.join(F.broadcast(units), F.col(source).eqNullSafe(F.col("_unit_source")), "left")
-              .join(F.broadcast(plan), F.col(source).eqNullSafe(F.col("_plan_source"))
-                    & (F.col("mix_block") % F.col("_units") == F.col("turn")), "left"))
-    return placed.select(*docs.columns, "mix_block",
+    placed = (numbered.join(F.broadcast(units), F.col("source").eqNullSafe(F.col("of")), "left")
+              .join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("to"))
+                    & (F.col("mix_block") % F.col("turns") == F.col("turn")), "left"))
+    return placed.select("row.*", "mix_block",
                          (F.floor(F.col("mix_block") / F.col("units")) * F.col("period") + F.col("slot")).alias("mix_slot"),
-                         (F.col("_row") % block_rows).cast("int").alias("mix_offset"))
+                         (F.col("place") % block_rows).cast("int").alias("mix_offset"))

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import bpe, language, merkle, mixing, secrets, tokenfiles, toxicity
+from adlens.llm import bpe, language, merkle, mixing, ngrams, partenum, secrets, tokenfiles, toxicity, vectors
 from adlens.session import fresh_path
 from adlens.sources.tables import read_table
 
@@ -41,11 +41,23 @@ def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     return bpe.encode_documents(_documents(spark, root, "text"), tokenizer_file("byte_bpe_50k.json"), with_ids=False)
 
 
+def link_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Near duplicates among all embeddings."""
+    return vectors.link(read_table(spark, root, "embeddings").select("vec_id", "embedding"))
+
+
 def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in all texts."""
     return secrets.scan(_documents(spark, root, "text"))
 
 
+def score_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of all texts under a model of nine of ten folds."""
+    docs = _documents(spark, root, "text")
+    model = ngrams.learn(docs.filter(fold(10) != 0).select("text"))
+    return ngrams.score(docs, model).withColumn("held_out", fold(10) == 0)
+
+
 def predict_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of all texts, learned from three of four folds."""
     docs = _documents(spark, root, "text", "lang")
@@ -69,6 +81,11 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
+def link_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Components of texts that share nine tenths of their three-word shingles."""
+    return partenum.link(_documents(spark, root, "text"), shingle=3, percent=90)
+
+
 def store_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token ids of all texts written to files and read back from them."""
     files = tokenfiles.write_tokens(_documents(spark, root, "text"), tokenizer_file("word_bpe_49k.json"),
