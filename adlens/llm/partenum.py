@@ -30,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.llm.grouping import if_small_broadcast, in_bins, in_blocks
@@ -180,13 +180,13 @@ def link(docs: DataFrame, shingle: int = 5, percent: int = 80, key: str = "doc_i
     classes = described.filter("n_shingles > 0").groupBy("set_id").agg(
         F.min(key).alias("first"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
 
-    # Both uses of the signatures read one shuffle.
     signed = (texts.mapInArrow(sign, "signature long, set_id long").repartition("signature")
               .dropDuplicates(["signature", "set_id"]))
-    holders = (signed.groupBy("signature").agg(F.count(F.lit(1)).alias("holders"),
-                                               F.bit_xor(F.xxhash64("set_id")).alias("who"))
-               .filter("holders > 1").groupBy("holders", "who").agg(F.min("signature").alias("signature")))
-    shared = signed.join(holders.select("signature", "holders").hint("shuffle_hash"), "signature").checkpoint()
+    held = (signed.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("signature")))
+            .filter("holders > 1").checkpoint())
+    distinct = (held.groupBy("signature", "holders").agg(F.bit_xor(F.xxhash64("set_id")).alias("who"))
+                .groupBy("holders", "who").agg(F.min("signature").alias("signature")))
+    shared = held.join(distinct.select("signature"), "signature").checkpoint()
 
     def cluster(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["_task", "set_id"])
