@@ -31,9 +31,6 @@ LEGACY_ID_PREFIXES = (
     ("idfasha1", "IDS"),
 )
 
-ID_COLUMNS = tuple(c for c, _ in ID_PREFIXES)
-
-
 def _prefixed(column: str, prefix: str) -> Column:
     return F.when(non_blank(column), F.concat(F.lit(prefix + ": "), F.col(column)))
 

@@ -20,10 +20,6 @@ def non_blank(col: Column | str) -> Column:
     return F.coalesce(c.rlike(_NON_SPACE), F.lit(False))
 
 
-def is_blank(col: Column | str) -> Column:
-    return ~non_blank(col)
-
-
 def utf16_length(col: Column | str) -> Column:
     """Length in UTF-16 code units, as Java's String.length (an emoji is 2)."""
     c = F.col(col) if isinstance(col, str) else col

@@ -58,7 +58,7 @@ KPI9 = ("raw_requests", "valid_requests", "ad_requests", "impressions", "clicks"
 FUNNEL_DIMENSIONS = ("provincename", "cityname", "ispid", "ispname", "networkmannername",
                      "networkmannerid", "appname", "appid", "client", "device", "devicetype")
 
-# Money is summed as an exact decimal and divided by 1000 only at the end.
+# Text reports sum money as an exact decimal, so that every digit they print is right.
 MONEY_DECIMAL = "decimal(38,6)"
 MONEY_SCALE = 6
 
@@ -84,17 +84,22 @@ def money_amount(price: str, predicate: str) -> Column:
     return F.when(_holds(predicate), F.col(price) / F.lit(1000.0)).otherwise(F.lit(0.0))
 
 
+def money_price(price: str, predicate: str) -> Column:
+    """The qualifying price, else 0.0, for summing before the division by 1000."""
+    return F.when(_holds(predicate), F.col(price)).otherwise(F.lit(0.0))
+
+
 def money_exact(price: str, predicate: str) -> Column:
-    """The qualifying price as an exact decimal, for summing."""
-    return F.when(_holds(predicate), F.col(price).cast(MONEY_DECIMAL)).otherwise(
+    """The qualifying price as an exact decimal, NULL where it has none."""
+    return F.when(_holds(predicate), F.col(price).try_cast(MONEY_DECIMAL)).otherwise(
         F.lit(0).cast(MONEY_DECIMAL))
 
 
-def measure_columns(rules: str = "standard") -> list[Column]:
-    """The nine per-row measures (counts int, money double) of a rule set."""
-    counts, money = rule_set(rules)
-    return ([count_flag(p).alias(n) for n, p in counts.items()]
-            + [money_amount(c, p).alias(n) for n, (c, p) in money.items()])
+def money_inexact(price: str, predicate: str) -> Column:
+    """Whether a qualifying price is not finite, too large or too fine to be an
+    exact decimal."""
+    exact = money_exact(price, predicate).cast("double")
+    return _holds(predicate) & F.col(price).isNotNull() & ~exact.eqNullSafe(F.col(price))
 
 
 def funnel_flags(log: DataFrame) -> DataFrame:

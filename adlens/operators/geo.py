@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from adlens.functions.geohash import with_geohash
 from adlens.functions.numbers import jvm_double
 from adlens.functions.text import non_blank, non_empty_pieces
-from adlens.sources.side_inputs import parsed_body, valid_reply
+from adlens.sources.side_inputs import valid_replies
 
 # Longitude and latitude bounds of the service area, inclusive.
 CHINA_BOUNDS = (73.0, 135.0, 3.0, 54.0)
@@ -83,12 +83,6 @@ def _is_string(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v) == F.lit("STRING"), F.lit(False))
 
 
-def valid_replies(responses: DataFrame) -> DataFrame:
-    """Replies that succeeded, with the parsed body as ``_doc``."""
-    return (responses.withColumn("_doc", parsed_body("body"))
-            .filter(valid_reply(F.col("_doc"))))
-
-
 def area_names(doc: Column, keys=AREA_KEYS) -> Column:
     """Names of the object elements of the area array, in order.
 

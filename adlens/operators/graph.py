@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adlens.session import shared_dir
 
@@ -33,17 +34,14 @@ MAX_HUBS = 50_000
 
 
 def _join_per_vertex(rows: DataFrame, per_vertex: DataFrame, key: str,
-                     hub_degree: int | None) -> DataFrame:
+                     hub_degree: int) -> DataFrame:
     """``rows`` joined on ``key`` to ``per_vertex`` (key, m, deg).
 
     Hubs (deg >= hub_degree) are at most rows / hub_degree vertices; they are
     broadcast and joined in the map stage, so their edges never meet in one
     reduce task.  Other rows drop the hub keys map-side and shuffle-join the
-    non-hub minima.  ``hub_degree=None`` means no vertex can be a hub (the
-    graph has fewer edge rows than the hub degree), so the join is plain.
+    non-hub minima.  Without hubs, adaptive execution drops the first join.
     """
-    if hub_degree is None:
-        return rows.join(per_vertex.select(key, "m"), key, "inner")
     minima = per_vertex.select(key, "m", "deg")
     hubs = F.broadcast(minima.filter(F.col("deg") >= hub_degree).select(key, "m"))
     at_hubs = rows.join(hubs, key, "inner")
@@ -98,7 +96,7 @@ def _is_star_forest(m: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def _large_star(both: DataFrame, m: DataFrame, hub_degree: int | None) -> DataFrame:
+def _large_star(both: DataFrame, m: DataFrame, hub_degree: int) -> DataFrame:
     """Link every strictly larger neighbour of a vertex to its smallest
     neighbourhood member (itself included)."""
     out = (_join_per_vertex(both.filter(F.col("v") > F.col("u")), m, "u", hub_degree)
@@ -107,7 +105,7 @@ def _large_star(both: DataFrame, m: DataFrame, hub_degree: int | None) -> DataFr
     return _oriented(out.select(F.col("x").alias("src"), F.col("y").alias("dst")))
 
 
-def _small_star(e: DataFrame, hub_degree: int | None) -> tuple[DataFrame, DataFrame]:
+def _small_star(e: DataFrame, hub_degree: int) -> tuple[DataFrame, DataFrame]:
     """Link a vertex and its smaller neighbours to the smallest of them.
     Returns the new edges and the persisted per-vertex table."""
     m = _per_vertex(e.groupBy(F.col("b").alias("u")).agg(F.min("a").alias("m"),
@@ -118,6 +116,30 @@ def _small_star(e: DataFrame, hub_degree: int | None) -> tuple[DataFrame, DataFr
     return _undirected(spokes.unionByName(centre)), m
 
 
+def _labels(e: DataFrame, max_rounds: int, hub_degree: int, max_hubs: int) -> DataFrame:
+    """(id, component) of every vertex of the edges (a, b), a < b, whose ids are longs."""
+    e = _checkpointed(e)
+    hub_degree = max(hub_degree, -(-6 * e.count() // max_hubs))
+    for _ in range(max_rounds):
+        both, minima = _neighbourhoods(e)
+        if _is_star_forest(minima):
+            minima.unpersist()
+            break
+        # The large star is persisted, so the small star's three uses read
+        # it once; its lineage reaches back only to the last checkpoint.
+        half = _large_star(both, minima, hub_degree).persist(StorageLevel.MEMORY_AND_DISK)
+        e_next, small_minima = _small_star(half, hub_degree)
+        e_next = _checkpointed(e_next)
+        for done in (half, minima, small_minima):
+            done.unpersist()
+        e = e_next
+    else:
+        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    # Converged edges are stars (centre a, leaf b) whose centre is the minimum.
+    return (e.select(F.col("b").alias("id"), F.col("a").alias("component"))
+            .unionByName(e.select(F.col("a").alias("id"), F.col("a").alias("component")).distinct()))
+
+
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
                          max_rounds: int = MAX_ROUNDS, hub_degree: int = HUB_DEGREE,
                          max_hubs: int = MAX_HUBS) -> DataFrame:
@@ -128,6 +150,10 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     Returns (id, component), one row per distinct vertex.  Raises when the
     round limit is reached rather than returning partial labels.
 
+    ``edges`` is computed once.  Ids that are not longs are numbered first, so
+    the rounds aggregate by hash on longs; the smallest id of each component is
+    found once at the end.
+
     A round joins at most both directions of its edges, and its edge count
     stays within three times the first (a small star adds one edge per
     vertex, and vertices are at most twice the edges), so the hub degree is
@@ -135,36 +161,27 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     bounds every hub broadcast.
     """
     shared_dir(edges.sparkSession)
-    e = _checkpointed(_undirected(edges))
-    rows_bound = 6 * e.count()
-    hub_degree = max(hub_degree, -(-rows_bound // max_hubs))
-    if rows_bound < hub_degree:
-        hub_degree = None  # no vertex can reach the hub degree
-    for _ in range(max_rounds):
-        both, minima = _neighbourhoods(e)
-        if _is_star_forest(minima):
-            minima.unpersist()
-            break
-        # The large star is persisted, so the small star's three uses read
-        # it once; its lineage reaches back only to the last checkpoint.
-        half = _large_star(both, minima, hub_degree).persist(StorageLevel.MEMORY_AND_DISK)
-        e_next, small_minima = _small_star(half, hub_degree)
-        e_next = _checkpointed(e_next)
-        for done in (half, minima, small_minima):
-            done.unpersist()
-        e = e_next
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    # Converged edges are stars (centre a, leaf b) whose centre is the minimum.
-    labels = e.select(F.col("b").alias("id"), F.col("a").alias("component"))
-    centres = e.select(F.col("a").alias("id"), F.col("a").alias("component")).distinct()
-    ends = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
+    # A link with one null end comes out as a self-link of the other end.
+    links = _checkpointed(edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+                          .distinct())
+    ends = links.select(F.col("a").alias("id")).unionByName(links.select(F.col("b").alias("id")))
     if vertices is not None:
         ends = ends.unionByName(vertices.select("id"))
     everyone = ends.filter(F.col("id").isNotNull()).distinct()
-    labelled = labels.unionByName(centres)
-    return (everyone.join(labelled, "id", "left")
-            .select("id", F.coalesce("component", "id").alias("component")))
+    proper = links.filter(F.col("a") != F.col("b"))
+    if links.schema["a"].dataType == T.LongType():
+        labelled = _labels(proper, max_rounds, hub_degree, max_hubs)
+        return (everyone.join(labelled, "id", "left")
+                .select("id", F.coalesce("component", "id").alias("component")))
+    numbered = everyone.withColumn("n", F.monotonically_increasing_id()).checkpoint()
+    by_number = (proper.join(numbered.select(F.col("id").alias("a"), F.col("n").alias("m")), "a")
+                 .join(numbered.select(F.col("id").alias("b"), "n"), "b"))
+    labelled = _labels(_undirected(by_number.select(F.col("m").alias("src"), F.col("n").alias("dst"))),
+                       max_rounds, hub_degree, max_hubs)
+    named = (numbered.join(labelled.withColumnRenamed("id", "n"), "n", "left")
+             .select("id", F.coalesce("component", "n").alias("c")))
+    return (named.join(named.groupBy("c").agg(F.min("id").alias("component")), "c")
+            .select("id", "component"))
 
 
 def attach_components(labels: DataFrame, records: DataFrame, key: str = "id") -> DataFrame:

@@ -61,9 +61,3 @@ def unified_profiles(profiles: DataFrame, components: DataFrame) -> DataFrame:
 def first_components(components: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` smallest component labels."""
     return components.select("component").distinct().orderBy("component").limit(n)
-
-
-def unified_profiles_preview(unified: DataFrame, components: DataFrame, n: int = 20) -> DataFrame:
-    """Every tag row of the ``n`` smallest components."""
-    chosen = F.broadcast(first_components(components, n))
-    return unified.join(chosen, "component", "left_semi")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.ids import has_identifier, primary_id
 from adlens.operators.funnel import (KPI9, KPI11, count_flag, label_columns, money_amount,
-                                     money_exact, rule_set)
+                                     money_price, rule_set)
 
 KeySpec = Sequence[str] | Mapping[str, Column]
 
@@ -36,7 +36,7 @@ def measure_aggregates(rules: str = "standard") -> list[Column]:
     """Sums of the per-row measures: counts as bigint, money as double."""
     counts, money = rule_set(rules)
     aggs = [F.sum(count_flag(p)).cast("bigint").alias(n) for n, p in counts.items()]
-    aggs += [(F.sum(money_exact(c, p)).cast("double") / F.lit(1000.0)).alias(n)
+    aggs += [(F.sum(money_price(c, p)) / F.lit(1000.0)).alias(n)
              for n, (c, p) in money.items()]
     return aggs
 

@@ -8,7 +8,10 @@ from adlens.operators.geo import filter_geo_bounds as in_area
 from adlens.operators.identity import filter_identified as identified
 from adlens.plans import inputs
 from adlens.sources.ingest import read_ad_log, type_ad_log as typed
-from adlens.sources.tables import read_table
+from adlens.session import fresh_path
+from adlens.sources.side_inputs import read_app_dictionary as parse_app_dictionary
+from adlens.sources.sinks import log_to_parquet
+from adlens.sources.tables import read_table, scan_ad_log
 
 
 def type_ad_log(spark: SparkSession, root: str) -> DataFrame:
@@ -16,9 +19,17 @@ def type_ad_log(spark: SparkSession, root: str) -> DataFrame:
     return typed(read_ad_log(read_table(spark, root, "raw_log_lines")))
 
 
+def log_round_trip(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The typed log written as Parquet and read back with the scan that all
+    reports use."""
+    path = path or fresh_path(spark, "typed-log")
+    log_to_parquet(type_ad_log(spark, root), path)
+    return scan_ad_log(spark, path)
+
+
 def read_app_dictionary(spark: SparkSession, root: str) -> DataFrame:
     """One dictionary name per app id, the latest line winning."""
-    return inputs.app_dictionary(spark, root)
+    return parse_app_dictionary(read_table(spark, root, "app_dict_lines"))
 
 
 def read_stopwords(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.functions.ids import primary_id
 from adlens.operators import identity, profiles, tags
 from adlens.operators.apps import drop_stopwords as drop_words
 from adlens.operators.apps import keyword_tokens
@@ -146,7 +147,9 @@ def unified_profiles_preview(spark: SparkSession, root: str) -> DataFrame:
     """Merged profiles of the 20 smallest resolved users."""
     log = inputs.bid_log(spark, root)
     components = identity_components(log)
-    per_user = profiles.user_profiles(log, profiles.UNIFIED_TAGGERS,
+    chosen = components.join(F.broadcast(profiles.first_components(components)), "component", "left_semi").checkpoint()
+    # Only the rows of the chosen users are tagged.
+    rows = log.withColumn("_user", primary_id()).join(chosen.select(F.col("user_id").alias("_user")), "_user", "left_semi")
+    per_user = profiles.user_profiles(rows.drop("_user"), profiles.UNIFIED_TAGGERS,
                                       **inputs.taggers_sides(spark, root, profiles.UNIFIED_TAGGERS))
-    return profiles.unified_profiles_preview(profiles.unified_profiles(per_user, components),
-                                             components)
+    return profiles.unified_profiles(per_user, chosen)

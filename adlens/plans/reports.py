@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlens.operators import funnel, reports
+from adlens.operators.funnel import KPI9
 from adlens.operators.apps import fill_app_name as fill_names
 from adlens.operators.apps import filled_app_name, with_dictionary_name
 from adlens.plans import inputs
@@ -82,8 +84,10 @@ def report_region_strict(spark: SparkSession, root: str) -> DataFrame:
 
 def app_strict_report(log: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Strict report by dictionary-filled app name (ids sharing a name merge)."""
-    named = with_dictionary_name(log, dictionary).withColumn("appname", filled_app_name())
-    return reports.funnel_report(named, ["appname"], rules="strict")
+    # Summed per app id first, so the log is not shuffled for the dictionary.
+    sums = reports.funnel_report(log, ["appid", "appname"], rules="strict")
+    named = with_dictionary_name(sums, dictionary).withColumn("appname", filled_app_name())
+    return named.groupBy("appname").agg(*[F.sum(n).alias(n) for n in KPI9])
 
 
 def report_app_strict(spark: SparkSession, root: str) -> DataFrame:

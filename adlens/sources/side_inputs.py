@@ -44,12 +44,22 @@ def valid_reply(doc) -> object:
     return F.coalesce((status != 0) & (F.size(regeocode) > 0), F.lit(False))
 
 
+def valid_replies(responses: DataFrame, body: str = "body") -> DataFrame:
+    """Replies that succeeded, with the parsed body as ``_doc``.
+
+    The parsed body comes out of a generator, which Spark never merges into
+    the expressions that use it, so each reply is parsed once.
+    """
+    return (responses.select("*", F.explode(F.array(parsed_body(body))).alias("_doc"))
+            .filter(valid_reply(F.col("_doc"))))
+
+
 def read_geocode_responses(responses: DataFrame, body: str = "body") -> DataFrame:
     """Keep replies that parse, report success and carry a non-empty result.
 
     Rows are returned unchanged; replies for the same coordinate stay apart.
     """
-    return responses.filter(valid_reply(parsed_body(body)))
+    return valid_replies(responses, body).drop("_doc")
 
 
 def read_app_dictionary_text(spark, path: str) -> DataFrame:

@@ -11,23 +11,25 @@ emit updated groups to an exactly-once changelog
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlens.operators.funnel import KPI11
-from adlens.operators.profiles import user_profiles
+from adlens.operators.profiles import serialize_profiles, user_profiles
 from adlens.operators.reports import measure_aggregates, with_rates
 from adlens.operators.tags import ALL_TAGGERS
 from adlens.plans import inputs
-from adlens.plans.profiles import DAILY_PROFILE_DAY, daily_profiles
-from adlens.session import fresh_path
+from adlens.plans.profiles import DAILY_PROFILE_DAY, DAILY_TAGGERS
+from adlens.session import fresh_path, table_path
 from adlens.sources.schema import AD_LOG_SCHEMA
-from adlens.sources.sinks import create_profile_store, read_profile_store, upsert_profiles
-from adlens.streaming.changelog import changelog_writer, read_latest
+from adlens.sources.sinks import create_profile_store, is_folder, read_profile_store, upsert_profiles
+from adlens.streaming.changelog import BATCH_COLUMN, changelog_writer, read_latest
 
 
 def read_log_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet ad-log files arriving in ``folder``."""
-    reader = spark.readStream.schema(AD_LOG_SCHEMA)
+    # By default Spark passes over files much older than the newest one.
+    reader = spark.readStream.schema(AD_LOG_SCHEMA).option("maxFileAge", "36500d")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -35,6 +37,13 @@ def read_log_stream(spark: SparkSession, folder: str, file_glob: str | None = No
     return reader.parquet(folder)
 
 
+def log_files(spark: SparkSession, root: str) -> tuple[str, str | None]:
+    """Folder and file name filter that stream the bid_log table of ``root``:
+    a folder of part files is streamed itself, a single file by its name."""
+    path = table_path(root, "bid_log")
+    return (path, None) if is_folder(spark, path) else (root, "bid_log.parquet")
+
+
 def region_funnel_sums(log: DataFrame) -> DataFrame:
     """Running standard sums per province and city (money still exact)."""
     return log.groupBy("provincename", "cityname").agg(*measure_aggregates("standard"))
@@ -72,9 +81,9 @@ def stream_region_funnel_from(spark: SparkSession, folder: str, changelog: str,
 
 def stream_region_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Region funnel kept up to date from the streamed bid_log."""
-    return stream_region_funnel_from(spark, root, fresh_path(spark, "region-funnel-log"),
-                                     fresh_path(spark, "region-funnel-ckpt"),
-                                     file_glob="bid_log.parquet")
+    folder, name = log_files(spark, root)
+    return stream_region_funnel_from(spark, folder, fresh_path(spark, "region-funnel-log"),
+                                     fresh_path(spark, "region-funnel-ckpt"), file_glob=name)
 
 
 def stream_user_profiles_from(spark: SparkSession, folder: str, sides: dict, changelog: str,
@@ -92,23 +101,31 @@ def stream_user_profiles_from(spark: SparkSession, folder: str, sides: dict, cha
 
 def stream_user_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Per-user tag weights kept up to date from the streamed bid_log."""
-    return stream_user_profiles_from(spark, root, inputs.taggers_sides(spark, root),
+    folder, name = log_files(spark, root)
+    return stream_user_profiles_from(spark, folder, inputs.taggers_sides(spark, root),
                                      fresh_path(spark, "user-profiles-log"),
-                                     fresh_path(spark, "user-profiles-ckpt"),
-                                     file_glob="bid_log.parquet")
+                                     fresh_path(spark, "user-profiles-ckpt"), file_glob=name)
 
 
-def profile_upsert_writer(store: str, day: str, dictionary: DataFrame, stopwords: DataFrame,
+def profile_upsert_writer(store: str, totals: str, day: str, dictionary: DataFrame, stopwords: DataFrame,
                           staging_root: str):
-    """foreachBatch function upserting each batch's profiles for ``day``.
+    """foreachBatch function that keeps the stored profiles of ``day`` complete.
 
-    A batch's serialized profiles replace its users' stored profile of the
-    day.  Replaying a batch repeats the same upsert, which changes nothing.
+    ``totals`` is a changelog of tag weights per user and batch.  A batch adds
+    its own weights there and replaces the profiles of the users it touches
+    with their sums over all batches so far.  A replayed batch overwrites its
+    own folder and stores the same profiles again.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        built = daily_profiles(batch, dictionary, stopwords)
-        upsert_profiles(built, store, day, staging=f"{staging_root}/batch-{batch_id}")
+        spark = batch.sparkSession
+        weights = user_profiles(batch, DAILY_TAGGERS, dictionary=dictionary, stopwords=stopwords)
+        changelog_writer(totals)(weights, batch_id)
+        rows = spark.read.parquet(totals).filter(F.col(BATCH_COLUMN) <= batch_id)
+        touched = rows.filter(F.col(BATCH_COLUMN) == batch_id).select("user_id").distinct()
+        summed = (rows.join(touched, "user_id", "left_semi").groupBy("user_id", "tag")
+                  .agg(F.sum("weight").alias("weight")))
+        upsert_profiles(serialize_profiles(summed), store, day, staging=f"{staging_root}/batch-{batch_id}")
 
     return write
 
@@ -117,11 +134,11 @@ def stream_profile_upsert_from(spark: SparkSession, folder: str, root: str, stor
                                checkpoint: str, day: str = DAILY_PROFILE_DAY,
                                file_glob: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Upsert the profiles of each batch of arrived log files into ``store``
-    (created when absent); side tables come from ``root``.  Returns the
-    whole store afterwards."""
+    """Upsert the profiles of all log files arrived so far into ``store``
+    (created when absent); side tables come from ``root``.  Running totals are
+    kept in ``<checkpoint>-totals``.  Returns the whole store afterwards."""
     log = read_log_stream(spark, folder, file_glob, max_files_per_trigger)
-    writer = profile_upsert_writer(store, day, inputs.app_dictionary(spark, root),
+    writer = profile_upsert_writer(store, f"{checkpoint}-totals", day, inputs.app_dictionary(spark, root),
                                    inputs.stopwords(spark, root), fresh_path(spark, "staging"))
     query = (log.writeStream.option("checkpointLocation", checkpoint)
              .foreachBatch(writer).trigger(availableNow=True).start())
@@ -134,5 +151,6 @@ def stream_profile_upsert(spark: SparkSession, root: str, day: str = DAILY_PROFI
     stored_profiles; returns the whole store afterwards."""
     store = fresh_path(spark, "profile-store")
     create_profile_store(inputs.stored_profiles(spark, root), store)
-    return stream_profile_upsert_from(spark, root, root, store, fresh_path(spark, "upsert-ckpt"),
-                                      day, file_glob="bid_log.parquet")
+    folder, name = log_files(spark, root)
+    return stream_profile_upsert_from(spark, folder, root, store, fresh_path(spark, "upsert-ckpt"),
+                                      day, file_glob=name)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from adlens.plans import exports, friends, geo, ingest, profiles, reports
+from adlens.plans import geo, ingest, profiles, reports
 
 JOBS = [(m, n) for m in (reports, profiles, geo, ingest)
         for n in dir(m) if callable(getattr(m, n)) and getattr(getattr(m, n), "__module__", "") == m.__name__
@@ -19,12 +19,7 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])
 def test_no_python_evaluation(spark, sf0001, module, name):
-    fn = getattr(module, name)
-    try:
-        df = fn(spark, sf0001)
-    except TypeError:
-        pytest.skip("not a job of (spark, root)")
-    text = plan_text(df)
+    text = plan_text(getattr(module, name)(spark, sf0001))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
@@ -53,5 +48,7 @@ def test_suite_scans_the_log_once(spark, sf0001):
     assert text.count("FileScan parquet") == 1 and "Expand" in text
 
 
-def test_writers_exist():
-    assert callable(exports.export_report_text) and callable(friends.export_jdbc)
+@pytest.mark.parametrize("name", ["read_geocode_responses", "extract_business_areas", "explode_pois",
+                                  "poi_business_area_counts", "poi_type_counts", "tag_poi_type"])
+def test_replies_are_parsed_once(spark, sf0001, name):
+    assert plan_text(getattr(geo, name)(spark, sf0001)).count("parseJson") == 1

@@ -45,11 +45,19 @@ def test_java_double_text_matches_python(spark):
     df = spark.createDataFrame(cases, "n long, p int")
     for power in sorted({p for _, p in cases}):
         part = df.filter(F.col("p") == power)
-        got = {(r.n, r.p): r.t for r in with_java_double_text(part, {"t": ("n", power)}).collect()}
+        got = {(r.n, r.p): r.t for r in with_java_double_text(part, {"t": ("n", power, None)}).collect()}
         for (n, p), text in got.items():
             assert text == java_double_text(n / 10 ** p), (n, p)
 
 
+def test_long_values_print_the_nearest_double(spark):
+    rng = random.Random(5)
+    cases = [(rng.randrange(10 ** 15, 10 ** 18), 9) for _ in range(400)]
+    df = spark.createDataFrame(cases, "n long, p int")
+    for r in with_java_double_text(df, {"t": ("n", 9, None)}).collect():
+        assert float(r.t) == float(f"{r.n}E-9"), r.n
+
+
 # Pieces of number text; the Arabic-Indic digit checks that non-ASCII digits
 # are treated as bad text, a deliberate difference from Integer.parseInt.
 PIECES = ["", " ", "+", "-", "0", "7", "12", "2147483647", "2147483648", "1.5", "e3", "E-2", "d", "f",

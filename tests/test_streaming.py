@@ -36,6 +36,29 @@ def test_region_funnel_survives_a_restart(spark, sf001, scratch):
     assert rows_of(again) == rows_of(batch)
 
 
+def test_a_folder_table_with_an_old_file_is_read_whole(spark, sf0001, scratch):
+    table = f"{scratch}/root/bid_log.parquet"
+    os.makedirs(table)
+    split_log(sf0001, table, 3)
+    os.utime(f"{table}/part-002.parquet", (1_000_000_000, 1_000_000_000))
+    got = streams.stream_region_funnel(spark, f"{scratch}/root")
+    assert rows_of(got) == rows_of(reports.report_region(inputs.bid_log(spark, sf0001)))
+
+
+def test_profiles_of_split_files_add_up(spark, sf0001, scratch):
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    stores = [f"{scratch}/batch", f"{scratch}/stream"]
+    for store in stores:
+        create_profile_store(inputs.stored_profiles(spark, sf0001), store)
+    expected = rows_of(jobs.daily_profile_upsert(spark, sf0001, store=stores[0]))
+    for first, last in ((0, 2), (2, 3)):  # the second call goes on after a stop
+        split_log(sf0001, src, 3, first, last)
+        got = streams.stream_profile_upsert_from(spark, src, sf0001, stores[1], f"{scratch}/ckpt",
+                                                 max_files_per_trigger=1)
+    assert rows_of(got) == expected
+
+
 def test_user_profiles_stream_equals_batch(spark, sf0001, scratch):
     src = f"{scratch}/src"
     os.makedirs(src)
