@@ -22,9 +22,10 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from adlens.llm.workers import Remembered, read_text_file
+from adlens.llm.workers import Remembered, in_pieces, read_text_file
 
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+PIECE_BYTES = 4 << 20
 _NEVER = 1 << 60
 _SPACE_BEFORE_WORD = re.compile(r"(?= \S)")
 
@@ -168,7 +169,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(shared.value)
-        for batch in batches:
+        for batch in in_pieces(batches, 1, PIECE_BYTES):
             rows = []
             for value in batch.column(1):
                 ids = own.encode(value.as_py() or "")

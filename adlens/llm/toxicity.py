@@ -11,6 +11,7 @@ into a score from 0 to 1 by a logistic function fitted to the labels.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -40,13 +41,15 @@ LOOKALIKES = {
 _FULL_WIDTH = {chr(0xFEE0 + c): chr(c).lower() for c in range(0x21, 0x7F)}
 _BREAKS = {c: " " for c in "\t\n\r\x0b\x0c.,;:?\"'()[]{}<>|/\\*#&%+=~`^-_«»“”‘’…"}
 _HIDDEN = {chr(c): None for c in (0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF)}
+_NUMBERS = re.compile(r"(?<!\w)\d+(?!\w)")
 _FOLD = str.maketrans(_FULL_WIDTH | LOOKALIKES | _BREAKS | _HIDDEN)
 
 
 def fold(text: str) -> str:
     """A text as the lexicon sees it: words between single characters of space.
-    An exclamation mark stands for a letter only inside a word."""
-    return f" {text.lower().replace('! ', ' ').replace('!!', ' ').translate(_FOLD)} "
+    An exclamation mark stands for a letter only inside a word, and numbers are
+    left out."""
+    return f" {_NUMBERS.sub(' ', text.lower()).replace('! ', ' ').replace('!!', ' ').translate(_FOLD)} "
 
 
 def _candidates(text: str) -> set[str]:
@@ -139,7 +142,8 @@ def learn(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: s
     counted = (sample.mapInArrow(count, "term string, clean long, toxic long")
                .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     (totals,) = [(r.clean, r.toxic) for r in counted.filter(F.col("term") == "").collect()] or [(0, 0)]
-    weight = F.log((F.col("toxic") + 0.5) / (totals[1] + 1)) - F.log((F.col("clean") + 0.5) / (totals[0] + 1))
+    # As if the term stood in one clean document more than were seen.
+    weight = F.log((F.col("toxic") + 0.5) / (totals[1] + 1)) - F.log((F.col("clean") + 1.5) / (totals[0] + 1))
     best = (counted.filter((F.col("toxic") >= max(MIN_TOXIC_DOCUMENTS, MIN_TOXIC_SHARE * totals[1])) & (F.col("term") != "") & (weight >= MIN_WEIGHT))
             .select("term", weight.alias("weight"), "toxic")
             .orderBy(F.desc("toxic"), "term").limit(MAX_TERMS).collect())

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 import pyarrow.compute
 
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 200_000
 LONGEST_CACHED = 64
 PIECE_BYTES = 16 << 20
 
