@@ -26,6 +26,7 @@ from adlens.llm.workers import Remembered, in_pieces, read_text_file
 
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 PIECE_BYTES = 4 << 20
+PUNCTUATION = ".,;:!?"
 _NEVER = 1 << 60
 _SPACE_BEFORE_WORD = re.compile(r"(?= \S)")
 
@@ -121,8 +122,14 @@ class Codec:
 
     def _encode_spaced(self, piece: str) -> bytes:
         """A piece that followed a space, with that space."""
+        if piece.isalpha():
+            return self.encode_word(" " + piece).tobytes()
         if not piece or piece[0].isspace():
             raise _LooseSpace
+        # Letters and the punctuation after them are always apart.
+        stem = piece.rstrip(PUNCTUATION)
+        if stem != piece and stem.isalpha():
+            return self.spaced_ids[stem] + self.first_ids[piece[len(stem):]]
         return self._encode_piece(" " + piece)
 
     def encode(self, text: str) -> bytes:

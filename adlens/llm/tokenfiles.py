@@ -15,10 +15,12 @@ token counts (unsigned 32-bit), token ids (unsigned 32-bit); all little-endian.
 from __future__ import annotations
 
 import struct
+import unicodedata
 import uuid
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +28,12 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from adlens.llm.bpe import PUNCTUATION, byte_letters
 from adlens.llm.workers import Remembered, read_text_file
 
 SKIPPABLE, SEEK_TABLE, SEEK_MAGIC, HAS_CHECKSUM = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1, 0x80
 FRAME_TOKENS = 1 << 17
 NULL_ID = -(1 << 63)
-PUNCTUATION = ".,;:!?"
 
 
 def _checksum(data: bytes) -> int:
@@ -121,11 +123,13 @@ class WordEncoder:
         from tokenizers import Tokenizer
         library = Tokenizer.from_str(tokenizer_json)
         self.encode_text, self.model = library.encode, library.model
-        self.stems = Remembered(self._stem)
+        self.letter_of = {b: c for c, b in byte_letters().items()}
         self.words = Remembered(self._word)
 
-    def _stem(self, letters: str) -> bytes:
-        # Small ASCII letters pass the tokenizer's first steps unchanged.
+    def _letters(self, letters: str) -> bytes:
+        # Small letters pass the tokenizer's first steps as one piece.
+        if not letters.isascii():
+            letters = "".join(map(self.letter_of.__getitem__, unicodedata.normalize("NFC", letters).encode()))
         return array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
 
     def _ask(self, word: str) -> bytes:
@@ -134,14 +138,23 @@ class WordEncoder:
     def _word(self, word: str) -> bytes:
         # Letters and the punctuation after them are always apart.
         stem = word.rstrip(PUNCTUATION)
-        if stem.isascii() and stem.isalpha():
-            return self.stems[stem.lower()] + (self.words[word[len(stem):]] if len(stem) < len(word) else b"")
+        if stem.isalpha() and "Σ" not in stem and "İ" not in stem:  # which have no single small letter
+            small = stem.lower()
+            if small == word:
+                return self._letters(word)
+            return self.words[small] + (self.words[word[len(stem):]] if len(stem) < len(word) else b"")
         return self._ask(word)
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+@cache
+def encoder(tokenizer_json: str) -> WordEncoder:
+    """The worker's encoder for a tokenizer, built once."""
+    return WordEncoder(tokenizer_json)
+
+
 def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 1, key: str = "doc_id",
                  text: str = "text", files: int | None = None) -> list[tuple[str, int, int]]:
     """Encode every text, append ``end_id`` and write the ids to ``folder`` in
@@ -159,16 +172,16 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 1,
     end = array("I", [end_id]).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer = encoder = path = None
+        writer = words = path = None
         for batch in batches:
             for name, value in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if writer is None:
-                    encoder = WordEncoder(shared.value)
+                    words = encoder(shared.value)
                     system, base = fs.FileSystem.from_uri(folder)
                     system.create_dir(base, recursive=True)
                     path = f"{folder}/tokens-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.zst"
                     writer = FrameWriter(system.open_output_stream(fs.FileSystem.from_uri(path)[1], compression=None))
-                writer.add(NULL_ID if name is None else name, encoder.encode(value.as_py() or "") + end)
+                writer.add(NULL_ID if name is None else name, words.encode(value.as_py() or "") + end)
         if writer:
             writer.close()
             yield pa.RecordBatch.from_pylist([{"part": TaskContext.get().partitionId(), "path": path,

@@ -7,23 +7,27 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 import pyarrow.compute
 
-CACHE_ENTRIES = 200_000
+CACHE_ENTRIES = 150_000
 LONGEST_CACHED = 64
 PIECE_BYTES = 16 << 20
 
 
 class Remembered(dict):
-    """Results of a function by argument; forgets all when full, so its memory
-    is bounded."""
+    """Results of a function by argument, in bounded memory: when full, what was
+    not asked for since the last time it was full is forgotten."""
 
     def __init__(self, make: Callable):
         super().__init__()
         self.make = make
+        self.older: dict = {}
 
     def __missing__(self, key):
-        value = self.make(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
         if len(key) <= LONGEST_CACHED:
             if len(self) >= CACHE_ENTRIES:
+                self.older = dict(self)
                 self.clear()
             self[key] = value
         return value
