@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adlens.session import shared_dir
+
 # Labelled rows of each kind that the lexicon is fitted on, at most.
 FIT_ROWS = 4000
 # A term stands in at least so many toxic documents, and in this share of them,
@@ -29,6 +31,7 @@ MIN_TOXIC_DOCUMENTS = 4
 MIN_TOXIC_SHARE = 0.005
 MIN_WEIGHT = 2.5
 MAX_TERMS = 5000
+SAMPLE_PARTS = 16
 BEGINNINGS = range(4, 9)
 
 # Letters of other scripts, digits and signs that are written for Latin letters.
@@ -125,7 +128,9 @@ def learn(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: s
     if len(counts) < 2:
         return Lexicon(phrases, (1.0, 0.0, -4.0))
     share = F.when(F.col(label) == 1, F.lit(fit_rows / counts[1])).otherwise(F.lit(fit_rows / counts[0]))
-    sample = rows.filter(F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 20)) < share * (1 << 20)).select(text, label)
+    shared_dir(rows.sparkSession)
+    sample = (rows.filter(F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 20)) < share * (1 << 20)).select(text, label)
+              .repartition(SAMPLE_PARTS).checkpoint())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: tuple[Counter, Counter] = Counter(), Counter()
