@@ -51,7 +51,7 @@ def _join_per_vertex(rows: DataFrame, per_vertex: DataFrame, key: str,
     return at_hubs.unionByName(rest)
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
+def checkpointed(df: DataFrame) -> DataFrame:
     """A reliable checkpoint computed once: persisted while it is written."""
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     out = df.checkpoint()
@@ -118,7 +118,7 @@ def _small_star(e: DataFrame, hub_degree: int) -> tuple[DataFrame, DataFrame]:
 
 def _labels(e: DataFrame, max_rounds: int, hub_degree: int, max_hubs: int) -> DataFrame:
     """(id, component) of every vertex of the edges (a, b), a < b, whose ids are longs."""
-    e = _checkpointed(e)
+    e = checkpointed(e)
     hub_degree = max(hub_degree, -(-6 * e.count() // max_hubs))
     for _ in range(max_rounds):
         both, minima = _neighbourhoods(e)
@@ -129,7 +129,7 @@ def _labels(e: DataFrame, max_rounds: int, hub_degree: int, max_hubs: int) -> Da
         # it once; its lineage reaches back only to the last checkpoint.
         half = _large_star(both, minima, hub_degree).persist(StorageLevel.MEMORY_AND_DISK)
         e_next, small_minima = _small_star(half, hub_degree)
-        e_next = _checkpointed(e_next)
+        e_next = checkpointed(e_next)
         for done in (half, minima, small_minima):
             done.unpersist()
         e = e_next
@@ -162,7 +162,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     """
     shared_dir(edges.sparkSession)
     # A link with one null end comes out as a self-link of the other end.
-    links = _checkpointed(edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+    links = checkpointed(edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
                           .distinct())
     ends = links.select(F.col("a").alias("id")).unionByName(links.select(F.col("b").alias("id")))
     if vertices is not None:
@@ -173,7 +173,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
         labelled = _labels(proper, max_rounds, hub_degree, max_hubs)
         return (everyone.join(labelled, "id", "left")
                 .select("id", F.coalesce("component", "id").alias("component")))
-    numbered = everyone.withColumn("n", F.monotonically_increasing_id()).checkpoint()
+    numbered = checkpointed(everyone.withColumn("n", F.monotonically_increasing_id()))
     by_number = (proper.join(numbered.select(F.col("id").alias("a"), F.col("n").alias("m")), "a")
                  .join(numbered.select(F.col("id").alias("b"), "n"), "b"))
     labelled = _labels(_undirected(by_number.select(F.col("m").alias("src"), F.col("n").alias("dst"))),

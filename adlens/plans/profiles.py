@@ -9,7 +9,7 @@ from adlens.functions.ids import primary_id
 from adlens.operators import identity, profiles, tags
 from adlens.operators.apps import drop_stopwords as drop_words
 from adlens.operators.apps import keyword_tokens
-from adlens.operators.graph import connected_components
+from adlens.operators.graph import checkpointed, connected_components
 from adlens.plans import inputs
 from adlens.session import fresh_path
 from adlens.sources.sinks import create_profile_store, read_profile_store, upsert_profiles
@@ -147,7 +147,8 @@ def unified_profiles_preview(spark: SparkSession, root: str) -> DataFrame:
     """Merged profiles of the 20 smallest resolved users."""
     log = inputs.bid_log(spark, root)
     components = identity_components(log)
-    chosen = components.join(F.broadcast(profiles.first_components(components)), "component", "left_semi").checkpoint()
+    chosen = checkpointed(components.join(F.broadcast(profiles.first_components(components)),
+                                          "component", "left_semi"))
     # Only the rows of the chosen users are tagged.
     rows = log.withColumn("_user", primary_id()).join(chosen.select(F.col("user_id").alias("_user")), "_user", "left_semi")
     per_user = profiles.user_profiles(rows.drop("_user"), profiles.UNIFIED_TAGGERS,
