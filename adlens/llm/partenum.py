@@ -207,9 +207,11 @@ def link(docs: DataFrame, shingle: int = 5, percent: int = 80, key: str = "doc_i
 
     def exact(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["_task", "set_id"])
-        names, rows = np.unique(part["set_id"].to_numpy(), return_inverse=True)
-        sets = [np.frombuffer(s, "u8") for s in part["shingles"]]
-        sketches = np.frombuffer(b"".join(map(sketch, sets)), "u1").reshape(-1, SKETCH_BYTES)
+        names, at, rows = np.unique(part["set_id"].to_numpy(), return_index=True, return_inverse=True)
+        held = pa.RecordBatch.from_arrays([pa.array(part["text"].iloc[at], pa.large_string())], ["text"])
+        by_class = [s for piece in in_pieces([held], 0, PIECE_BYTES) for s in shingle_sets(piece.column(0), shingle)]
+        sets = [by_class[r] for r in rows]
+        sketches = np.frombuffer(b"".join(map(sketch, by_class)), "u1").reshape(-1, SKETCH_BYTES)[rows]
         sizes_ = np.array([len(s) for s in sets])
         forest, edges = _ByClass(rows, len(names)), []
         for a, b in _near_pairs(part["_task"].to_numpy(), sizes_, sketches, percent, forest):
@@ -225,13 +227,13 @@ def link(docs: DataFrame, shingle: int = 5, percent: int = 80, key: str = "doc_i
         for batch in in_pieces(batches, 1, PIECE_BYTES):
             sets = shingle_sets(batch.column(1), shingle)
             ids = np.array([mix(s).sum(dtype="u8") for s in sets], "u8").view("i8")
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array([s.tobytes() for s in sets], pa.binary())],
-                                             ["set_id", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), batch.column(1)], ["set_id", "text"])
 
     wanted = texts.join(if_small_broadcast(members.select(F.col("first").alias(key))), key, "left_semi")
-    sets = wanted.mapInArrow(fetch, "set_id long, shingles binary").dropDuplicates(["set_id"])
+    # Texts travel, not their shingles: hashes do not compress and take several times the disk.
+    named_texts = wanted.mapInArrow(fetch, "set_id long, text string").dropDuplicates(["set_id"])
     dealt = in_bins(in_blocks(members, "component", "set_id", "members", block), block)
-    links = dealt.join(sets, "set_id").groupBy("_bin").applyInPandas(exact, "src long, dst long")
+    links = dealt.join(named_texts, "set_id").groupBy("_bin").applyInPandas(exact, "src long, dst long")
     found = connected_components(links)
     linked = (found.join(classes.select(F.col("set_id").alias("id"), "first"), "id")
               .groupBy("component").agg(F.min("first").alias("linked")))
