@@ -44,6 +44,7 @@ SPARE = 12  # one spare group for so many
 WEAK = 1  # shingles of a signature that may be left out
 BLOCK = 1000
 SKETCH_BYTES = 128
+LONG_SKETCH_BYTES = 1024  # where whole sets are at hand; tells long texts apart before they are compared
 PIECE_BYTES = 4 << 20
 _BITS = np.array([bin(i).count("1") for i in range(256)], "u2")
 
@@ -96,10 +97,10 @@ def signatures(shingles: np.ndarray, bands: Bands, cells: int = CELLS) -> np.nda
     return np.concatenate(found) if found else np.zeros(0, "u8")
 
 
-def sketch(shingles: np.ndarray) -> bytes:
+def sketch(shingles: np.ndarray, size: int = SKETCH_BYTES) -> bytes:
     """The parity of the number of shingles in each of many buckets.  Two sketches
     differ in no more bits than the sets differ in shingles."""
-    odd = np.bincount((shingles >> np.uint64(7)).astype("i8") % (8 * SKETCH_BYTES), minlength=8 * SKETCH_BYTES) & 1
+    odd = np.bincount((shingles >> np.uint64(7)).astype("i8") % (8 * size), minlength=8 * size) & 1
     return np.packbits(odd.astype(bool)).tobytes()
 
 
@@ -211,7 +212,8 @@ def link(docs: DataFrame, shingle: int = 5, percent: int = 80, key: str = "doc_i
         held = pa.RecordBatch.from_arrays([pa.array(part["text"].iloc[at], pa.large_string())], ["text"])
         by_class = [s for piece in in_pieces([held], 0, PIECE_BYTES) for s in shingle_sets(piece.column(0), shingle)]
         sets = [by_class[r] for r in rows]
-        sketches = np.frombuffer(b"".join(map(sketch, by_class)), "u1").reshape(-1, SKETCH_BYTES)[rows]
+        sketches = np.frombuffer(b"".join(sketch(s, LONG_SKETCH_BYTES) for s in by_class), "u1") \
+            .reshape(-1, LONG_SKETCH_BYTES)[rows]
         sizes_ = np.array([len(s) for s in sets])
         forest, edges = _ByClass(rows, len(names)), []
         for a, b in _near_pairs(part["_task"].to_numpy(), sizes_, sketches, percent, forest):
