@@ -43,10 +43,9 @@ CELLS = 3
 SPARE = 12  # one spare group for so many
 WEAK = 1  # shingles of a signature that may be left out
 BLOCK = 1000
-SKETCH_BYTES = 128
-LONG_SKETCH_BYTES = 1024  # where whole sets are at hand; tells long texts apart before they are compared
+SKETCH_BITS = (1 << 8, 1 << 15)  # of the shortest and the longest sketch
+FINE = 4  # times as many bits where whole sets are at hand
 PIECE_BYTES = 4 << 20
-_BITS = np.array([bin(i).count("1") for i in range(256)], "u2")
 
 
 def most_apart(percent: int, sizes: int | np.ndarray) -> int | np.ndarray:
@@ -97,13 +96,44 @@ def signatures(shingles: np.ndarray, bands: Bands, cells: int = CELLS) -> np.nda
     return np.concatenate(found) if found else np.zeros(0, "u8")
 
 
-def sketch(shingles: np.ndarray, size: int = SKETCH_BYTES) -> bytes:
-    """The parity of the number of shingles in each of many buckets.  Two sketches
-    differ in no more bits than the sets differ in shingles."""
-    odd = np.bincount((shingles >> np.uint64(7)).astype("i8") % (8 * size), minlength=8 * size) & 1
+def sketch(shingles: np.ndarray, fine: int = 1) -> bytes:
+    """The parity of the number of shingles in each of many buckets: ``fine`` times
+    as many as shingles, or up to twice that.  Two sketches differ in no more bits
+    than the sets differ in shingles."""
+    low, high = SKETCH_BITS
+    size = fine * min(high, max(low, 1 << (len(shingles) - 1).bit_length()))
+    odd = np.bincount((shingles >> np.uint64(7)).astype("i8") % size, minlength=size) & 1
     return np.packbits(odd.astype(bool)).tobytes()
 
 
+class Sketches:
+    """Sketches of n sets, longer ones folded to meet shorter ones."""
+
+    def __init__(self, sketches: list[bytes]):
+        self.width = np.array([len(s) for s in sketches], "i8")
+        self.tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        width = int(self.width.max(initial=0))
+        rows, table = np.zeros(0, "i8"), np.zeros((0, width // 8), "u8")
+        while width and width >= self.width.min():
+            own = np.flatnonzero(self.width == width)
+            held = np.frombuffer(b"".join(sketches[i] for i in own), "u8").reshape(-1, width // 8)
+            rows, table = np.concatenate([rows, own]), np.concatenate([table, held])
+            place = np.zeros(len(sketches), "i8")
+            place[rows] = np.arange(len(rows))
+            self.tables[width] = place, table
+            width //= 2
+            table = table[:, :width // 8] ^ table[:, width // 8:]
+
+    def differences(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """In how many bits the sketches of each pair differ."""
+        width, found = np.minimum(self.width[a], self.width[b]), np.zeros(len(a), "i8")
+        for w in np.unique(width).tolist():
+            place, table = self.tables[w]
+            at = np.flatnonzero(width == w)
+            found[at] = np.bitwise_count(table[place[a[at]]] ^ table[place[b[at]]]).sum(1, dtype="i8")
+        return found
+
+
 class Forest:
     """Which of n items are connected."""
 
@@ -120,24 +150,22 @@ class Forest:
         return a != b
 
 
-def _near_pairs(group: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int,
+def _near_pairs(group: np.ndarray, sets: np.ndarray, sizes: np.ndarray, sketches: Sketches, percent: int,
                 forest: Forest) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of rows of one group (rows are sorted by group) that are not
-    connected yet and may link by their sizes and sketches."""
+    """Pairs of sets that meet in a group, are not connected yet and may link by
+    their sizes and sketches.  Rows (group, set) are sorted by group."""
     ends = np.searchsorted(group, group, "right")
-    a = np.arange(len(group))
+    first = np.arange(len(group))
     for step in range(1, len(group)):
-        a = a[a + step < ends[a]]
-        if not len(a):
+        first = first[first + step < ends[first]]
+        if not len(first):
             return
-        b = a + step
-        open_ = forest.apart(a, b)
-        x, y = a[open_], b[open_]
-        most = most_apart(percent, sizes[x] + sizes[y])
-        sized = np.abs(sizes[x] - sizes[y]) <= most
-        x, y, most = x[sized], y[sized], most[sized]
-        near = _BITS[sketches[x] ^ sketches[y]].sum(1) <= most
-        yield x[near], y[near]
+        a, b = sets[first], sets[first + step]
+        most = most_apart(percent, sizes[a] + sizes[b])
+        open_ = forest.apart(a, b) & (np.abs(sizes[a] - sizes[b]) <= most)
+        a, b, most = a[open_], b[open_], most[open_]
+        near = sketches.differences(a, b) <= most
+        yield a[near], b[near]
 
 
 def link(docs: DataFrame, shingle: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text",
@@ -191,11 +219,11 @@ def link(docs: DataFrame, shingle: int = 5, percent: int = 80, key: str = "doc_i
 
     def cluster(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["_task", "set_id"])
-        names, rows = np.unique(part["set_id"].to_numpy(), return_inverse=True)
-        sketches = np.frombuffer(b"".join(part["sketch"]), "u1").reshape(-1, SKETCH_BYTES)
-        forest, edges = _ByClass(rows, len(names)), []
-        for a, b in _near_pairs(part["_task"].to_numpy(), part["n"].to_numpy(), sketches, percent, forest):
-            edges += [(names[rows[x]], names[rows[y]]) for x, y in zip(a.tolist(), b.tolist()) if forest.join(x, y)]
+        names, at, sets = np.unique(part["set_id"].to_numpy(), return_index=True, return_inverse=True)
+        forest, edges = Forest(len(names)), []
+        for a, b in _near_pairs(part["_task"].to_numpy(), sets, part["n"].to_numpy()[at],
+                                Sketches(part["sketch"].iloc[at].tolist()), percent, forest):
+            edges += [(names[x], names[y]) for x, y in zip(a.tolist(), b.tolist()) if forest.join(x, y)]
         return pd.DataFrame(edges, columns=["src", "dst"], dtype="int64")
 
     compared = in_bins(in_blocks(shared, "signature", "set_id", "holders", block), 4 * block)
@@ -208,21 +236,18 @@ def link(docs: DataFrame, shingle: int = 5, percent: int = 80, key: str = "doc_i
 
     def exact(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["_task", "set_id"])
-        names, at, rows = np.unique(part["set_id"].to_numpy(), return_index=True, return_inverse=True)
+        names, at, sets = np.unique(part["set_id"].to_numpy(), return_index=True, return_inverse=True)
         held = pa.RecordBatch.from_arrays([pa.array(part["text"].iloc[at], pa.large_string())], ["text"])
-        by_class = [s for piece in in_pieces([held], 0, PIECE_BYTES) for s in shingle_sets(piece.column(0), shingle)]
-        sets = [by_class[r] for r in rows]
-        sketches = np.frombuffer(b"".join(sketch(s, LONG_SKETCH_BYTES) for s in by_class), "u1") \
-            .reshape(-1, LONG_SKETCH_BYTES)[rows]
-        sizes_ = np.array([len(s) for s in sets])
-        forest, edges = _ByClass(rows, len(names)), []
-        for a, b in _near_pairs(part["_task"].to_numpy(), sizes_, sketches, percent, forest):
+        shingles = [s for piece in in_pieces([held], 0, PIECE_BYTES) for s in shingle_sets(piece.column(0), shingle)]
+        forest, edges = Forest(len(names)), []
+        for a, b in _near_pairs(part["_task"].to_numpy(), sets, np.array([len(s) for s in shingles]),
+                                Sketches([sketch(s, FINE) for s in shingles]), percent, forest):
             for x, y in zip(a.tolist(), b.tolist()):
                 if forest.apart(x, y):
-                    both = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
-                    if 100 * both >= percent * (len(sets[x]) + len(sets[y]) - both):
+                    both = len(np.intersect1d(shingles[x], shingles[y], assume_unique=True))
+                    if 100 * both >= percent * (len(shingles[x]) + len(shingles[y]) - both):
                         forest.join(x, y)
-                        edges.append((names[rows[x]], names[rows[y]]))
+                        edges.append((names[x], names[y]))
         return pd.DataFrame(edges, columns=["src", "dst"], dtype="int64")
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,17 +269,3 @@ def link(docs: DataFrame, shingle: int = 5, percent: int = 80, key: str = "doc_i
               .select("set_id", F.coalesce("linked", "first").alias("component_id")))
     return (described.drop("sketch").join(firsts, "set_id", "left")
             .select(key, "n_shingles", F.coalesce("component_id", key).alias("component_id")))
-
-
-class _ByClass(Forest):
-    """A forest over classes, asked by row."""
-
-    def __init__(self, rows: np.ndarray, n: int):
-        super().__init__(n)
-        self.rows = rows
-
-    def apart(self, a, b):
-        return super().apart(self.rows[a], self.rows[b])
-
-    def join(self, a: int, b: int) -> bool:
-        return super().join(self.rows[a], self.rows[b])
