@@ -23,18 +23,24 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def readable_int(col: Column | str) -> Column:
+    """Text as a 32-bit integer the way Integer.parseInt reads it, else NULL."""
+    c = _c(col)
+    return F.when(c.rlike(_JVM_INT), c.try_cast("int"))
+
+
+def readable_double(col: Column | str) -> Column:
+    """Text as a double the way Double.parseDouble reads it, else NULL."""
+    c = _c(col)
+    rejected = c.rlike(_SPARK_ONLY_SPECIAL) & ~c.rlike(_JVM_SPECIAL)
+    return F.when(~rejected, c.try_cast("double"))
+
+
 def jvm_int(col: Column | str) -> Column:
     """Parse text as a 32-bit integer the way Integer.parseInt does, else 0."""
-    c = _c(col)
-    return F.coalesce(
-        F.when(c.rlike(_JVM_INT), c.try_cast("int")), F.lit(0)
-    ).cast("int")
+    return F.coalesce(readable_int(col), F.lit(0)).cast("int")
 
 
 def jvm_double(col: Column | str) -> Column:
     """Parse text as a double the way Double.parseDouble does, else 0.0."""
-    c = _c(col)
-    rejected = c.rlike(_SPARK_ONLY_SPECIAL) & ~c.rlike(_JVM_SPECIAL)
-    return F.coalesce(
-        F.when(~rejected, c.try_cast("double")), F.lit(0.0)
-    ).cast("double")
+    return F.coalesce(readable_double(col), F.lit(0.0)).cast("double")

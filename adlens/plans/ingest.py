@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adlens.operators.geo import filter_geo_bounds as in_area
 from adlens.operators.identity import filter_identified as identified
 from adlens.plans import inputs
-from adlens.sources.ingest import read_ad_log, type_ad_log as typed
+from adlens.sources.ingest import audit_numbers, dropped_lines, read_ad_log, type_ad_log as typed
 from adlens.session import fresh_path
 from adlens.sources.side_inputs import read_app_dictionary as parse_app_dictionary
 from adlens.sources.sinks import log_to_parquet
@@ -27,6 +27,15 @@ def log_round_trip(spark: SparkSession, root: str, path: str | None = None) -> D
     return scan_ad_log(spark, path)
 
 
+def ingest_audit(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Count, per number column, the raw values that typing turns into 0, and
+    write the lines that typing drops to a ``quarantine`` table (by default in
+    the shared folder)."""
+    lines = read_table(spark, root, "raw_log_lines")
+    dropped_lines(lines).write.parquet(quarantine or fresh_path(spark, "dropped-lines"))
+    return audit_numbers(read_ad_log(lines))
+
+
 def read_app_dictionary(spark: SparkSession, root: str) -> DataFrame:
     """One dictionary name per app id, the latest line winning."""
     return parse_app_dictionary(read_table(spark, root, "app_dict_lines"))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.ids import primary_id
-from adlens.operators import identity, profiles, tags
+from adlens.operators import geo, identity, profiles, tags
 from adlens.operators.apps import drop_stopwords as drop_words
 from adlens.operators.apps import keyword_tokens
 from adlens.operators.graph import checkpointed, connected_components
 from adlens.plans import inputs
+from adlens.plans.ingest import log_round_trip
 from adlens.session import fresh_path
 from adlens.sources.sinks import create_profile_store, read_profile_store, upsert_profiles
 
@@ -154,3 +155,27 @@ def unified_profiles_preview(spark: SparkSession, root: str) -> DataFrame:
     per_user = profiles.user_profiles(rows.drop("_user"), profiles.UNIFIED_TAGGERS,
                                       **inputs.taggers_sides(spark, root, profiles.UNIFIED_TAGGERS))
     return profiles.unified_profiles(per_user, chosen)
+
+
+def raw_log_to_user_store(spark: SparkSession, root: str, day: str = DAILY_PROFILE_DAY,
+                          store: str | None = None) -> DataFrame:
+    """The whole day's job, from raw lines to stored profiles of resolved users.
+
+    Types the raw log and writes it, refreshes the geo cache for it, merges tags
+    over each user's identifiers and upserts the profiles for ``day``.  Without
+    ``store`` a new store is seeded with the stored_profiles table.  Returns the
+    whole store afterwards; running again on the same store changes nothing.
+    """
+    log = log_round_trip(spark, root)
+    cache = fresh_path(spark, "geo-cache")
+    geo.refresh_geo_cache(log, inputs.geo_cache(spark, root),
+                          geo.resolved_cells(inputs.geo_responses(spark, root))).write.parquet(cache)
+    sides = {"dictionary": inputs.app_dictionary(spark, root), "stopwords": inputs.stopwords(spark, root),
+             "geo_cache": spark.read.parquet(cache)}
+    per_user = profiles.user_profiles(log, profiles.UNIFIED_TAGGERS, **sides)
+    merged = profiles.unified_profiles(per_user, identity_components(log))
+    if store is None:
+        store = fresh_path(spark, "profile-store")
+        create_profile_store(inputs.stored_profiles(spark, root), store)
+    upsert_profiles(profiles.serialize_profiles(merged.withColumnRenamed("component", "user_id")), store, day)
+    return read_profile_store(spark, store)

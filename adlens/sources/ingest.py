@@ -13,14 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adlens.functions.numbers import jvm_double, jvm_int
+from adlens.functions.numbers import jvm_double, jvm_int, readable_double, readable_int
 from adlens.sources.schema import AD_LOG_COLUMNS, AD_LOG_FIELD_COUNT
 
+_ONLY_COMMAS = r"^,{%d}\z" % (AD_LOG_FIELD_COUNT - 1)
+
 
 def read_ad_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Split raw lines into a ``fields`` array, keeping lines with 85 fields."""
     fields = F.split(F.col(line_col), ",", -1)
-    only_commas = F.col(line_col).rlike(r"^,{%d}\z" % (AD_LOG_FIELD_COUNT - 1))
+    only_commas = F.col(line_col).rlike(_ONLY_COMMAS)
     return (lines
             .select(fields.alias("fields"), only_commas.alias("_only_commas"))
             .filter((F.size("fields") >= AD_LOG_FIELD_COUNT) & ~F.col("_only_commas"))
@@ -46,3 +48,27 @@ def type_ad_log(raw: DataFrame) -> DataFrame:
         _typed(F.get(F.col("fields"), i), t).alias(name)
         for i, (name, t) in enumerate(AD_LOG_COLUMNS)
     ])
+
+
+def dropped_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """The lines that :func:`read_ad_log` leaves out, unchanged."""
+    line = F.col(line_col)
+    kept = (F.size(F.split(line, ",", -1)) >= AD_LOG_FIELD_COUNT) & ~line.rlike(_ONLY_COMMAS)
+    return lines.filter(~F.coalesce(kept, F.lit(False))).select(line_col)
+
+
+def audit_numbers(raw: DataFrame) -> DataFrame:
+    """Per number column of the log, how many of the split ``fields`` are empty
+    and how many others cannot be read; typing turns both into 0."""
+    def values(field) -> Column:
+        return F.inline(F.array(*[
+            F.struct(F.lit(name).alias("column_name"), F.lit(kind == T.IntegerType()).alias("whole"), field(i).alias("value"))
+            for i, (name, kind) in enumerate(AD_LOG_COLUMNS) if kind != T.StringType()]))
+
+    # A readable 0 for each column, so that every column has its row.
+    zeros = raw.sparkSession.range(1).select(values(lambda i: F.lit("0")))
+    unread = F.when(F.col("whole"), readable_int("value").isNull()).otherwise(readable_double("value").isNull())
+    return (raw.select(values(lambda i: F.get(F.col("fields"), i))).union(zeros)
+            .groupBy("column_name")
+            .agg(F.count_if(F.col("value") == "").alias("empty_values"),
+                 F.count_if((F.col("value") != "") & unread).alias("bad_values")))
