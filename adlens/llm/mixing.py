@@ -1,25 +1,33 @@
-"""Mixing sources to target weights by proportionate-fair scheduling.
-
-Each source is dealt into blocks of rows.  With a target weight w, block k of
-a source (from 0) is released at floor(k / w) and due at ceil((k + 1) / w), in
-slots of one block.  Taking at each slot the released block that is due first
-keeps every source less than one block away from its target share at all
-times, as long as it has blocks left.
-
-Weights are rounded to units of 1 / ``period``, so the schedule repeats and
-one period, a bounded table, tells the slot of every block.  A source that has
-run out leaves its slots empty; the others keep their proportions.  No row is
-dropped or repeated.  Everything here is a DataFrame operation.
+"""Mixing sources to target weights by nested proportional splits.
+
+Each source is dealt into blocks of rows, half a block a turn.  The sources
+hang in a binary tree, the two lightest joined first; at every fork the turns
+that arrive are split between the two sides in proportion to their weights,
+each rounded to the nearest whole turn.  A turn's slot follows from its number
+by going up the tree, so any table is mixed without a stored schedule.
+
+A fork passes on only the part of its own rounding error that falls to the
+side, and weights in such a tree grow at least like Fibonacci numbers.  So no
+source is ever more than 1.7 turns, less than one block, away from its target
+share, however long the table, as long as it has rows left.  (Blocks of a
+single row cannot be halved; there it is 1.7 rows.)  A source that has run out
+leaves its slots empty; the others keep their proportions.  No row is dropped
+or repeated.
 """
 
 from __future__ import annotations
 
+import heapq
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PERIOD = 1000
 BLOCK_ROWS = 16
 TEMPERATURE = 0.7
+# Weights are compared as whole numbers, so both sides of a fork round alike.
+WEIGHT_UNITS = 1 << 50
+_FORKS = pa.list_(pa.struct([("part", pa.int64()), ("whole", pa.int64()), ("early", pa.int64())]))
 
 
 def target_weights(docs: DataFrame, source: str = "source", temperature: float = TEMPERATURE) -> DataFrame:
@@ -29,60 +37,52 @@ def target_weights(docs: DataFrame, source: str = "source", temperature: float =
         F.pow(F.count(F.lit(1)).cast("double"), F.lit(temperature)).alias("weight"))
 
 
-def _earliest_deadline_first(units: Column, period: Column) -> Column:
-    """The source number served in each slot of a period."""
-    start = F.struct(F.transform(units, lambda u: F.lit(0).cast("long")).alias("done"),
-                     F.array().cast("array<int>").alias("served"))
-
-    def serve(state: Column, slot: Column) -> Column:
-        due = F.transform(units, lambda u, i: F.when(
-            F.floor(F.get(state["done"], i) * period / u) <= slot,
-            F.struct(F.ceil((F.get(state["done"], i) + 1) * period / u).alias("deadline"), i.alias("i"))))
-        first = F.array_min(F.filter(due, lambda d: d.isNotNull()))["i"]
-        return F.transform(F.array(first), lambda i: F.struct(
-            F.transform(state["done"], lambda d, k: d + (k == i).cast("long")).alias("done"),
-            F.concat(state["served"], F.array(i)).alias("served")))[0]
-
-    return F.aggregate(F.sequence(F.lit(0).cast("long"), period - 1), start, serve)["served"]
-
-
-def block_slots(weights: DataFrame, period: int = PERIOD) -> DataFrame:
-    """One period of the schedule: (source, units, turn, slot, period), where
-    the source's blocks ``turn``, ``turn + units``, ... take the slots
-    ``slot``, ``slot + period``, ...
-
-    ``weights`` has one row per source with a positive weight.  Every source
-    gets at least one unit, so the period grows with the number of sources
-    beyond ``period / 4``.
-    """
-    total = F.aggregate("all", F.lit(0.0), lambda a, s: a + s["weight"])
-    # Largest weight first: it takes what rounding leaves over.
-    gathered = weights.agg(F.reverse(F.array_sort(F.collect_list(F.struct(
-        F.col("weight").cast("double").alias("weight"), "source")))).alias("all")).filter(F.size("all") > 0)
-    sized = gathered.withColumn("period", F.greatest(F.lit(period), 4 * F.size("all")).cast("long"))
-    floored = sized.withColumn("units", F.transform("all", lambda s: F.greatest(
-        F.lit(1).cast("long"), F.floor(s["weight"] / total * (F.col("period") - F.size("all"))))))
-    spare = F.col("period") - F.aggregate("units", F.lit(0).cast("long"), lambda a, u: a + u)
-    ranked = F.transform("all", lambda s, i: s["weight"] / total * F.col("period") - F.get("units", i))
-    # What flooring left is dealt by the size of the shortfall.
-    filled = (floored.withColumn("spare", spare).withColumn("short", ranked)
-              .withColumn("order", F.reverse(F.array_sort(F.transform(
-                  "short", lambda s, i: F.struct(s.alias("s"), (-i).alias("i"))))))
-              .withColumn("units", F.transform("units", lambda u, i: u + F.floor(
-                  F.col("spare") / F.size("all")) + (F.array_position(
-                      F.transform("order", lambda o: -o["i"]), i) <= F.col("spare") % F.size("all")).cast("long"))))
-    served = filled.select("all", "units", "period", F.posexplode(
-        _earliest_deadline_first(F.col("units"), F.col("period"))).alias("slot", "i"))
-    turn = F.row_number().over(Window.partitionBy("i").orderBy("slot")) - 1
-    return served.select(F.get("all", F.col("i"))["source"].alias("source"), F.get("units", F.col("i")).alias("units"),
-                         turn.cast("long").alias("turn"), F.col("slot").cast("long").alias("slot"), "period")
+def _forks(weights: list[float]) -> list[list[dict[str, int]]]:
+    """For each weight the forks from its leaf up to the root: the weight of the
+    side it comes from (``part``), of both sides (``whole``), and what is added
+    before rounding down (``early``)."""
+    total = sum(weights)
+    units = [max(1, round(w / total * WEIGHT_UNITS)) for w in weights]
+    heap = [(u, i) for i, u in enumerate(units)]
+    heapq.heapify(heap)
+    above: dict[int, tuple[int, dict[str, int]]] = {}
+    for joined in range(len(units), 2 * len(units) - 1):
+        (a, left), (b, right) = heapq.heappop(heap), heapq.heappop(heap)
+        half = (a + b) // 2
+        above[left] = joined, {"part": a, "whole": a + b, "early": half}
+        above[right] = joined, {"part": b, "whole": a + b, "early": a + b - 1 - half}
+        heapq.heappush(heap, (a + b, joined))
+    paths = []
+    for node in range(len(units)):
+        path = []
+        while node in above:
+            node, fork = above[node]
+            path.append(fork)
+        paths.append(path)
+    return paths
+
+
+def schedule(weights: DataFrame) -> DataFrame:
+    """(source, forks): where each source hangs in the tree.  ``weights`` has one
+    row per source with a positive weight; it is read at once."""
+    rows = weights.select("source", F.col("weight").cast("double").alias("weight")).toArrow()
+    forks = pa.array(_forks(rows["weight"].to_pylist()), _FORKS)
+    return weights.sparkSession.createDataFrame(rows.select(["source"]).append_column("forks", forks))
+
+
+def slot(turn: Column, forks: Column) -> Column:
+    """The slot of a source's turn, both from 0."""
+    exact = lambda c: c.cast("decimal(19,0)")
+    # The first count of arriving turns of which this side's share reaches turn + 1.
+    return F.aggregate(forks, turn.cast("long"), lambda at, f: F.call_function(
+        "div", exact(at + 1) * exact(f["whole"]) - exact(f["early"] + 1), exact(f["part"])))
 
 
 def mix(docs: DataFrame, weights: DataFrame | None = None, source: str = "source", key: str = "doc_id",
-        period: int = PERIOD, block_rows: int = BLOCK_ROWS, shards: int | None = None) -> DataFrame:
-    """Add to every row its place in the mix: ``mix_block`` (its number within
-    the source), ``mix_slot`` and ``mix_offset`` (within the block).  Sorting
-    by the last two gives the mixed order.
+        block_rows: int = BLOCK_ROWS, shards: int | None = None) -> DataFrame:
+    """Add to every row its place in the mix: ``mix_block`` (its block's number
+    within the source), ``mix_slot`` and ``mix_offset`` (within the slot).
+    Sorting by the last two gives the mixed order.
 
     Rows of a source come in an order drawn from a hash of ``key``; they are
     numbered in shards, so a source of any size is spread over many tasks.  A
@@ -107,12 +107,8 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, source: str = "source
                 .join(starts, F.col("source").eqNullSafe(F.col("in_source")) & (F.col("shard") == F.col("in_shard")))
                 .select("row", "source", (F.col("place") + F.col("start")).alias("place"))
                 .withColumn("mix_block", F.floor(F.col("place") / block_rows)))
-    plan = block_slots(weights, period).withColumnRenamed("source", "to")
-    units = plan.select(F.col("to").alias("of"), F.col("units").alias("turns")).distinct()
-    # The plan has one row per slot of a period, however many rows there are.
-    placed = (numbered.join(F.broadcast(units), F.col("source").eqNullSafe(F.col("of")), "left")
-              .join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("to"))
-                    & (F.col("mix_block") % F.col("turns") == F.col("turn")), "left"))
-    return placed.select("row.*", "mix_block",
-                         (F.floor(F.col("mix_block") / F.col("units")) * F.col("period") + F.col("slot")).alias("mix_slot"),
-                         (F.col("place") % block_rows).cast("int").alias("mix_offset"))
+    turn_rows = max(1, block_rows // 2)
+    plan = schedule(weights).withColumnRenamed("source", "to")
+    placed = numbered.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("to")), "left")
+    return placed.select("row.*", "mix_block", slot(F.floor(F.col("place") / turn_rows), F.col("forks")).alias("mix_slot"),
+                         F.when(F.col("forks").isNotNull(), F.col("place") % turn_rows).cast("int").alias("mix_offset"))
