@@ -38,7 +38,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     """One document of each group linked by five-word shingles with a similarity
     of at least 0.8.  Rows are told apart by their place in the table, so null
     and repeated ids need no care; texts without words all stay."""
-    rows = docs.withColumn(ROW, F.monotonically_increasing_id())
+    path = fresh_path(spark, "pipeline-rows")
+    # Written once: numbers drawn anew by a second scan could fall on other rows.
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
     linked = partenum.link(rows.select(ROW, "text"), shingle=5, percent=80, key=ROW, cells=2)
     others = linked.filter(F.col(ROW) != F.col("component_id")).select(ROW).checkpoint()
     return rows.join(if_small_broadcast(others), ROW, "left_anti").select(*docs.columns)

@@ -36,3 +36,17 @@ def test_an_empty_corpus_passes(spark, scratch):
         f"{scratch}/documents.parquet")
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
     assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_one_copy_stays_when_the_scan_is_split_anew(spark, scratch):
+    rng = random.Random(8)
+    texts = [" ".join(str(rng.randrange(10_000)) for _ in range(30)) for _ in range(24)]
+    for i in range(24):  # a file for each text, every second one a copy of the one before
+        spark.createDataFrame([(i, texts[i // 2 * 2])], "doc_id long, text string").coalesce(1).write.mode(
+            "append").parquet(f"{scratch}/copies")
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(f"{scratch}/copies"), scratch)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert sorted(r.text for r in kept.collect()) == sorted(texts[::2])
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
