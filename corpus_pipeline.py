@@ -58,8 +58,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of every document, with digests of ids and decoded text."""
-    return bpe.encode_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    """Token ids of every document, with digests of ids and decoded text, and
+    ``mix_place``, by which the rows sort into the mixed order.  ``docs`` is read
+    from the files of the mix, whose part numbers and rows follow that order;
+    Spark itself reads files in another one."""
+    number = lambda pattern: F.regexp_extract("_metadata.file_name", pattern, 1).try_cast("long")
+    place = F.struct(number(r"^part-(\d+)").alias("part"), number(r"-c(\d+)\.").alias("file"),
+                     F.col("_metadata.row_index").alias("row"))
+    placed = docs.select(F.struct("doc_id", place.alias("mix_place")).alias("key"), "text")
+    encoded = bpe.encode_documents(placed, tokenizer_file("byte_bpe_50k.json"), key="key")
+    return encoded.select("key.doc_id", *encoded.columns[1:], "key.mix_place")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -50,3 +50,19 @@ def test_one_copy_stays_when_the_scan_is_split_anew(spark, scratch):
         assert sorted(r.text for r in kept.collect()) == sorted(texts[::2])
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_token_ids_keep_the_mixed_order(spark, scratch):
+    rows = [(i, "word " * (1 + i), f"s{i % 3}") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        mixed = corpus_pipeline.mix_sources(spark, docs, scratch)
+        wanted = [r.doc_id for r in mixed.collect()]
+        mixed.write.option("maxRecordsPerFile", 50).parquet(f"{scratch}/mixed")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    read = spark.read.parquet(f"{scratch}/mixed")
+    assert len(read.inputFiles()) > 8
+    encoded = corpus_pipeline.encode_texts(spark, read, scratch)
+    assert [r.doc_id for r in encoded.orderBy("mix_place").collect()] == wanted
