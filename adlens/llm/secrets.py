@@ -97,14 +97,15 @@ def guess_digits(value: str) -> float:
 
 def find_spans(text: str, min_digits: float = MIN_DIGITS) -> list[tuple[int, int, int]]:
     """(start, end, kind number) of all secrets, by start and then kind; ends
-    are exclusive, in code points.  A guessed value that overlaps one of the
-    fixed shapes is not reported again."""
+    are exclusive, in code points.  A credential value that a fixed shape covers is
+    not reported again; one that it covers in part is, whatever its price."""
     spans = [(m.start(), m.end(), 0) for m in ASSIGN.finditer(text) if len(m[2]) >= ASSIGN_VALUE]
     spans += [(m.start(), m.end(), 1) for m in ACCESS.finditer(text)]
     spans += [(m.start(), m.end(), 2) for m in HEX.finditer(text)]
     for m in CONTEXT.finditer(text):
         start, end = m.span(1)
-        if not any(a < end and start < b for a, b, _ in spans) and guess_digits(m[1]) >= min_digits:
+        met = [(a, b) for a, b, kind in spans if kind < 3 and a < end and start < b]
+        if not any(a <= start and end <= b for a, b in met) and (met or guess_digits(m[1]) >= min_digits):
             spans.append((start, end, 3))
     return sorted(spans, key=lambda s: (s[0], s[2]))
 
