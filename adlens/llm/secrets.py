@@ -4,7 +4,9 @@ Three shapes are always reported: assignments of a long value to a credential
 name, access key ids and long hex strings.  Beyond them, the value given to a
 credential name anywhere in the text is priced: the cheapest way to build it
 from words, dates, repeats, keyboard walks and brute-forced characters gives
-the guesses an attacker needs.  Values above ``MIN_DIGITS`` decimal digits of
+the guesses an attacker needs.  Words are those that lead leaked passwords and
+the ``DICTIONARY_WORDS`` most frequent ones of the documents themselves, priced
+by rank; other letters cost brute force.  Values above ``MIN_DIGITS`` decimal digits of
 guesses are reported as ``guess``; weaker ones (placeholders, plain words) are
 not secrets.
 """
@@ -36,10 +38,10 @@ iloveyou shadow michael superman hello charlie secret summer winter spring autum
 changeme example default test guest root user server access hunter ranger soccer hockey killer george andrew
 jordan jennifer computer internet ginger pepper cheese cookie orange purple silver golden love""".split()
 KEYBOARD_ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
-# What a list of all words of a language costs, for a run of letters it may hold.
-ANY_WORD_DIGITS = 5.0
-LONGEST_WORD = 12
+DICTIONARY_WORDS = 100_000
 LONGEST_SPAN = 40
+# A word of prose: letters between spaces, perhaps in quotes or before a stop.
+PROSE_WORD = rf"""(?<![^\s("'])\p{{L}}{{3,{LONGEST_SPAN}}}+(?![^\s.,;:!?)"'])"""
 JOIN_DIGITS = 1.0
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?"
                    r"|(?:0?[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
@@ -48,17 +50,28 @@ _NEXT_KEY = {a + b for row in KEYBOARD_ROWS for a, b in [*zip(row, row[1:]), *zi
 _PLAIN_LETTERS = str.maketrans("@4301$57", "aaeoisst")
 
 
-def _span_digits(value: str) -> Iterator[tuple[int, int, float]]:
+def learn_words(docs: DataFrame, text: str = "text", size: int = DICTIONARY_WORDS) -> dict[str, int]:
+    """Ranks, from 1, of the words that stand in most documents, with the leading
+    words of leaked passwords.  Values of credential names do not count, nor do
+    words of a single text and its copies, so a secret does not become a word."""
+    prose = F.regexp_replace(F.col(text), CONTEXT.pattern.replace("(?ai)", "(?i)"), " ")
+    words = F.array_distinct(F.regexp_extract_all(F.lower(prose), F.lit(PROSE_WORD), F.lit(0)))
+    ranked = (docs.select(F.xxhash64(text).alias("of"), F.explode(words).alias("word")).groupBy("word")
+              .agg(F.count(F.lit(1)).alias("n"), F.min("of").alias("low"), F.max("of").alias("high"))
+              .filter("low != high").orderBy(F.desc("n"), "word").limit(size).select("word").toArrow())
+    ranks = {w: i + 1 for i, w in enumerate(ranked["word"].to_pylist())}
+    return ranks | {w: min(r, ranks.get(w, r)) for w, r in _RANKS.items()}
+
+
+def _span_digits(value: str, ranks: dict[str, int]) -> Iterator[tuple[int, int, float]]:
     """(start, end, log10 guesses) of the patterns found in a value."""
     low = value.lower()
     plain = low.translate(_PLAIN_LETTERS)
     for start in range(len(value)):
         for end in range(start + 3, min(len(value), start + LONGEST_SPAN) + 1):
-            if (word := plain[start:end]) in _RANKS:
+            if (word := plain[start:end]) in ranks:
                 changed = (word != low[start:end]) + (value[start:end] != low[start:end])
-                yield start, end, math.log10(_RANKS[word]) + 0.5 * changed
-            if end - start <= LONGEST_WORD and low[start:end].isalpha():
-                yield start, end, ANY_WORD_DIGITS
+                yield start, end, math.log10(ranks[word]) + 0.5 * changed
         if m := _DATE.match(value, start):
             yield start, m.end(), 4.6 if m.end() - start > 4 else 2.1  # days and years within a lifetime
         end = start + 1
@@ -79,10 +92,11 @@ def _char_digits(c: str) -> float:
     return 1.0 if c.isdigit() else 1.3 if c.isalpha() and c.isascii() else 1.6
 
 
-def guess_digits(value: str) -> float:
-    """log10 of the guesses that the cheapest segmentation of a value needs."""
+def guess_digits(value: str, ranks: dict[str, int] = _RANKS) -> float:
+    """log10 of the guesses that the cheapest segmentation of a value needs;
+    ``ranks`` holds the words to try first to last."""
     by_end: dict[int, list[tuple[int, float]]] = {}
-    for start, end, digits in _span_digits(value):
+    for start, end, digits in _span_digits(value, ranks):
         by_end.setdefault(end, []).append((start, digits))
     # Two costs per prefix: ending in a pattern, or in brute-forced characters.
     pattern, brute = [0.0], [math.inf]
@@ -95,7 +109,7 @@ def guess_digits(value: str) -> float:
     return min(pattern[-1], brute[-1])
 
 
-def find_spans(text: str, min_digits: float = MIN_DIGITS) -> list[tuple[int, int, int]]:
+def find_spans(text: str, ranks: dict[str, int] = _RANKS, min_digits: float = MIN_DIGITS) -> list[tuple[int, int, int]]:
     """(start, end, kind number) of all secrets, by start and then kind; ends
     are exclusive, in code points.  A credential value that a fixed shape covers is
     not reported again; one that it covers in part is, whatever its price."""
@@ -105,7 +119,7 @@ def find_spans(text: str, min_digits: float = MIN_DIGITS) -> list[tuple[int, int
     for m in CONTEXT.finditer(text):
         start, end = m.span(1)
         met = [(a, b) for a, b, kind in spans if kind < 3 and a < end and start < b]
-        if not any(a <= start and end <= b for a, b in met) and (met or guess_digits(m[1]) >= min_digits):
+        if not any(a <= start and end <= b for a, b in met) and (met or guess_digits(m[1], ranks) >= min_digits):
             spans.append((start, end, 3))
     return sorted(spans, key=lambda s: (s[0], s[2]))
 
@@ -118,11 +132,13 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Secrets of every text: key, n_assign, n_access, n_hex, base_sha256 (of the
     fixed shapes, written as in ``spans``) and spans (``kind:start:end``, comma-joined).
     A null text counts as empty and has none."""
+    ranks = docs.sparkSession.sparkContext.broadcast(learn_words(docs, text))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns: list[list] = [[] for _ in range(5)]
             for value in batch.column(1):
-                spans = find_spans(value.as_py() or "")
+                spans = find_spans(value.as_py() or "", ranks.value)
                 base = [s for s in spans if s[2] < 3]
                 row = (*(sum(s[2] == k for s in base) for k in range(3)),
                        hashlib.sha256(written(base).encode()).hexdigest(), written(spans))
@@ -141,13 +157,15 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
 def redact(docs: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``; a null text
     stays null."""
+    ranks = docs.sparkSession.sparkContext.broadcast(learn_words(docs, text))
+
     @F.pandas_udf("string")
     def clean(texts):
         def one(value):
             if value is None:
                 return None
             parts, at = [], 0
-            for start, end, _ in find_spans(value):
+            for start, end, _ in find_spans(value, ranks.value):
                 if end > at:
                     parts += [value[at:max(at, start)], mark * (start >= at)]
                     at = end
