@@ -1,6 +1,8 @@
-"""A bigram language model with interpolated modified Kneser-Ney smoothing.
+"""A trigram language model with interpolated modified Kneser-Ney smoothing.
 
-Spark counts words, then word pairs, over all training texts; every table is
+Spark counts words, word pairs and triples over all training texts; a triple's
+probability is interpolated with its last pair's, and that with the word's own.
+Every table is
 dealt to shards by hash, merged there and stored as sorted arrays in the shared
 folder.  Workers map the arrays into memory to score texts, so the model may be
 larger than a worker's memory and never passes through the driver.
@@ -8,7 +10,8 @@ larger than a worker's memory and never passes through the driver.
 Tokens are lower-cased (A-Z) runs of other characters than white space, then
 one end per text, which is also what the first word follows.  A word's number
 is its place in the sorted word hashes; pairs are keyed by both numbers, which
-bounds the vocabulary at 2**32 words.
+bounds the vocabulary at 2**32 words.  Triples and the two words before each
+word (its context) are keyed by 64-bit hashes of those numbers.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ FLUSH_TOKENS = 3_000_000
 PIECE_BYTES = 4 << 20
 BASE_ADDED = 0.1
 NONE = np.int64(-1)
+THIRD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -93,6 +97,18 @@ class Words:
         return number[back], count[back]
 
 
+@dataclass
+class Triples:
+    """Shards of sorted triples with counts, and of sorted contexts with how often
+    each was met and what its discounts leave for pairs."""
+    keys: list[str]
+    counts: list[str]
+    contexts: list[str]
+    totals: list[str]
+    left: list[str]
+    discounts: np.ndarray
+
+
 @dataclass
 class Model:
     words: Words
@@ -105,6 +121,7 @@ class Model:
     word_discounts: np.ndarray
     spread: float  # what the discounts leave for unknown words
     pairs: int
+    triples: Triples
 
 
 def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -159,10 +176,79 @@ def count_words(texts: DataFrame, folder: str, shards: int) -> Words:
                  [r.size if r else 0 for r in held], sum(r.total for r in rows.values()))
 
 
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    """Counts in as few bytes as the largest needs."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+
+
 def _four(counts: np.ndarray) -> list[int]:
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()
 
 
+def _contexts_and_triples(number: np.ndarray, counts: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the two tokens before each token, and of all three; ends stand
+    before the first."""
+    first = _before(number, counts, end)
+    context = mix((_before(first, counts, end).astype("u8") << np.uint64(32)) + first.astype("u8"))
+    return context, context + (number + 1).astype("u8") * THIRD
+
+
+def count_triples(texts: DataFrame, words: Words, end: int, folder: str, shards: int) -> Triples:
+    """Count the triples of the single column of ``texts``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def flush():
+            keys, at, n = np.unique(np.concatenate([k for _, k in held]), return_index=True, return_counts=True)
+            last, place = np.concatenate([c for c, _ in held])[at], _shard(keys, shards)
+            out = _flushed(place, shards, keys, n)
+            cuts = np.searchsorted(place, np.arange(shards + 1))  # the keys rise, and so do their shards
+            return out.append_column("last", pa.array(
+                [pack(last[cuts[i]:cuts[i + 1]]) for i in out["shard"].to_pylist()], pa.binary()))
+
+        held, size = [], 0
+        for batch in in_pieces(batches, 0, PIECE_BYTES):
+            hashes, counts = tokens(batch.column(0))
+            number = words.find(hashes)[0]
+            held.append((number, _contexts_and_triples(number, counts, end)[1]))
+            size += len(hashes)
+            if size >= FLUSH_TOKENS:
+                yield flush()
+                held, size = [], 0
+        if size:
+            yield flush()
+
+    def merge(part: pd.DataFrame) -> pd.DataFrame:
+        keys, at = np.unique(np.concatenate([unpack(k, True) for k in part["keys"]]), return_index=True)
+        # A triple's key and its last word tell the context, which would take more room.
+        context = keys - (np.concatenate([unpack(n) for n in part["last"]])[at] + np.uint64(1)) * THIRD
+        _, counts = _merged(part, "counts")
+        of = int(part["shard"].iloc[0])
+        rows = [(-1, of, save(folder, "triples", keys), save(folder, "times", _narrow(counts)),
+                 None, None, None, None, None, _four(counts))]
+        context, *columns = summed(context, counts, *((np.minimum(counts, 3) == k).astype("i8") for k in (1, 2, 3)))
+        cuts = np.searchsorted(_shard(context, shards), np.arange(shards + 1))
+        rows += [(i, of, None, None, pack(context[a:b], True), *(pack(c[a:b]) for c in columns), None)
+                 for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+        return pd.DataFrame(rows, columns=["shard", "of", "triples", "times", "keys", "total", "once", "twice", "more", "n"])
+
+    merged = (texts.mapInArrow(count, "shard int, keys binary, counts binary, last binary").groupBy("shard")
+              .applyInPandas(merge, "shard int, of int, triples string, times string, keys binary, total binary,"
+                                    " once binary, twice binary, more binary, n array<long>").checkpoint())
+    triples = {r["of"]: r for r in merged.filter("shard = -1").select("of", "triples", "times", "n").collect()}
+    taken = discounts(np.sum([r.n for r in triples.values()] or [[0] * 4], axis=0))
+
+    def describe(part: pd.DataFrame) -> pd.DataFrame:
+        keys, total, *met = _merged(part, "total", "once", "twice", "more")
+        return pd.DataFrame([(part["shard"].iloc[0], save(folder, "contexts", keys), save(folder, "totals", _narrow(total)),
+                              save(folder, "left", np.column_stack(met) @ taken[1:] / total))],
+                            columns=["shard", "contexts", "totals", "left"])
+
+    described = {r.shard: r for r in merged.filter("shard >= 0").groupBy("shard").applyInPandas(
+        describe, "shard int, contexts string, totals string, left string").collect()}
+    files = lambda rows, name: [rows[i][name] if i in rows else "" for i in range(shards)]
+    return Triples(files(triples, "triples"), files(triples, "times"), files(described, "contexts"),
+                   files(described, "totals"), files(described, "left"), taken)
+
+
 def learn(texts: DataFrame, folder: str | None = None, shards: int | None = None) -> Model:
     """Train on the single text column of ``texts``, all of it.
 
@@ -240,7 +326,8 @@ def learn(texts: DataFrame, folder: str | None = None, shards: int | None = None
                  [pairs[i].times if i in pairs else "" for i in range(shards)],
                  [described[i].followers if i in described else "" for i in range(shards)],
                  [described[i].preceded if i in described else "" for i in range(shards)],
-                 discounts(np.array(met)), word_discounts, spread, int(types))
+                 discounts(np.array(met)), word_discounts, spread, int(types),
+                 count_triples(texts, words, end, folder, shards))
 
 
 def _of_words(model: Model, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -256,8 +343,35 @@ def _of_words(model: Model, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return followers[back], preceded[back]
 
 
-def log_probabilities(model: Model, number: np.ndarray, first: np.ndarray, frequency: np.ndarray) -> np.ndarray:
-    """log10 of each token's probability after ``first``, which was met
+def _held(wanted: np.ndarray, keys: list[str], *values: list[str]) -> list[np.ndarray]:
+    """The values stored with hashed keys; 0 for keys that are not there."""
+    wanted, back = np.unique(wanted, return_inverse=True)
+    out = [np.zeros(len(wanted)) for _ in values]
+    cuts = np.searchsorted(_shard(wanted, len(keys)), np.arange(len(keys) + 1))
+    for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+        if b > a and keys[i]:
+            held = mapped(keys[i])
+            at = np.minimum(np.searchsorted(held, wanted[a:b]), len(held) - 1)
+            for column, files in zip(out, values):
+                column[a:b] = np.where(held[at] == wanted[a:b], mapped(files[i])[at], 0)
+    return [column[back] for column in out]
+
+
+def log_probabilities(model: Model, number: np.ndarray, counts: np.ndarray, frequency: np.ndarray) -> np.ndarray:
+    """log10 of each token's probability after the two before it in its text;
+    ``counts`` has the tokens of each text, ``frequency`` is how often the token
+    before was met (0: unknown)."""
+    own = model.triples
+    context, triple = _contexts_and_triples(number, counts, model.end)
+    total, left = _held(context, own.contexts, own.totals, own.left)
+    (met,) = _held(triple, own.keys, own.counts)
+    after = np.maximum(met - own.discounts[np.minimum(met, 3).astype("i8")], 0) / np.maximum(total, 1)
+    pairs = pair_probabilities(model, number, _before(number, counts, model.end), frequency)
+    return np.log10(after + np.where(total > 0, left, 1.0) * pairs)
+
+
+def pair_probabilities(model: Model, number: np.ndarray, first: np.ndarray, frequency: np.ndarray) -> np.ndarray:
+    """Each token's probability after ``first``, which was met
     ``frequency`` times (0: unknown)."""
     _, preceded = _of_words(model, number)
     followers, _ = _of_words(model, first)
@@ -281,7 +395,7 @@ def log_probabilities(model: Model, number: np.ndarray, first: np.ndarray, frequ
     known = np.maximum(frequency, 1)
     after = np.maximum(count - model.pair_discounts[np.minimum(count, 3)], 0) / known
     left = np.where(frequency > 0, followers @ model.pair_discounts[1:] / known, 1.0)
-    return np.log10(after + left * alone)
+    return after + left * alone
 
 
 def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -297,8 +411,7 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
         for batch in in_pieces(batches, 1, PIECE_BYTES):
             hashes, counts = tokens(batch.column(1))
             number, frequency = own.words.find(hashes)
-            logs = log_probabilities(own, number, _before(number, counts, own.end),
-                                     _before(frequency, counts, end_count))
+            logs = log_probabilities(own, number, counts, _before(frequency, counts, end_count))
             starts = np.cumsum(counts) - counts
             sums = np.add.reduceat(logs, starts)
             yield pa.RecordBatch.from_arrays(
