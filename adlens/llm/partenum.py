@@ -256,7 +256,9 @@ def link(docs: DataFrame, shingle: int = 5, percent: int = 80, key: str = "doc_i
             ids = np.array([mix(s).sum(dtype="u8") for s in sets], "u8").view("i8")
             yield pa.RecordBatch.from_arrays([pa.array(ids), batch.column(1)], ["set_id", "text"])
 
-    wanted = texts.join(if_small_broadcast(members.select(F.col("first").alias(key))), key, "left_semi")
+    # No join meets a null key, and such a row may hold the only copy of its text.
+    wanted = (texts.join(if_small_broadcast(members.select(F.col("first").alias(key))), key, "left_semi")
+              .unionByName(texts.filter(F.col(key).isNull())))
     # Texts travel, not their shingles: hashes do not compress and take several times the disk.
     named_texts = wanted.mapInArrow(fetch, "set_id long, text string").dropDuplicates(["set_id"])
     dealt = in_bins(in_blocks(members, "component", "set_id", "members", block), block)
