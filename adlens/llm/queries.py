@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import bpe, language, merkle, mixing, ngrams, partenum, secrets, tokenfiles, toxicity, vectors
+from adlens.llm import (bpe, centroids, language, merkle, mixing, ngrams, partenum, secrets, tokenfiles,
+                        toxicity, vectors)
 from adlens.session import fresh_path
 from adlens.sources.tables import read_table
 
@@ -91,3 +92,10 @@ def store_tokens(spark: SparkSession, root: str) -> DataFrame:
     files = tokenfiles.write_tokens(_documents(spark, root, "text"), tokenizer_file("word_bpe_49k.json"),
                                     fresh_path(spark, "tokens"))
     return tokenfiles.read_tokens(spark, files)
+
+
+def cluster_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Forty clusters of the embeddings with 64 components, after five rounds."""
+    found = centroids.cluster(read_table(spark, root, "embeddings"), count=40, size=64, rounds=5, seed=2)
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)) \
+        .drop("centroid")
