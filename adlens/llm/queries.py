@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import (bpe, centroids, language, merkle, mixing, ngrams, partenum, secrets, tokenfiles,
+from adlens.llm import (bpe, centroids, language, leaks, merkle, mixing, ngrams, partenum, secrets, tokenfiles,
                         toxicity, vectors)
 from adlens.session import fresh_path
 from adlens.sources.tables import read_table
@@ -99,3 +99,12 @@ def cluster_vectors(spark: SparkSession, root: str) -> DataFrame:
     found = centroids.cluster(read_table(spark, root, "embeddings"), count=40, size=64, rounds=5, seed=2)
     return found.withColumn("centroid_sha256", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)) \
         .drop("centroid")
+
+
+def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every text are words of benchmark items, and of which."""
+    found = leaks.find(_documents(spark, root, "text"), read_table(spark, root, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.size("spans") > 0).alias("contaminated"))
