@@ -1,11 +1,11 @@
-"""Advertiser jobs over the ad log: billing, click credit and audiences."""
+"""Advertiser jobs over the ad log: billing, click credit, audiences, prices and journeys."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators import campaigns
+from adlens.operators import auctions, campaigns, journeys
 from adlens.operators.graph import checkpointed
 from adlens.plans import inputs
 from adlens.plans.profiles import user_profiles
@@ -31,3 +31,13 @@ def lookalike_audience(spark: SparkSession, root: str, advertiser: int | None =
         advertiser = campaigns.most_clicked_advertiser(clicks)
     seed = clicks.filter(F.col("advertisersid") == F.lit(advertiser)).select("user_id")
     return campaigns.lookalike_audience(user_profiles(spark, root), seed)
+
+
+def bid_landscape(spark: SparkSession, root: str) -> DataFrame:
+    """The chance to win an app's auctions at every price bid there."""
+    return auctions.bid_landscape(inputs.bid_log(spark, root))
+
+
+def user_journeys(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's journeys and how far each got, from request to click."""
+    return journeys.user_journeys(inputs.bid_log(spark, root))

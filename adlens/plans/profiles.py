@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.ids import primary_id
-from adlens.operators import geo, identity, profiles, tags
+from adlens.operators import geo, glue, identity, profiles, tags
 from adlens.operators.apps import drop_stopwords as drop_words
 from adlens.operators.apps import keyword_tokens
 from adlens.operators.graph import checkpointed, connected_components
+from adlens.operators.identity_map import merge_identities, read_identity_map, write_identity_map
 from adlens.plans import inputs
 from adlens.plans.ingest import log_round_trip
 from adlens.session import fresh_path
@@ -136,6 +137,21 @@ def device_identity_components(spark: SparkSession, root: str) -> DataFrame:
     return identity_components(inputs.bid_log(spark, root))
 
 
+def update_identity_map(log: DataFrame, store: str) -> DataFrame:
+    """Merge the identifiers of new log rows into the map at ``store``, which may
+    be empty, and return the new map.  Merging the same rows again changes no
+    component."""
+    spark = log.sparkSession
+    stored = read_identity_map(spark, store).select("user_id", "component")
+    write_identity_map(merge_identities(stored, identity.identity_edges(log)), store)
+    return read_identity_map(spark, store)
+
+
+def shared_identifiers(spark: SparkSession, root: str) -> DataFrame:
+    """Each identifier with how many others it meets and how closely these are linked."""
+    return glue.shared_identifiers(inputs.bid_log(spark, root))
+
+
 def unified_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Tag weights merged over identifiers that resolve to one user."""
     log = inputs.bid_log(spark, root)
