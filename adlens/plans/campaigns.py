@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators import auctions, campaigns, journeys
+from adlens.operators import auctions, campaigns, clicks, journeys, media
 from adlens.operators.graph import checkpointed
 from adlens.plans import inputs
 from adlens.plans.profiles import user_profiles
@@ -41,3 +41,13 @@ def bid_landscape(spark: SparkSession, root: str) -> DataFrame:
 def user_journeys(spark: SparkSession, root: str) -> DataFrame:
     """Each user's journeys and how far each got, from request to click."""
     return journeys.user_journeys(inputs.bid_log(spark, root))
+
+
+def media_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Ten apps that together reach the most users."""
+    return media.media_plan(inputs.bid_log(spark, root))
+
+
+def click_prediction(spark: SparkSession, root: str, since: str = "2026-10-30") -> DataFrame:
+    """The chance of a click for each impression from a day on, learned from those before."""
+    return clicks.predict_clicks(inputs.bid_log(spark, root), since)

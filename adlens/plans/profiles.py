@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.ids import primary_id
-from adlens.operators import geo, glue, identity, profiles, tags
+from adlens.operators import geo, glue, identity, interests, profiles, tags
 from adlens.operators.apps import drop_stopwords as drop_words
 from adlens.operators.apps import keyword_tokens
 from adlens.operators.graph import checkpointed, connected_components
@@ -173,6 +173,17 @@ def unified_profiles_preview(spark: SparkSession, root: str) -> DataFrame:
     return profiles.unified_profiles(per_user, chosen)
 
 
+def interest_profiles(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Each resolved user's current interests from the stored daily profiles.
+
+    Items that cannot be read are written to ``quarantine``, by default a new
+    folder in the shared one, with their user_id and day.
+    """
+    items = interests.profile_items(inputs.stored_profiles(spark, root))
+    interests.unreadable_items(items).write.parquet(quarantine or fresh_path(spark, "unreadable-interests"))
+    return interests.interest_profiles(items, device_identity_components(spark, root))
+
+
 def raw_log_to_user_store(spark: SparkSession, root: str, day: str = DAILY_PROFILE_DAY,
                           store: str | None = None) -> DataFrame:
     """The whole day's job, from raw lines to stored profiles of resolved users.

@@ -22,6 +22,7 @@ from adlens.plans.profiles import DAILY_PROFILE_DAY, DAILY_TAGGERS
 from adlens.session import fresh_path, table_path
 from adlens.sources.schema import AD_LOG_SCHEMA
 from adlens.sources.sinks import create_profile_store, is_folder, read_profile_store, upsert_profiles
+from adlens.streaming.caps import cap_writer, read_alerts
 from adlens.streaming.changelog import BATCH_COLUMN, changelog_writer, read_latest
 
 
@@ -154,3 +155,20 @@ def stream_profile_upsert(spark: SparkSession, root: str, day: str = DAILY_PROFI
     folder, name = log_files(spark, root)
     return stream_profile_upsert_from(spark, folder, root, store, fresh_path(spark, "upsert-ckpt"),
                                       day, file_glob=name)
+
+
+def frequency_cap_alerts_from(spark: SparkSession, folder: str, store: str, checkpoint: str,
+                              file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process the arrived log files; return all impressions over the cap so far."""
+    log = read_log_stream(spark, folder, file_glob, max_files_per_trigger)
+    query = (log.writeStream.option("checkpointLocation", checkpoint)
+             .foreachBatch(cap_writer(store)).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return read_alerts(spark, store)
+
+
+def frequency_cap_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Impressions by which a user saw more than two ads in 24 hours."""
+    folder, name = log_files(spark, root)
+    return frequency_cap_alerts_from(spark, folder, fresh_path(spark, "frequency-caps"),
+                                     fresh_path(spark, "frequency-caps-ckpt"), file_glob=name)
