@@ -1,6 +1,6 @@
 """Language identification of whole texts and of spans in mixed texts.
 
-Words are runs of letters.  The script a word is written in narrows the
+Words are runs of letters and the marks that follow them.  The script a word is written in narrows the
 languages it can be in; letter trigrams score it in each of those.  Viterbi's
 algorithm then labels the words with the cheapest sequence of languages, where
 every switch costs a penalty, so single odd words do not break a span.  The
@@ -46,9 +46,15 @@ SCRIPTS = {
 }
 
 
+@cache
+def _marks() -> np.ndarray:
+    """Whether a code point is a mark that joins the letter before it."""
+    return np.fromiter((unicodedata.category(chr(c))[0] == "M" for c in range(0x110000)), bool, 0x110000)
+
+
 @cache
 def _script_of() -> np.ndarray:
-    """Script number by code point: 0 no letter, 1 a letter of other scripts."""
+    """Script number by code point: 0 neither letter nor mark, 1 one of other scripts."""
     table = np.fromiter((unicodedata.category(chr(c))[0] in "LM" for c in range(0x110000)), "u1", 0x110000)
     for number, ranges in enumerate(SCRIPTS.values(), 2):
         for first, last in ranges:
@@ -74,6 +80,10 @@ def find_words(texts: list[str]) -> Words:
     points = np.frombuffer("".join(f"  {t}" for t in lowered).encode("utf-32-le", "surrogatepass") + bytes(8), "<u4")
     script = _script_of()[points]
     letter = script > 0
+    mark = letter & _marks()[points]
+    if mark.any():  # those that no letter of the same word precedes, as in emoji, are no letters
+        place = np.arange(len(points))
+        letter &= np.maximum.accumulate(np.where(letter & ~mark, place, -1)) > np.maximum.accumulate(np.where(letter, -1, place))
     own = np.where(letter, points, 0).astype("u8")
     mixed = own[2:] * np.uint64(0x9E3779B97F4A7C15) ^ own[1:-1] * np.uint64(0xC2B2AE3D27D4EB4F) ^ own[:-2] * np.uint64(0x165667B19E3779F9)
     mixed ^= mixed >> np.uint64(29)

@@ -76,7 +76,7 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """The toxicity of all texts, learned from four of five folds of the labels."""
     docs = _documents(spark, root, "text")
     labels = read_table(spark, root, "labels").select("doc_id", "toxic").filter(fold(5) != 0)
-    lexicon = toxicity.learn(docs.join(labels, "doc_id"))
+    lexicon = toxicity.learn(docs, labels)
     return (docs.select("doc_id", (fold(5) == 0).alias("held_out"),
                         toxicity.score(F.col("text"), lexicon).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))

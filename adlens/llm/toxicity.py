@@ -1,7 +1,7 @@
 """Toxicity: a weighted lexicon matched by Aho-Corasick.
 
-Texts are folded first: small letters, homoglyphs and digits or signs written
-for letters.  Lexicon terms are whole words or word beginnings with a weight,
+Texts are folded first: small letters without accents, homoglyphs and digits or
+signs written for letters.  Lexicon terms are whole words or word beginnings with a weight,
 learned from labelled documents.  Exception phrases are longer words that hold
 a term but stand in clean documents; what lies inside one does not count.  The
 weights found are summed, normalised by the length of the text, and turned
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,12 +26,10 @@ from adlens.session import shared_dir
 
 # Labelled rows of each kind that the lexicon is fitted on, at most.
 FIT_ROWS = 4000
-# A term stands in at least so many toxic documents, and in this share of them,
-# so that the words of one often copied document are not taken for toxic ones.
-MIN_TOXIC_DOCUMENTS = 4
-MIN_TOXIC_SHARE = 0.005
+# A term stands in at least so many different toxic texts, and its weight tells that
+# this is no chance: with as many clean texts, none holding it, 18 are enough.
+MIN_TOXIC_TEXTS = 4
 MIN_WEIGHT = 2.5
-MAX_TERMS = 5000
 SAMPLE_PARTS = 16
 BEGINNINGS = range(4, 9)
 
@@ -41,18 +40,25 @@ LOOKALIKES = {
     "ι": "i", "κ": "k", "τ": "t", "υ": "u", "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b",
     "@": "a", "$": "s", "!": "i",
 }
-_FULL_WIDTH = {chr(0xFEE0 + c): chr(c).lower() for c in range(0x21, 0x7F)}
 _BREAKS = {c: " " for c in "\t\n\r\x0b\x0c.,;:?\"'()[]{}<>|/\\*#&%+=~`^-_«»“”‘’…"}
-_HIDDEN = {chr(c): None for c in (0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF)}
+# Letters with accents, and styled ones such as full-width or mathematical letters, by
+# the plain letter they are made of.
+_STYLED = {chr(c): (LOOKALIKES | _BREAKS).get(plain[0], plain[0].lower())
+           for first, last in ((0xC0, 0x24F), (0x1E00, 0x1EFF), (0x2100, 0x214F), (0x2460, 0x24FF), (0xFF00, 0xFF5E), (0x1D400, 0x1D7FF))
+           for c in range(first, last + 1)
+           if (plain := unicodedata.normalize("NFKD", chr(c)).strip("()"))[:1].isascii() and plain[:1]
+           and all(unicodedata.combining(x) for x in plain[1:])}
+_HIDDEN = {chr(c): None for c in (0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF, *range(0x300, 0x370))}
 _NUMBERS = re.compile(r"(?<!\w)\d+(?!\w)")
-_FOLD = str.maketrans(_FULL_WIDTH | LOOKALIKES | _BREAKS | _HIDDEN)
+_ENDING_MARK = re.compile(r"!(?!\w)")
+_FOLD = str.maketrans(_STYLED | LOOKALIKES | _BREAKS | _HIDDEN)
 
 
 def fold(text: str) -> str:
     """A text as the lexicon sees it: words between single characters of space.
     An exclamation mark stands for a letter only inside a word, and numbers are
     left out."""
-    return f" {_NUMBERS.sub(' ', text.lower()).replace('! ', ' ').replace('!!', ' ').translate(_FOLD)} "
+    return f" {_ENDING_MARK.sub(' ', _NUMBERS.sub(' ', text.lower())).translate(_FOLD)} "
 
 
 def _candidates(text: str) -> set[str]:
@@ -112,25 +118,35 @@ def _fit(rows: np.ndarray, toxic: np.ndarray, mass: np.ndarray) -> tuple[float,
     return tuple(w.tolist())
 
 
-def learn(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
+def draw_labels(labels: DataFrame, key: str = "doc_id", label: str = "toxic", fit_rows: int = FIT_ROWS) -> DataFrame:
+    """(key, label, share) of about ``fit_rows`` rows of each label (1 or 0), or all if
+    they are fewer, drawn by a hash of ``key``; ``share`` is the part of the label's
+    rows that was drawn.  A key with both labels is toxic."""
+    rows = labels.filter(F.col(label).isin(0, 1) & F.col(key).isNotNull())
+    counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
+    share = F.coalesce(*(F.when(F.col(label) == k, F.lit(min(1.0, fit_rows / n))) for k, n in counts.items()), F.lit(1.0))
+    return (rows.select(key, label, share.alias("share")).filter(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < F.col("share") * (1 << 20))
+            .groupBy(key).agg(F.max(F.struct(label, "share")).alias("drawn")).select(key, f"drawn.{label}", "drawn.share"))
+
+
+def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
           fit_rows: int = FIT_ROWS, exceptions: tuple[str, ...] = ()) -> Lexicon:
-    """Fit a lexicon to labelled documents (``label`` 1 or 0).
+    """Fit a lexicon to the documents (key, text) that ``labels`` (key, label 1 or 0) names.
 
-    At most about ``fit_rows`` rows of each label are used, drawn by a hash of
-    ``key``; terms and their counts come from Spark, and only the terms that
-    pass the weight threshold reach the driver.  ``exceptions`` are further
-    phrases that never count.  Without toxic or clean rows the lexicon is
-    empty and every score is low.
+    About ``fit_rows`` rows of each label are used at most.  They are drawn from the
+    labels alone, so of the documents only the drawn ones leave the scan.  Texts that
+    repeat count once for the terms.  ``exceptions`` are further phrases that never
+    count.  Without toxic or clean texts the lexicon is empty and every score is low.
     """
-    rows = labelled.filter(F.col(label).isin(0, 1) & F.col(text).isNotNull()).select(key, text, label)
-    counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
+    shared_dir(docs.sparkSession)
     phrases = {fold(e): -math.inf for e in exceptions}
-    if len(counts) < 2:
-        return Lexicon(phrases, (1.0, 0.0, -4.0))
-    share = F.when(F.col(label) == 1, F.lit(fit_rows / counts[1])).otherwise(F.lit(fit_rows / counts[0]))
-    shared_dir(rows.sparkSession)
-    sample = (rows.filter(F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 20)) < share * (1 << 20)).select(text, label)
+    # At most about twice fit_rows narrow rows.
+    drawn = F.broadcast(draw_labels(labels, key, label, fit_rows))
+    sample = (docs.select(key, text).filter(F.col(text).isNotNull()).join(drawn, key)
+              .groupBy(text, label).agg(F.sum(1 / F.col("share")).alias("mass"))
               .repartition(SAMPLE_PARTS).checkpoint())
+    if sample.select(label).distinct().count() < 2:
+        return Lexicon(phrases, (1.0, 0.0, -4.0))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: tuple[Counter, Counter] = Counter(), Counter()
@@ -149,9 +165,9 @@ def learn(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: s
     (totals,) = [(r.clean, r.toxic) for r in counted.filter(F.col("term") == "").collect()] or [(0, 0)]
     # As if the term stood in one clean document more than were seen.
     weight = F.log((F.col("toxic") + 0.5) / (totals[1] + 1)) - F.log((F.col("clean") + 1.5) / (totals[0] + 1))
-    best = (counted.filter((F.col("toxic") >= max(MIN_TOXIC_DOCUMENTS, MIN_TOXIC_SHARE * totals[1])) & (F.col("term") != "") & (weight >= MIN_WEIGHT))
-            .select("term", weight.alias("weight"), "toxic")
-            .orderBy(F.desc("toxic"), "term").limit(MAX_TERMS).collect())
+    # The terms are those of a sample of bounded size.
+    best = (counted.filter((F.col("toxic") >= MIN_TOXIC_TEXTS) & (F.col("term") != "") & (weight >= MIN_WEIGHT))
+            .select("term", weight.alias("weight")).collect())
     # A longer term adds nothing where its beginning weighs as much.
     weights: dict[str, float] = {}
     for r in sorted(best, key=lambda r: (len(r.term), r.term)):
@@ -159,11 +175,9 @@ def learn(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: s
         if not shorter or r.weight > max(shorter) + 1:
             weights[r.term] = r.weight
     lexicon = Lexicon(weights | _clean_words(counted, weights) | phrases)
-    measured = sample.mapInArrow(_measuring(lexicon.weights), "total double, share double, toxic int").toPandas()
-    toxic = measured["toxic"].to_numpy(float)
-    n = np.array([max(1, (toxic == 0).sum()), max(1, toxic.sum())])
-    mass = np.array([counts[0], counts[1]]) / n / (counts[0] + counts[1]) * len(toxic)
-    factors = _fit(measured[["total", "share"]].to_numpy(), toxic, mass[toxic.astype(int)])
+    measured = sample.mapInArrow(_measuring(lexicon.weights), "total double, share double, toxic int, mass double").toPandas()
+    mass = measured["mass"].to_numpy()
+    factors = _fit(measured[["total", "share"]].to_numpy(), measured["toxic"].to_numpy(float), mass / mass.mean())
     return Lexicon(lexicon.weights, factors)
 
 
@@ -175,7 +189,7 @@ def _clean_words(counted: DataFrame, weights: dict[str, float]) -> dict[str, flo
     held = F.array(*[F.lit(t) for t in beginnings])
     found = counted.filter(F.col("term").endswith(" ") & (F.col("clean") >= 2) & (F.col("clean") > 2 * F.col("toxic"))
                            & F.exists(held, lambda t: F.col("term").startswith(t)))
-    return {r.term: -math.inf for r in found.orderBy(F.desc("clean"), "term").limit(MAX_TERMS).collect()}
+    return {r.term: -math.inf for r in found.collect()}
 
 
 def _measuring(weights: dict[str, float]):
@@ -184,7 +198,7 @@ def _measuring(weights: dict[str, float]):
         for batch in batches:
             found = [measure(v.as_py(), matcher) for v in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array([a for a, _ in found], pa.float64()), pa.array(
-                [b for _, b in found], pa.float64()), batch.column(1).cast(pa.int32())], ["total", "share", "toxic"])
+                [b for _, b in found], pa.float64()), batch.column(1).cast(pa.int32()), batch.column(2)], ["total", "share", "toxic", "mass"])
     return run
 
 

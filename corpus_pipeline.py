@@ -30,7 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose toxicity score is below ``TOXIC``.  The lexicon is learned
     from the labelled documents among ``docs``.  Null and empty texts stay."""
     labels = read_table(spark, root, "labels").select("doc_id", "toxic")
-    lexicon = toxicity.learn(docs.select("doc_id", "text").join(labels, "doc_id"))
+    lexicon = toxicity.learn(docs, labels)
     return docs.filter(toxicity.score(F.col("text"), lexicon) < TOXIC)
 
 
