@@ -267,7 +267,9 @@ def link(docs: DataFrame, shingle: int = 5, percent: int = 80, key: str = "doc_i
     linked = (found.join(classes.select(F.col("set_id").alias("id"), "first"), "id")
               .groupBy("component").agg(F.min("first").alias("linked")))
     named = found.join(linked, "component").select("id", "linked")
+    # Written first, so that both sides of the last join are shuffled and a text with
+    # very many copies can be split over tasks.
     firsts = (classes.join(named, F.col("set_id") == F.col("id"), "left")
-              .select("set_id", F.coalesce("linked", "first").alias("component_id")))
+              .select("set_id", F.coalesce("linked", "first").alias("component_id")).checkpoint())
     return (described.drop("sketch").join(firsts, "set_id", "left")
             .select(key, "n_shingles", F.coalesce("component_id", key).alias("component_id")))

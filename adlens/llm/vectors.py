@@ -171,7 +171,8 @@ def link(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", cos
     direct = links.groupBy("id").agg(F.sum("links").alias("links"))
     summary = (classes.select("id", "first", "copies").join(direct, "id", "left").join(component, "id", "left")
                .select("id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-                       F.coalesce("linked", "first").alias("component_id")))
+                       F.coalesce("linked", "first").alias("component_id")).checkpoint())
+    # Both sides are shuffled, so a vector with very many copies can be split over tasks.
     return (rows.select("key", "id").join(summary, "id", "left")
             .select(F.col("key").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component_id", "key").alias("component_id"))

@@ -23,7 +23,6 @@ from adlens.session import fresh_path
 from adlens.sources.tables import read_table
 
 TOXIC = 0.5
-ROW = "pipeline_row"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -36,30 +35,32 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group linked by five-word shingles with a similarity
-    of at least 0.8.  Rows are told apart by their place in the table, so null
-    and repeated ids need no care; texts without words all stay."""
-    path = fresh_path(spark, "pipeline-rows")
-    # Written once: numbers drawn anew by a second scan could fall on other rows.
-    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
-    rows = spark.read.parquet(path)
-    linked = partenum.link(rows.select(ROW, "text"), shingle=5, percent=80, key=ROW, cells=2)
-    others = linked.filter(F.col(ROW) != F.col("component_id")).select(ROW).checkpoint()
-    return rows.join(if_small_broadcast(others), ROW, "left_anti").select(*docs.columns)
+    of at least 0.8.  ``docs`` is read from files, and its rows are told apart by
+    their file and place there, so null and repeated ids need no care and another
+    scan finds the same rows; texts without words all stay."""
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    rows = docs.select(place.alias("place"), F.struct(*docs.columns).alias("doc"))
+    linked = partenum.link(rows.select("place", "doc.text"), shingle=5, percent=80, key="place", cells=2)
+    others = linked.filter(F.col("place") != F.col("component_id")).select("place").checkpoint()
+    return rows.join(if_small_broadcast(others), "place", "left_anti").select("doc.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents with their secrets replaced by a mark, and n_chars to match."""
+    """Documents with their secrets replaced by a mark, and n_chars to match; null
+    texts stay null."""
     return secrets.redact(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, in an order that follows the sources' target weights."""
-    return mixing.mix(docs).orderBy("mix_slot", "mix_offset").select(*docs.columns)
+    """All documents, in an order that follows the sources' target weights; those
+    without a source form one."""
+    rows = docs.select("doc_id", "source", F.struct(*docs.columns).alias("doc"))
+    return mixing.mix(rows).orderBy("mix_slot", "mix_offset").select("doc.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document, with digests of ids and decoded text, and
-    ``mix_place``, by which the rows sort into the mixed order.  ``docs`` is read
+    ``mix_place``, by which the rows sort into the mixed order.  A null text has no tokens.  ``docs`` is read
     from the files of the mix, whose part numbers and rows follow that order;
     Spark itself reads files in another one."""
     number = lambda pattern: F.regexp_extract("_metadata.file_name", pattern, 1).try_cast("long")
