@@ -1,22 +1,23 @@
 """A trigram language model with interpolated modified Kneser-Ney smoothing.
 
-Spark counts words, word pairs and triples over all training texts; a triple's
-probability is interpolated with its last pair's, and that with the word's own.
+Spark counts words and triples over all training texts.  A triple's probability
+is interpolated with its last pair's, and that with the word's own.  Only triples
+are weighed by how often they occur; pairs and words count by how many different
+words were met before them, which the distinct triples tell.
 Every table is
 dealt to shards by hash, merged there and stored as sorted arrays in the shared
 folder.  Workers map the arrays into memory to score texts, so the model may be
 larger than a worker's memory and never passes through the driver.
 
 Tokens are lower-cased (A-Z) runs of other characters than white space, then
-one end per text, which is also what the first word follows.  A word's number
+one end per text; two ends also stand before the first word.  A word's number
 is its place in the sorted word hashes; pairs are keyed by both numbers, which
-bounds the vocabulary at 2**32 words.  Triples and the two words before each
-word (its context) are keyed by 64-bit hashes of those numbers.
+bounds the vocabulary at 2**32 words, and triples by 64-bit hashes of all three.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,6 +37,7 @@ PIECE_BYTES = 4 << 20
 BASE_ADDED = 0.1
 NONE = np.int64(-1)
 THIRD = np.uint64(0x9E3779B97F4A7C15)
+HALF = np.uint64(32)
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -96,84 +98,73 @@ class Words:
                 count[a:b] = np.where(known, mapped(self.counts[i])[at], 0)
         return number[back], count[back]
 
+    def stored(self, files: list[str], numbers: np.ndarray, columns: int = 1) -> np.ndarray:
+        """Rows of ``columns`` values that ``files`` hold for each word; 0 for unknown ones."""
+        wanted, back = np.unique(numbers, return_inverse=True)
+        out = np.zeros((len(wanted), columns), "i8")
+        cuts = np.searchsorted(wanted, self.starts)
+        for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+            if b > a:
+                out[a:b] = mapped(files[i]).reshape(-1, columns)[wanted[a:b] - self.starts[i]]
+        return out[back]
 
-@dataclass
-class Triples:
-    """Shards of sorted triples with counts, and of sorted contexts with how often
-    each was met and what its discounts leave for pairs."""
-    keys: list[str]
-    counts: list[str]
-    contexts: list[str]
-    totals: list[str]
-    left: list[str]
-    discounts: np.ndarray
+    def frequent(self, numbers: np.ndarray) -> np.ndarray:
+        """Whether a word is too frequent for one shard to hold all that goes with it."""
+        return self.stored(self.counts, numbers)[:, 0] > self.total // (4 * len(self.sizes))
 
 
 @dataclass
 class Model:
     words: Words
     end: int
-    keys: list[str]  # sorted pairs of each pair shard
-    counts: list[str]
-    followers: list[str]  # per word of each word shard: followers met once, twice, more often
-    preceded: list[str]  # per word: how many words precede it
+    triples: list[str]  # sorted hashes of each shard
+    times: list[str]  # how often each triple was met
+    pairs: list[str]  # sorted pairs of each shard
+    totals: list[str]  # how often each pair was followed by a word
+    left: list[str]  # what the discounts leave after each pair
+    preceded: list[str]  # how many words precede each pair
+    about: list[str]  # of each word: pairs it begins that one, two, more words precede, their sum; words before it
+    triple_discounts: np.ndarray
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
     spread: float  # what the discounts leave for unknown words
-    pairs: int
-    triples: Triples
+    types: int  # different pairs
 
 
 def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
-    return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype("i8")
+    return ((hashes >> HALF) * np.uint64(shards) >> HALF).astype("i8")
 
 
-def _pair_shard(first: np.ndarray, second: np.ndarray, count: np.ndarray, total: int, shards: int) -> np.ndarray:
-    """Pairs go by their first word; those of a very frequent one by both."""
-    frequent = count > total // (4 * shards)
-    return _shard(mix((first.astype("u8") << np.uint64(32)) + np.where(frequent, second + 1, 0).astype("u8")), shards)
+def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return (first.astype("u8") << HALF) + second.astype("u8")
 
 
-def _flushed(shard: np.ndarray, shards: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """One row for each shard: its keys (rising) and counts, packed."""
-    order = np.argsort(shard.astype("u4"), kind="stable")
-    cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-    parts = [(i, order[a:b]) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-    return pa.RecordBatch.from_arrays([
-        pa.array([i for i, _ in parts], pa.int32()), pa.array([pack(keys[o], True) for _, o in parts], pa.binary()),
-        pa.array([pack(counts[o]) for _, o in parts], pa.binary())], ["shard", "keys", "counts"])
+def _split(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (pairs >> HALF).astype("i8"), (pairs & np.uint64(0xFFFFFFFF)).astype("i8")
 
 
-def _merged(part: pd.DataFrame, *columns: str) -> tuple[np.ndarray, ...]:
-    keys = np.concatenate([unpack(k, True) for k in part["keys"]])
-    return summed(keys, *(np.concatenate([unpack(c) for c in part[n]]).astype("i8") for n in columns))
+def _hash(context: np.ndarray, last: np.ndarray) -> np.ndarray:
+    return mix(mix(context) + (last.astype("u8") + np.uint64(1)) * THIRD)
 
 
-def count_words(texts: DataFrame, folder: str, shards: int) -> Words:
-    """Count the words of the single column of ``texts``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in in_pieces(batches, 0, PIECE_BYTES):
-            held.append(tokens(batch.column(0))[0])
-            size += len(held[-1])
-            if size >= FLUSH_TOKENS:
-                keys, n = np.unique(np.concatenate(held), return_counts=True)
-                yield _flushed(_shard(keys, shards), shards, keys, n)
-                held, size = [], 0
-        if size:
-            keys, n = np.unique(np.concatenate(held), return_counts=True)
-            yield _flushed(_shard(keys, shards), shards, keys, n)
+def _pair_shard(words: Words, pairs: np.ndarray) -> np.ndarray:
+    """Pairs go by their first word; those of a very frequent one by both."""
+    first = _split(pairs)[0]
+    return _shard(mix(np.where(words.frequent(first), mix(pairs), first.astype("u8"))), len(words.sizes))
 
-    def merge(part: pd.DataFrame) -> pd.DataFrame:
-        keys, counts = _merged(part, "counts")
-        return pd.DataFrame([(part["shard"].iloc[0], save(folder, "words", keys), save(folder, "counts", counts),
-                              len(keys), counts.sum())], columns=["shard", "hashes", "counts", "size", "total"])
 
-    rows = {r.shard: r for r in texts.mapInArrow(count, "shard int, keys binary, counts binary").groupBy("shard")
-            .applyInPandas(merge, "shard int, hashes string, counts string, size long, total long").collect()}
-    held = [rows.get(i) for i in range(shards)]
-    return Words([r.hashes if r else "" for r in held], [r.counts if r else "" for r in held],
-                 [r.size if r else 0 for r in held], sum(r.total for r in rows.values()))
+def _triple_shard(words: Words, context: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Triples go by their middle word, so those that share a pair mostly meet;
+    those of a very frequent one by all three."""
+    middle = _split(context)[1]
+    return _shard(mix(np.where(words.frequent(middle), mix(hashes), middle.astype("u8"))), len(words.sizes))
+
+
+def _parts(shard: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """(shard, its rows in their order) of every shard that has some."""
+    order = np.argsort(shard.astype("u4"), kind="stable")
+    cuts = np.searchsorted(shard[order], np.arange(shards + 1))
+    return ((i, order[a:b]) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a)
 
 
 def _narrow(counts: np.ndarray) -> np.ndarray:
@@ -185,68 +176,81 @@ def _four(counts: np.ndarray) -> list[int]:
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()
 
 
-def _contexts_and_triples(number: np.ndarray, counts: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the two tokens before each token, and of all three; ends stand
-    before the first."""
-    first = _before(number, counts, end)
-    context = mix((_before(first, counts, end).astype("u8") << np.uint64(32)) + first.astype("u8"))
-    return context, context + (number + 1).astype("u8") * THIRD
+# Packed rows for a shard (rising keys and columns of sums), or what a finished shard saved and counted.
+_ROWS = "shard int, keys binary, sums array<binary>"
+_MERGED = f"{_ROWS}, done int, files array<string>, n array<long>"
+
+
+def _packed(shard: np.ndarray, shards: int, keys: np.ndarray, *sums: np.ndarray) -> list[tuple]:
+    return [(i, pack(keys[rows], True), [pack(s[rows]) for s in sums]) for i, rows in _parts(shard, shards)]
 
 
-def count_triples(texts: DataFrame, words: Words, end: int, folder: str, shards: int) -> Triples:
-    """Count the triples of the single column of ``texts``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flush():
-            keys, at, n = np.unique(np.concatenate([k for _, k in held]), return_index=True, return_counts=True)
-            last, place = np.concatenate([c for c, _ in held])[at], _shard(keys, shards)
-            out = _flushed(place, shards, keys, n)
-            cuts = np.searchsorted(place, np.arange(shards + 1))  # the keys rise, and so do their shards
-            return out.append_column("last", pa.array(
-                [pack(last[cuts[i]:cuts[i + 1]]) for i in out["shard"].to_pylist()], pa.binary()))
+def _unpacked(part: pd.DataFrame) -> list[np.ndarray]:
+    return [np.concatenate([unpack(k, True) for k in part["keys"]]),
+            *(np.concatenate([unpack(s) for s in column]).astype("i8") for column in zip(*part["sums"]))]
+
+
+def _counted(texts: DataFrame, read: Callable[[pa.Array], tuple[np.ndarray, ...]],
+             flush: Callable[..., list[tuple]]) -> DataFrame:
+    """Rows packed by ``flush`` from what ``read`` gives for about ``FLUSH_TOKENS`` tokens."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed():
+            rows = flush(*map(np.concatenate, zip(*held)))
+            return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
+                zip(*rows), (pa.int32(), pa.binary(), pa.list_(pa.binary())))], ["shard", "keys", "sums"])
 
         held, size = [], 0
         for batch in in_pieces(batches, 0, PIECE_BYTES):
-            hashes, counts = tokens(batch.column(0))
-            number = words.find(hashes)[0]
-            held.append((number, _contexts_and_triples(number, counts, end)[1]))
-            size += len(hashes)
+            held.append(read(batch.column(0)))
+            size += len(held[-1][0])
             if size >= FLUSH_TOKENS:
-                yield flush()
+                yield packed()
                 held, size = [], 0
         if size:
-            yield flush()
-
-    def merge(part: pd.DataFrame) -> pd.DataFrame:
-        keys, at = np.unique(np.concatenate([unpack(k, True) for k in part["keys"]]), return_index=True)
-        # A triple's key and its last word tell the context, which would take more room.
-        context = keys - (np.concatenate([unpack(n) for n in part["last"]])[at] + np.uint64(1)) * THIRD
-        _, counts = _merged(part, "counts")
-        of = int(part["shard"].iloc[0])
-        rows = [(-1, of, save(folder, "triples", keys), save(folder, "times", _narrow(counts)),
-                 None, None, None, None, None, _four(counts))]
-        context, *columns = summed(context, counts, *((np.minimum(counts, 3) == k).astype("i8") for k in (1, 2, 3)))
-        cuts = np.searchsorted(_shard(context, shards), np.arange(shards + 1))
-        rows += [(i, of, None, None, pack(context[a:b], True), *(pack(c[a:b]) for c in columns), None)
-                 for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-        return pd.DataFrame(rows, columns=["shard", "of", "triples", "times", "keys", "total", "once", "twice", "more", "n"])
-
-    merged = (texts.mapInArrow(count, "shard int, keys binary, counts binary, last binary").groupBy("shard")
-              .applyInPandas(merge, "shard int, of int, triples string, times string, keys binary, total binary,"
-                                    " once binary, twice binary, more binary, n array<long>").checkpoint())
-    triples = {r["of"]: r for r in merged.filter("shard = -1").select("of", "triples", "times", "n").collect()}
-    taken = discounts(np.sum([r.n for r in triples.values()] or [[0] * 4], axis=0))
-
-    def describe(part: pd.DataFrame) -> pd.DataFrame:
-        keys, total, *met = _merged(part, "total", "once", "twice", "more")
-        return pd.DataFrame([(part["shard"].iloc[0], save(folder, "contexts", keys), save(folder, "totals", _narrow(total)),
-                              save(folder, "left", np.column_stack(met) @ taken[1:] / total))],
-                            columns=["shard", "contexts", "totals", "left"])
-
-    described = {r.shard: r for r in merged.filter("shard >= 0").groupBy("shard").applyInPandas(
-        describe, "shard int, contexts string, totals string, left string").collect()}
-    files = lambda rows, name: [rows[i][name] if i in rows else "" for i in range(shards)]
-    return Triples(files(triples, "triples"), files(triples, "times"), files(described, "contexts"),
-                   files(described, "totals"), files(described, "left"), taken)
+            yield packed()
+
+    return texts.mapInArrow(run, _ROWS)
+
+
+def _merge(rows: DataFrame, shards: int, merge: Callable[[int, list[np.ndarray]], tuple[list[str], list[int], list[tuple]]],
+           ) -> tuple[list[list[str]], np.ndarray, DataFrame]:
+    """Merge each shard once.  ``merge`` gives the files it saved, its counts and
+    rows for the next table.  Returns the files by kind and shard ("" for shards
+    without rows), the counts of each shard, and those rows."""
+    def run(part: pd.DataFrame) -> pd.DataFrame:
+        shard = int(part["shard"].iloc[0])
+        files, n, further = merge(shard, _unpacked(part))
+        return pd.DataFrame([(-1, None, None, shard, files, [int(x) for x in n]), *((*row, None, None, None) for row in further)],
+                            columns=["shard", "keys", "sums", "done", "files", "n"]).astype({"done": "Int32"})
+
+    merged = rows.groupBy("shard").applyInPandas(run, _MERGED).checkpoint()
+    done = {r.done: r for r in merged.filter("shard = -1").select("done", "files", "n").collect()}
+    some = next(iter(done.values()), None)
+    files = [[done[i].files[k] if i in done else "" for i in range(shards)] for k in range(len(some.files) if some else 5)]
+    counts = np.array([done[i].n if i in done else [0] * (len(some.n) if some else 6) for i in range(shards)])
+    return files, counts, merged.filter("shard >= 0").select("shard", "keys", "sums")
+
+
+def count_words(texts: DataFrame, folder: str, shards: int) -> Words:
+    """Count the words of the single column of ``texts``."""
+    def flush(hashes):
+        keys, n = np.unique(hashes, return_counts=True)
+        return _packed(_shard(keys, shards), shards, keys, n)
+
+    def merge(shard, columns):
+        keys, counts = summed(*columns)
+        return [save(folder, "words", keys), save(folder, "counts", _narrow(counts))], [len(keys), counts.sum()], []
+
+    files, n, _ = _merge(_counted(texts, lambda column: tokens(column)[:1], flush), shards, merge)
+    return Words(files[0], files[1], n[:, 0].tolist(), int(n[:, 1].sum()))
+
+
+def _distinct(context: np.ndarray, last: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct triples, by context and last word, with the sums of their counts."""
+    order = np.lexsort((last, context))
+    context, last = context[order], last[order]
+    first = np.flatnonzero(np.append(True, (context[1:] != context[:-1]) | (last[1:] != last[:-1])))
+    return context[first], last[first], np.add.reduceat(counts[order], first)
 
 
 def learn(texts: DataFrame, folder: str | None = None, shards: int | None = None) -> Model:
@@ -260,142 +264,110 @@ def learn(texts: DataFrame, folder: str | None = None, shards: int | None = None
     folder = folder or fresh_path(spark, "ngrams")
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     words = count_words(texts, folder, shards)
-    distinct, total = words.distinct, words.total
-    end, end_count = (int(x[0]) for x in words.find(np.array([END])))
-    width = np.uint64(max(1, distinct))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flush():
-            keys, at, n = np.unique(np.concatenate(held), return_index=True, return_counts=True)
-            frequency = np.concatenate(frequencies)[at]
-            place = _pair_shard((keys // width).astype("i8"), (keys % width).astype("i8"), frequency, total, shards)
-            return _flushed(place, shards, keys, n)
-
-        held, frequencies, size = [], [], 0
-        for batch in in_pieces(batches, 0, PIECE_BYTES):
-            hashes, counts = tokens(batch.column(0))
-            number, frequency = words.find(hashes)
-            first = _before(number, counts, end)
-            held.append(first.astype("u8") * width + number.astype("u8"))
-            frequencies.append(_before(frequency, counts, end_count))
-            size += len(number)
-            if size >= FLUSH_TOKENS:
-                yield flush()
-                held, frequencies, size = [], [], 0
-        if size:
-            yield flush()
-
-    def merge(part: pd.DataFrame) -> pd.DataFrame:
-        keys, counts = _merged(part, "counts")
-        shard = int(part["shard"].iloc[0])
-        first, second = (keys // width).astype("i8"), (keys % width).astype("i8")
-        times = np.minimum(counts, 3)
-        number, *columns = summed(np.concatenate([first, second]).astype("u8"), *(
-            np.concatenate([x, y]).astype("i8") for x, y in (
-                (times == 1, 0 * second), (times == 2, 0 * second), (times == 3, 0 * second), (0 * first, second >= 0))))
-        rows = [(-1, shard, save(folder, "pairs", keys), save(folder, "times", counts.astype("u4")), None, None, None,
-                 None, None, [len(keys), *_four(counts)])]
-        at = np.searchsorted(words.starts, number.astype("i8"), "right") - 1
-        for i in np.unique(at):
-            a, b = np.searchsorted(at, [i, i + 1])
-            rows.append((i, shard, None, None, pack(number[a:b], True), *(pack(c[a:b]) for c in columns), None))
-        return pd.DataFrame(rows, columns=["shard", "of", "pairs", "times", "keys", "once", "twice", "more", "before", "n"])
-
-    merged = (texts.mapInArrow(count, "shard int, keys binary, counts binary").groupBy("shard").applyInPandas(
-        merge, "shard int, of int, pairs string, times string, keys binary, once binary, twice binary, more binary,"
-               " before binary, n array<long>").checkpoint())
-    pairs = {r["of"]: r for r in merged.filter("shard = -1").select("of", "pairs", "times", "n").collect()}
-
-    def describe(part: pd.DataFrame) -> pd.DataFrame:
-        shard = int(part["shard"].iloc[0])
-        number, once, twice, more, before = _merged(part, "once", "twice", "more", "before")
-        at = number.astype("i8") - words.starts[shard]
-        followers, preceded = np.zeros((words.sizes[shard], 3), "u4"), np.zeros(words.sizes[shard], "i8")
-        followers[at], preceded[at] = np.column_stack([once, twice, more]), before
-        return pd.DataFrame([(shard, save(folder, "followers", followers.ravel()), save(folder, "preceded", preceded),
-                              [*_four(preceded), (preceded >= 3).sum()])],
-                            columns=["shard", "followers", "preceded", "n"])
-
-    described = {r.shard: r for r in merged.filter("shard >= 0").groupBy("shard").applyInPandas(
-        describe, "shard int, followers string, preceded string, n array<long>").collect()}
-    types, *met = np.sum([r.n for r in pairs.values()] or [[0] * 5], axis=0)
-    *preceding, often = np.sum([r.n for r in described.values()] or [[0] * 5], axis=0)
+    end = int(words.find(np.array([END]))[0][0])
+
+    def read(column):
+        hashes, counts = tokens(column)
+        number = words.find(hashes)[0]
+        first = _before(number, counts, end)
+        return _pair(_before(first, counts, end), first), number
+
+    def flush(context, last):
+        context, last, n = _distinct(context, last, np.ones(len(last), "i8"))
+        return _packed(_triple_shard(words, context, _hash(context, last)), shards, context, last, n)
+
+    def merge_triples(shard, columns):
+        context, last, n = _distinct(*columns)
+        hashes = _hash(context, last)
+        order = np.argsort(hashes)
+        files = [save(folder, "triples", hashes[order]), save(folder, "times", _narrow(n[order]))]
+        # A triple tells about the pair it begins with, and that one more word precedes its last pair.
+        none, one = np.zeros_like(n), np.ones_like(n)
+        pairs, *sums = summed(np.concatenate([context, _pair(_split(context)[1], last)]), *(
+            np.concatenate([begins, ends]).astype("i8") for begins, ends in (
+                (n, none), (n == 1, none), (n == 2, none), (n > 2, none), (none, one))))
+        return files, _four(n), _packed(_pair_shard(words, pairs), shards, pairs, *sums)
+
+    (triples, times, *_), n, rows = _merge(_counted(texts, read, flush), shards, merge_triples)
+    triple_discounts = discounts(n.sum(0)[:4])
+
+    def merge_pairs(shard, columns):
+        pairs, total, once, twice, more, preceded = summed(*columns)
+        left = np.column_stack([once, twice, more]) @ triple_discounts[1:] / np.maximum(total, 1)
+        files = [save(folder, "pairs", pairs), save(folder, "totals", _narrow(total)), save(folder, "left", left),
+                 save(folder, "preceded", _narrow(preceded))]
+        first, second = _split(pairs)
+        none = np.zeros_like(preceded)
+        number, *sums = summed(np.concatenate([first, second]).astype("u8"), *(
+            np.concatenate([begins, ends]).astype("i8") for begins, ends in (
+                (preceded == 1, none), (preceded == 2, none), (preceded > 2, none), (preceded, none), (none, preceded > 0))))
+        place = np.searchsorted(words.starts, number.astype("i8"), "right") - 1
+        return files, [(preceded > 0).sum(), *_four(preceded)], _packed(place, shards, number, *sums)
+
+    (pairs, totals, left, preceded, *_), n, rows = _merge(rows, shards, merge_pairs)
+    types, *met = n.sum(0)[:5]
+
+    def merge_words(shard, columns):
+        number, *sums = summed(*columns)
+        about = np.zeros((words.sizes[shard], 5), "i8")
+        about[number.astype("i8") - words.starts[shard]] = np.column_stack(sums)
+        before = about[:, 4]
+        return [save(folder, "about", _narrow(about).ravel())], [*_four(before), (before > 2).sum()], []
+
+    (about, *_), n, _ = _merge(rows, shards, merge_words)
+    *preceding, often = n.sum(0)[:5]
     word_discounts = discounts(np.array(preceding))
     spread = float(word_discounts[1:] @ [preceding[0], preceding[1], often]) / max(1, types)
-    return Model(words, end, [pairs[i].pairs if i in pairs else "" for i in range(shards)],
-                 [pairs[i].times if i in pairs else "" for i in range(shards)],
-                 [described[i].followers if i in described else "" for i in range(shards)],
-                 [described[i].preceded if i in described else "" for i in range(shards)],
-                 discounts(np.array(met)), word_discounts, spread, int(types),
-                 count_triples(texts, words, end, folder, shards))
-
-
-def _of_words(model: Model, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(followers met once, twice and more often; words that precede) per word number."""
-    wanted, back = np.unique(numbers, return_inverse=True)
-    followers, preceded = np.zeros((len(wanted), 3)), np.zeros(len(wanted), "i8")
-    cuts = np.searchsorted(wanted, model.words.starts)
-    for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-        if b > a:
-            at = wanted[a:b] - model.words.starts[i]
-            followers[a:b] = mapped(model.followers[i]).reshape(-1, 3)[at]
-            preceded[a:b] = mapped(model.preceded[i])[at]
-    return followers[back], preceded[back]
-
-
-def _held(wanted: np.ndarray, keys: list[str], *values: list[str]) -> list[np.ndarray]:
-    """The values stored with hashed keys; 0 for keys that are not there."""
-    wanted, back = np.unique(wanted, return_inverse=True)
+    return Model(words, end, triples, times, pairs, totals, left, preceded, about, triple_discounts,
+                 discounts(np.array(met)), word_discounts, spread, int(types))
+
+
+def _held(wanted: np.ndarray, place: Callable[[np.ndarray], np.ndarray], keys: list[str], *values: list[str]) -> list[np.ndarray]:
+    """The values stored with keys, whose shards ``place`` tells from their first
+    rows in ``wanted``; 0 for keys that are not there."""
+    wanted, at, back = np.unique(wanted, return_index=True, return_inverse=True)
     out = [np.zeros(len(wanted)) for _ in values]
-    cuts = np.searchsorted(_shard(wanted, len(keys)), np.arange(len(keys) + 1))
-    for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-        if b > a and keys[i]:
+    for i, rows in _parts(place(at), len(keys)):
+        if keys[i]:
             held = mapped(keys[i])
-            at = np.minimum(np.searchsorted(held, wanted[a:b]), len(held) - 1)
+            spot = np.minimum(np.searchsorted(held, wanted[rows]), len(held) - 1)
+            known = held[spot] == wanted[rows]
             for column, files in zip(out, values):
-                column[a:b] = np.where(held[at] == wanted[a:b], mapped(files[i])[at], 0)
+                column[rows] = np.where(known, mapped(files[i])[spot], 0)
     return [column[back] for column in out]
 
 
-def log_probabilities(model: Model, number: np.ndarray, counts: np.ndarray, frequency: np.ndarray) -> np.ndarray:
+def _after(count: np.ndarray, taken: np.ndarray, total: np.ndarray) -> np.ndarray:
+    return np.maximum(count - taken[np.minimum(count, 3).astype("i8")], 0) / np.maximum(total, 1)
+
+
+def log_probabilities(model: Model, number: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """log10 of each token's probability after the two before it in its text;
-    ``counts`` has the tokens of each text, ``frequency`` is how often the token
-    before was met (0: unknown)."""
-    own = model.triples
-    context, triple = _contexts_and_triples(number, counts, model.end)
-    total, left = _held(context, own.contexts, own.totals, own.left)
-    (met,) = _held(triple, own.keys, own.counts)
-    after = np.maximum(met - own.discounts[np.minimum(met, 3).astype("i8")], 0) / np.maximum(total, 1)
-    pairs = pair_probabilities(model, number, _before(number, counts, model.end), frequency)
-    return np.log10(after + np.where(total > 0, left, 1.0) * pairs)
-
-
-def pair_probabilities(model: Model, number: np.ndarray, first: np.ndarray, frequency: np.ndarray) -> np.ndarray:
-    """Each token's probability after ``first``, which was met
-    ``frequency`` times (0: unknown)."""
-    _, preceded = _of_words(model, number)
-    followers, _ = _of_words(model, first)
-    taken = model.word_discounts[np.minimum(preceded, 3)]
-    alone = np.maximum(preceded - taken, 0) / max(1, model.pairs) + max(model.spread, 1e-9) / (model.words.distinct + 1)
-    count = np.zeros(len(number), "i8")
-    both = np.flatnonzero((number >= 0) & (first >= 0))
-    keys = first[both].astype("u8") * np.uint64(max(1, model.words.distinct)) + number[both].astype("u8")
-    keys, at, back = np.unique(keys, return_index=True, return_inverse=True)
-    shards = len(model.keys)
-    place = _pair_shard(first[both][at], number[both][at], frequency[both][at], model.words.total, shards)
-    met = np.zeros(len(keys), "i8")
-    order = np.argsort(place.astype("u4"), kind="stable")
-    cuts = np.searchsorted(place[order], np.arange(shards + 1))
-    for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-        if b > a and model.keys[i]:
-            held, rows = mapped(model.keys[i]), order[a:b]
-            spot = np.minimum(np.searchsorted(held, keys[rows]), len(held) - 1)
-            met[rows] = np.where(held[spot] == keys[rows], mapped(model.counts[i])[spot], 0)
-    count[both] = met[back]
-    known = np.maximum(frequency, 1)
-    after = np.maximum(count - model.pair_discounts[np.minimum(count, 3)], 0) / known
-    left = np.where(frequency > 0, followers @ model.pair_discounts[1:] / known, 1.0)
-    return after + left * alone
+    ``number`` is -1 for unknown words, ``counts`` has the tokens of each text."""
+    first = _before(number, counts, model.end)
+    second = _before(first, counts, model.end)
+    context, pair = _pair(second, first), _pair(first, number)
+
+    def of_pairs(keys, known, *values):
+        rows = np.flatnonzero(known)
+        out = np.zeros((len(values), len(keys)))
+        out[:, rows] = _held(keys[rows], lambda at: _pair_shard(model.words, keys[rows][at]), model.pairs, *values)
+        return out
+
+    total, left = of_pairs(context, (first >= 0) & (second >= 0), model.totals, model.left)
+    (preceded,) = of_pairs(pair, (number >= 0) & (first >= 0), model.preceded)
+    # A triple can only be known if both of its pairs are.
+    rows = np.flatnonzero((total > 0) & (preceded > 0))
+    hashes = _hash(context[rows], number[rows])
+    met = np.zeros(len(number))
+    (met[rows],) = _held(hashes, lambda at: _triple_shard(model.words, context[rows][at], hashes[at]), model.triples, model.times)
+
+    own = model.words.stored(model.about, number, 5)[:, 4]
+    alone = _after(own, model.word_discounts, model.types) + max(model.spread, 1e-9) / (model.words.distinct + 1)
+    *begun, sums = model.words.stored(model.about, first, 5)[:, :4].T
+    kept = np.where(sums > 0, model.pair_discounts[1:] @ begun / np.maximum(sums, 1), 1.0)
+    pairs = _after(preceded, model.pair_discounts, sums) + kept * alone
+    return np.log10(_after(met, model.triple_discounts, total) + np.where(total > 0, left, 1.0) * pairs)
 
 
 def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -406,12 +378,12 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        total, end_count = own.words.total, int(own.words.find(np.array([END]))[1][0])
+        total = own.words.total
         below = np.log10(total + BASE_ADDED * (own.words.distinct + 1))
         for batch in in_pieces(batches, 1, PIECE_BYTES):
             hashes, counts = tokens(batch.column(1))
             number, frequency = own.words.find(hashes)
-            logs = log_probabilities(own, number, counts, _before(frequency, counts, end_count))
+            logs = log_probabilities(own, number, counts)
             starts = np.cumsum(counts) - counts
             sums = np.add.reduceat(logs, starts)
             yield pa.RecordBatch.from_arrays(
