@@ -10,15 +10,17 @@ folder.  Workers map the arrays into memory to score texts, so the model may be
 larger than a worker's memory and never passes through the driver.
 
 Tokens are lower-cased (A-Z) runs of other characters than white space, then
-one end per text; two ends also stand before the first word.  A word's number
-is its place in the sorted word hashes; pairs are keyed by both numbers, which
-bounds the vocabulary at 2**32 words, and triples by 64-bit hashes of all three.
+one end per text; two ends also stand before the first word.  Words are numbered
+within their shards, the most frequent first, so that most numbers are small and
+pack well.  A pair is both numbers in 64 bits, which bounds the vocabulary at 2**32 words.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -26,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.arrays import mapped, pack, save, summed, unpack
+from adlens.llm.arrays import find_rows, mapped, narrow, pack, parts, save, save_rows, summed, unpack
 from adlens.llm.words import mix, word_hashes
 from adlens.llm.workers import in_pieces
 from adlens.session import fresh_path, shared_dir
@@ -71,58 +73,51 @@ def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Words:
-    """The vocabulary: shards of sorted hashes with counts."""
+    """The vocabulary: shards of sorted hashes with each word's rank in its shard,
+    and of counts by rank.  A word's number is rank * shards + shard."""
     hashes: list[str]
+    ranks: list[str]
     counts: list[str]
-    sizes: list[int]
+    distinct: int
     total: int
 
-    def __post_init__(self):
-        self.starts = np.concatenate([[0], np.cumsum(self.sizes)]).astype("i8")
-
-    @property
-    def distinct(self) -> int:
-        return int(self.starts[-1])
-
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(number, count) of every token; -1 and 0 for unknown ones."""
-        wanted, back = np.unique(hashes, return_inverse=True)
-        number, count = np.full(len(wanted), NONE), np.zeros(len(wanted), "i8")
-        cuts = np.searchsorted(_shard(wanted, len(self.sizes)), np.arange(len(self.sizes) + 1))
-        for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-            if b > a and self.sizes[i]:
+        back, wanted = pd.factorize(hashes)
+        number, count, shards = np.full(len(wanted), NONE), np.zeros(len(wanted), "i8"), len(self.hashes)
+        for i, rows in parts(_shard(wanted, shards), shards):
+            if self.hashes[i]:
                 held = mapped(self.hashes[i])
-                at = np.minimum(np.searchsorted(held, wanted[a:b]), len(held) - 1)
-                known = held[at] == wanted[a:b]
-                number[a:b] = np.where(known, at + self.starts[i], NONE)
-                count[a:b] = np.where(known, mapped(self.counts[i])[at], 0)
+                at = np.minimum(np.searchsorted(held, wanted[rows]), len(held) - 1)
+                known = held[at] == wanted[rows]
+                rank = mapped(self.ranks[i])[at].astype("i8")
+                number[rows] = np.where(known, rank * shards + i, NONE)
+                count[rows] = np.where(known, mapped(self.counts[i])[rank], 0)
         return number[back], count[back]
 
-    def stored(self, files: list[str], numbers: np.ndarray, columns: int = 1) -> np.ndarray:
+    def stored(self, files: list[str], numbers: np.ndarray, columns: int) -> np.ndarray:
         """Rows of ``columns`` values that ``files`` hold for each word; 0 for unknown ones."""
-        wanted, back = np.unique(numbers, return_inverse=True)
-        out = np.zeros((len(wanted), columns), "i8")
-        cuts = np.searchsorted(wanted, self.starts)
-        for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
-            if b > a:
-                out[a:b] = mapped(files[i]).reshape(-1, columns)[wanted[a:b] - self.starts[i]]
-        return out[back]
+        out, known = np.zeros((len(numbers), columns), "i8"), np.flatnonzero(numbers >= 0)
+        for i, rows in parts(numbers[known] % len(files), len(files)):
+            rows = known[rows]
+            out[rows] = mapped(files[i]).reshape(-1, columns)[numbers[rows] // len(files)]
+        return out
 
-    def frequent(self, numbers: np.ndarray) -> np.ndarray:
-        """Whether a word is too frequent for one shard to hold all that goes with it."""
-        return self.stored(self.counts, numbers)[:, 0] > self.total // (4 * len(self.sizes))
+    @cached_property
+    def frequent(self) -> np.ndarray:
+        """Words too frequent for one shard to hold all that goes with them: fewer
+        than four for each shard."""
+        shards = len(self.counts)
+        return np.concatenate([np.flatnonzero(mapped(path)[:4 * shards] > self.total // (4 * shards)) * shards + i
+                               for i, path in enumerate(self.counts) if path] or [np.zeros(0, "i8")])
 
 
 @dataclass
 class Model:
     words: Words
     end: int
-    triples: list[str]  # sorted hashes of each shard
-    times: list[str]  # how often each triple was met
-    pairs: list[str]  # sorted pairs of each shard
-    totals: list[str]  # how often each pair was followed by a word
-    left: list[str]  # what the discounts leave after each pair
-    preceded: list[str]  # how many words precede each pair
+    triples: list[list[str]]  # of each shard: how often each triple was met
+    pairs: list[list[str]]  # how often a word followed, words that did so once, twice, more; words before the pair
     about: list[str]  # of each word: pairs it begins that one, two, more words precede, their sum; words before it
     triple_discounts: np.ndarray
     pair_discounts: np.ndarray
@@ -147,42 +142,23 @@ def _hash(context: np.ndarray, last: np.ndarray) -> np.ndarray:
     return mix(mix(context) + (last.astype("u8") + np.uint64(1)) * THIRD)
 
 
-def _pair_shard(words: Words, pairs: np.ndarray) -> np.ndarray:
-    """Pairs go by their first word; those of a very frequent one by both."""
-    first = _split(pairs)[0]
-    return _shard(mix(np.where(words.frequent(first), mix(pairs), first.astype("u8"))), len(words.sizes))
-
-
-def _triple_shard(words: Words, context: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Triples go by their middle word, so those that share a pair mostly meet;
-    those of a very frequent one by all three."""
-    middle = _split(context)[1]
-    return _shard(mix(np.where(words.frequent(middle), mix(hashes), middle.astype("u8"))), len(words.sizes))
-
-
-def _parts(shard: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """(shard, its rows in their order) of every shard that has some."""
-    order = np.argsort(shard.astype("u4"), kind="stable")
-    cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-    return ((i, order[a:b]) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a)
-
-
-def _narrow(counts: np.ndarray) -> np.ndarray:
-    """Counts in as few bytes as the largest needs."""
-    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+def _place(words: Words, by: np.ndarray, hashes: np.ndarray, shards: int) -> np.ndarray:
+    """Shards of pairs or triples: those that share the word ``by`` meet in one,
+    but those of a very frequent word go by their own hashes."""
+    return _shard(mix(np.where(np.isin(by, words.frequent), mix(hashes), by.astype("u8"))), shards)
 
 
 def _four(counts: np.ndarray) -> list[int]:
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()
 
 
-# Packed rows for a shard (rising keys and columns of sums), or what a finished shard saved and counted.
-_ROWS = "shard int, keys binary, sums array<binary>"
-_MERGED = f"{_ROWS}, done int, files array<string>, n array<long>"
+# Packed rows for a shard (rising keys and columns of sums), or a note in JSON of
+# what a finished shard saved and counted; notes have the shard -1.
+_ROWS = "shard int, keys binary, sums array<binary>, done string"
 
 
 def _packed(shard: np.ndarray, shards: int, keys: np.ndarray, *sums: np.ndarray) -> list[tuple]:
-    return [(i, pack(keys[rows], True), [pack(s[rows]) for s in sums]) for i, rows in _parts(shard, shards)]
+    return [(i, pack(keys[rows], True), [pack(s[rows]) for s in sums], None) for i, rows in parts(shard, shards)]
 
 
 def _unpacked(part: pd.DataFrame) -> list[np.ndarray]:
@@ -197,7 +173,7 @@ def _counted(texts: DataFrame, read: Callable[[pa.Array], tuple[np.ndarray, ...]
         def packed():
             rows = flush(*map(np.concatenate, zip(*held)))
             return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
-                zip(*rows), (pa.int32(), pa.binary(), pa.list_(pa.binary())))], ["shard", "keys", "sums"])
+                zip(*rows), (pa.int32(), pa.binary(), pa.list_(pa.binary()), pa.string()))], ["shard", "keys", "sums", "done"])
 
         held, size = [], 0
         for batch in in_pieces(batches, 0, PIECE_BYTES):
@@ -212,23 +188,38 @@ def _counted(texts: DataFrame, read: Callable[[pa.Array], tuple[np.ndarray, ...]
     return texts.mapInArrow(run, _ROWS)
 
 
-def _merge(rows: DataFrame, shards: int, merge: Callable[[int, list[np.ndarray]], tuple[list[str], list[int], list[tuple]]],
-           ) -> tuple[list[list[str]], np.ndarray, DataFrame]:
-    """Merge each shard once.  ``merge`` gives the files it saved, its counts and
-    rows for the next table.  Returns the files by kind and shard ("" for shards
-    without rows), the counts of each shard, and those rows."""
+def _merge(rows: DataFrame, level: str, merge: Callable[[int, list[np.ndarray]], tuple[list[str], list[int], list[tuple]]],
+           ) -> DataFrame:
+    """Merge each shard.  ``merge`` gives the files it saved, its counts and rows
+    for the next level; notes of earlier levels are passed on."""
     def run(part: pd.DataFrame) -> pd.DataFrame:
         shard = int(part["shard"].iloc[0])
+        if shard < 0:
+            return part
         files, n, further = merge(shard, _unpacked(part))
-        return pd.DataFrame([(-1, None, None, shard, files, [int(x) for x in n]), *((*row, None, None, None) for row in further)],
-                            columns=["shard", "keys", "sums", "done", "files", "n"]).astype({"done": "Int32"})
+        note = json.dumps([level, shard, files, [int(x) for x in n]])
+        return pd.DataFrame([(-1, None, None, note), *further], columns=["shard", "keys", "sums", "done"])
+
+    return rows.groupBy("shard").applyInPandas(run, _ROWS)
+
 
-    merged = rows.groupBy("shard").applyInPandas(run, _MERGED).checkpoint()
-    done = {r.done: r for r in merged.filter("shard = -1").select("done", "files", "n").collect()}
-    some = next(iter(done.values()), None)
-    files = [[done[i].files[k] if i in done else "" for i in range(shards)] for k in range(len(some.files) if some else 5)]
-    counts = np.array([done[i].n if i in done else [0] * (len(some.n) if some else 6) for i in range(shards)])
-    return files, counts, merged.filter("shard >= 0").select("shard", "keys", "sums")
+def _finish(rows: DataFrame, shards: int, **counts: int) -> list[tuple[list[list[str]], np.ndarray]]:
+    """Run the merges.  For each level, named with how many counts it gives: the
+    files of every shard (none for shards without rows), and the sums of the counts."""
+    notes = [json.loads(r.done) for r in rows.select("done").collect()]
+    out = []
+    for level, n in counts.items():
+        files, total = [[] for _ in range(shards)], np.zeros(n, "i8")
+        for of, shard, saved, counted in notes:
+            if of == level:
+                files[shard] = saved
+                total += counted
+        out.append((files, total))
+    return out
+
+
+def _column(files: list[list[str]], k: int) -> list[str]:
+    return [f[k] if f else "" for f in files]
 
 
 def count_words(texts: DataFrame, folder: str, shards: int) -> Words:
@@ -239,10 +230,15 @@ def count_words(texts: DataFrame, folder: str, shards: int) -> Words:
 
     def merge(shard, columns):
         keys, counts = summed(*columns)
-        return [save(folder, "words", keys), save(folder, "counts", _narrow(counts))], [len(keys), counts.sum()], []
+        order = np.argsort(-counts, kind="stable")
+        ranks = np.empty_like(order)
+        ranks[order] = np.arange(len(order))
+        return [save(folder, "words", keys), save(folder, "ranks", narrow(ranks)),
+                save(folder, "counts", narrow(counts[order]))], [len(keys), counts.sum()], []
 
-    files, n, _ = _merge(_counted(texts, lambda column: tokens(column)[:1], flush), shards, merge)
-    return Words(files[0], files[1], n[:, 0].tolist(), int(n[:, 1].sum()))
+    rows = _merge(_counted(texts, lambda column: tokens(column)[:1], flush), "words", merge)
+    (files, (distinct, total)), = _finish(rows, shards, words=2)
+    return Words(*(_column(files, k) for k in range(3)), int(distinct), int(total))
 
 
 def _distinct(context: np.ndarray, last: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -274,100 +270,85 @@ def learn(texts: DataFrame, folder: str | None = None, shards: int | None = None
 
     def flush(context, last):
         context, last, n = _distinct(context, last, np.ones(len(last), "i8"))
-        return _packed(_triple_shard(words, context, _hash(context, last)), shards, context, last, n)
+        return _packed(_place(words, _split(context)[1], _hash(context, last), shards), shards, context, last, n)
 
     def merge_triples(shard, columns):
         context, last, n = _distinct(*columns)
-        hashes = _hash(context, last)
-        order = np.argsort(hashes)
-        files = [save(folder, "triples", hashes[order]), save(folder, "times", _narrow(n[order]))]
         # A triple tells about the pair it begins with, and that one more word precedes its last pair.
         none, one = np.zeros_like(n), np.ones_like(n)
         pairs, *sums = summed(np.concatenate([context, _pair(_split(context)[1], last)]), *(
             np.concatenate([begins, ends]).astype("i8") for begins, ends in (
                 (n, none), (n == 1, none), (n == 2, none), (n > 2, none), (none, one))))
-        return files, _four(n), _packed(_pair_shard(words, pairs), shards, pairs, *sums)
-
-    (triples, times, *_), n, rows = _merge(_counted(texts, read, flush), shards, merge_triples)
-    triple_discounts = discounts(n.sum(0)[:4])
+        return (save_rows(folder, "triples", _hash(context, last), n), _four(n),
+                _packed(_place(words, _split(pairs)[0], mix(pairs), shards), shards, pairs, *sums))
 
     def merge_pairs(shard, columns):
-        pairs, total, once, twice, more, preceded = summed(*columns)
-        left = np.column_stack([once, twice, more]) @ triple_discounts[1:] / np.maximum(total, 1)
-        files = [save(folder, "pairs", pairs), save(folder, "totals", _narrow(total)), save(folder, "left", left),
-                 save(folder, "preceded", _narrow(preceded))]
-        first, second = _split(pairs)
+        pairs, *sums = summed(*columns)
+        preceded, (first, second) = sums[-1], _split(pairs)
         none = np.zeros_like(preceded)
-        number, *sums = summed(np.concatenate([first, second]).astype("u8"), *(
+        number, *about = summed(np.concatenate([first, second]).astype("u8"), *(
             np.concatenate([begins, ends]).astype("i8") for begins, ends in (
                 (preceded == 1, none), (preceded == 2, none), (preceded > 2, none), (preceded, none), (none, preceded > 0))))
-        place = np.searchsorted(words.starts, number.astype("i8"), "right") - 1
-        return files, [(preceded > 0).sum(), *_four(preceded)], _packed(place, shards, number, *sums)
-
-    (pairs, totals, left, preceded, *_), n, rows = _merge(rows, shards, merge_pairs)
-    types, *met = n.sum(0)[:5]
+        return (save_rows(folder, "pairs", mix(pairs), *sums), [(preceded > 0).sum(), *_four(preceded)],
+                _packed(number.astype("i8") % shards, shards, number, *about))
 
     def merge_words(shard, columns):
-        number, *sums = summed(*columns)
-        about = np.zeros((words.sizes[shard], 5), "i8")
-        about[number.astype("i8") - words.starts[shard]] = np.column_stack(sums)
-        before = about[:, 4]
-        return [save(folder, "about", _narrow(about).ravel())], [*_four(before), (before > 2).sum()], []
-
-    (about, *_), n, _ = _merge(rows, shards, merge_words)
-    *preceding, often = n.sum(0)[:5]
-    word_discounts = discounts(np.array(preceding))
-    spread = float(word_discounts[1:] @ [preceding[0], preceding[1], often]) / max(1, types)
-    return Model(words, end, triples, times, pairs, totals, left, preceded, about, triple_discounts,
-                 discounts(np.array(met)), word_discounts, spread, int(types))
-
-
-def _held(wanted: np.ndarray, place: Callable[[np.ndarray], np.ndarray], keys: list[str], *values: list[str]) -> list[np.ndarray]:
-    """The values stored with keys, whose shards ``place`` tells from their first
-    rows in ``wanted``; 0 for keys that are not there."""
-    wanted, at, back = np.unique(wanted, return_index=True, return_inverse=True)
-    out = [np.zeros(len(wanted)) for _ in values]
-    for i, rows in _parts(place(at), len(keys)):
-        if keys[i]:
-            held = mapped(keys[i])
-            spot = np.minimum(np.searchsorted(held, wanted[rows]), len(held) - 1)
-            known = held[spot] == wanted[rows]
-            for column, files in zip(out, values):
-                column[rows] = np.where(known, mapped(files[i])[spot], 0)
-    return [column[back] for column in out]
+        number, *sums = summed(*columns)  # all words of the shard, as each ends a pair
+        return [save(folder, "about", narrow(np.column_stack(sums)).ravel())], [*_four(sums[-1]), (sums[-1] > 2).sum()], []
+
+    rows = _merge(_counted(texts, read, flush), "triples", merge_triples)
+    rows = _merge(_merge(rows, "pairs", merge_pairs), "about", merge_words)
+    (triples, met), (pairs, (types, *before_pairs)), (about, (*before_words, often)) = _finish(
+        rows, shards, triples=4, pairs=5, about=5)
+    word_discounts = discounts(np.array(before_words))
+    spread = float(word_discounts[1:] @ [before_words[0], before_words[1], often]) / max(1, types)
+    return Model(words, end, triples, pairs, _column(about, 0), discounts(met), discounts(np.array(before_pairs)),
+                 word_discounts, spread, int(types))
+
+
+def _held(files: list[list[str]], place: np.ndarray, hashes: np.ndarray, columns: int) -> np.ndarray:
+    """Rows stored with hashes in the shards ``place``; 0 for what is not there."""
+    out = np.zeros((len(hashes), columns), "i8")
+    for i, rows in parts(place, len(files)):
+        if files[i]:
+            out[rows] = find_rows(files[i], hashes[rows], columns)
+    return out
 
 
 def _after(count: np.ndarray, taken: np.ndarray, total: np.ndarray) -> np.ndarray:
-    return np.maximum(count - taken[np.minimum(count, 3).astype("i8")], 0) / np.maximum(total, 1)
+    return np.maximum(count - taken[np.minimum(count, 3)], 0) / np.maximum(total, 1)
+
+
+def _left(met: list[np.ndarray], taken: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """What the discounts leave for the level below."""
+    return np.where(total > 0, taken[1:] @ met / np.maximum(total, 1), 1.0)
 
 
 def log_probabilities(model: Model, number: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """log10 of each token's probability after the two before it in its text;
     ``number`` is -1 for unknown words, ``counts`` has the tokens of each text."""
-    first = _before(number, counts, model.end)
-    second = _before(first, counts, model.end)
-    context, pair = _pair(second, first), _pair(first, number)
-
-    def of_pairs(keys, known, *values):
-        rows = np.flatnonzero(known)
-        out = np.zeros((len(values), len(keys)))
-        out[:, rows] = _held(keys[rows], lambda at: _pair_shard(model.words, keys[rows][at]), model.pairs, *values)
-        return out
-
-    total, left = of_pairs(context, (first >= 0) & (second >= 0), model.totals, model.left)
-    (preceded,) = of_pairs(pair, (number >= 0) & (first >= 0), model.preceded)
+    words, end, shards = model.words, model.end, len(model.triples)
+    first = _before(number, counts, end)
+    # One more row, of two ends: the pair that stands before every text.
+    left, right = np.append(first, end), np.append(number, end)
+    known = np.flatnonzero((left >= 0) & (right >= 0))
+    hashes = mix(_pair(left[known], right[known]))
+    pairs = np.zeros((len(left), 5), "i8")
+    pairs[known] = _held(model.pairs, _place(words, left[known], hashes, shards), hashes, 5)
+    preceded = pairs[:-1, 4]
+    total, *followed = _before(pairs[:-1], counts, pairs[-1])[:, :4].T
     # A triple can only be known if both of its pairs are.
     rows = np.flatnonzero((total > 0) & (preceded > 0))
-    hashes = _hash(context[rows], number[rows])
-    met = np.zeros(len(number))
-    (met[rows],) = _held(hashes, lambda at: _triple_shard(model.words, context[rows][at], hashes[at]), model.triples, model.times)
-
-    own = model.words.stored(model.about, number, 5)[:, 4]
-    alone = _after(own, model.word_discounts, model.types) + max(model.spread, 1e-9) / (model.words.distinct + 1)
-    *begun, sums = model.words.stored(model.about, first, 5)[:, :4].T
-    kept = np.where(sums > 0, model.pair_discounts[1:] @ begun / np.maximum(sums, 1), 1.0)
-    pairs = _after(preceded, model.pair_discounts, sums) + kept * alone
-    return np.log10(_after(met, model.triple_discounts, total) + np.where(total > 0, left, 1.0) * pairs)
+    hashes = _hash(_pair(_before(first, counts, end)[rows], first[rows]), number[rows])
+    met = np.zeros(len(number), "i8")
+    met[rows] = _held(model.triples, _place(words, first[rows], hashes, shards), hashes, 1)[:, 0]
+
+    about = words.stored(model.about, right, 5)
+    *begun, sums = _before(about[:-1], counts, about[-1])[:, :4].T
+    alone = (_after(about[:-1, 4], model.word_discounts, model.types)
+             + max(model.spread, 1e-9) / (words.distinct + 1))
+    after_one = _after(preceded, model.pair_discounts, sums) + _left(begun, model.pair_discounts, sums) * alone
+    return np.log10(_after(met, model.triple_discounts, total) + _left(followed, model.triple_discounts, total) * after_one)
 
 
 def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
