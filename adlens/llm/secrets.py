@@ -16,7 +16,8 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -63,10 +64,20 @@ def learn_words(docs: DataFrame, text: str = "text", size: int = DICTIONARY_WORD
     return ranks | {w: min(r, ranks.get(w, r)) for w, r in _RANKS.items()}
 
 
+def _runs(holds: Iterable[bool]) -> list[int]:
+    """For every place, how many in a row hold from there on."""
+    runs = [0]
+    for held in reversed([*holds]):
+        runs.append(runs[-1] + 1 if held else 0)
+    return runs[::-1]
+
+
 def _span_digits(value: str, ranks: dict[str, int]) -> Iterator[tuple[int, int, float]]:
     """(start, end, log10 guesses) of the patterns found in a value."""
-    low = value.lower()
+    low = "".join(c.lower() if len(c.lower()) == 1 else c for c in value)  # places must not move
     plain = low.translate(_PLAIN_LETTERS)
+    walks = _runs(a + b in _NEXT_KEY for a, b in zip(low, low[1:]))
+    repeats = {unit: _runs(a == b for a, b in zip(value, value[unit:])) for unit in range(1, min(5, len(value)))}
     for start in range(len(value)):
         for end in range(start + 3, min(len(value), start + LONGEST_SPAN) + 1):
             if (word := plain[start:end]) in ranks:
@@ -74,17 +85,13 @@ def _span_digits(value: str, ranks: dict[str, int]) -> Iterator[tuple[int, int,
                 yield start, end, math.log10(ranks[word]) + 0.5 * changed
         if m := _DATE.match(value, start):
             yield start, m.end(), 4.6 if m.end() - start > 4 else 2.1  # days and years within a lifetime
-        end = start + 1
-        while end < len(value) and low[end - 1] + low[end] in _NEXT_KEY:
-            end += 1
-        if end - start >= 3:
-            yield start, end, math.log10(47 * 2 * (end - start))  # key, direction and length
-        for unit in range(1, 5):
-            end = start + unit
-            while value[end:end + unit] == value[start:start + unit]:
-                end += unit
-            if end - start >= max(3, 2 * unit):
-                yield start, end, unit * _char_digits(value[start]) + math.log10((end - start) // unit)
+        if walks[start] >= 2:
+            keys = walks[start] + 1
+            yield start, start + keys, math.log10(47 * 2 * keys)  # key, direction and length
+        for unit, runs in repeats.items():
+            times = 1 + runs[start] // unit if start < len(runs) else 1
+            if times > 1 and times * unit >= 3:
+                yield start, start + times * unit, unit * _char_digits(value[start]) + math.log10(times)
 
 
 def _char_digits(c: str) -> float:
@@ -113,13 +120,19 @@ def find_spans(text: str, ranks: dict[str, int] = _RANKS, min_digits: float = MI
     """(start, end, kind number) of all secrets, by start and then kind; ends
     are exclusive, in code points.  A credential value that a fixed shape covers is
     not reported again; one that it covers in part is, whatever its price."""
-    spans = [(m.start(), m.end(), 0) for m in ASSIGN.finditer(text) if len(m[2]) >= ASSIGN_VALUE]
-    spans += [(m.start(), m.end(), 1) for m in ACCESS.finditer(text)]
-    spans += [(m.start(), m.end(), 2) for m in HEX.finditer(text)]
+    fixed = [[m.span() for m in ASSIGN.finditer(text) if len(m[2]) >= ASSIGN_VALUE],
+             [m.span() for m in ACCESS.finditer(text)], [m.span() for m in HEX.finditer(text)]]
+    spans = [(*span, kind) for kind, found in enumerate(fixed) for span in found]
+    ends = [[end for _, end in found] for found in fixed]
     for m in CONTEXT.finditer(text):
         start, end = m.span(1)
-        met = [(a, b) for a, b, kind in spans if kind < 3 and a < end and start < b]
-        if not any(a <= start and end <= b for a, b in met) and (met or guess_digits(m[1], ranks) >= min_digits):
+        met = covered = False
+        for found, stops in zip(fixed, ends):
+            at = bisect_right(stops, start)  # the first that ends behind the value's start
+            if at < len(found) and found[at][0] < end:
+                met = True
+                covered |= found[at][0] <= start and end <= found[at][1]
+        if not covered and (met or guess_digits(m[1], ranks) >= min_digits):
             spans.append((start, end, 3))
     return sorted(spans, key=lambda s: (s[0], s[2]))
 
