@@ -1,8 +1,9 @@
-"""Where to advertise: the apps that together reach the most users."""
+"""Where to advertise: the apps that together reach the most users, and the provinces
+that an audience is seen in."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.functions.ids import primary_id
@@ -37,3 +38,30 @@ def media_plan(log: DataFrame, apps: int = APPS) -> DataFrame:
             break
         plan.append((position, best.appid, best.users, best.users + (plan[-1][3] if plan else 0)))
     return spark.createDataFrame(plan, MEDIA_PLAN)
+
+
+def audience_overlap(log: DataFrame) -> DataFrame:
+    """How many of an advertiser's users are also seen in each province:
+    advertisersid, provincename, users (in both), advertiser_users and province_users.
+
+    An advertiser's users are those who were shown its ads; a user is seen in the
+    province of any log row, whoever advertised there.  Pairs without a common user
+    have no row.  Each user is reduced to two sets, of advertisers and provinces,
+    while the log is read, so neither a busy user nor a large province
+    gathers log rows in one task.
+    """
+    shown = F.when(F.expr("requestmode = 2 AND iseffective = 1"), F.col("advertisersid"))
+    province = F.when(non_blank("provincename"), F.col("provincename"))
+    users = (log.select(primary_id().alias("user_id"), shown.alias("advertiser"), province.alias("province"))
+             .filter("user_id IS NOT NULL AND (advertiser IS NOT NULL OR province IS NOT NULL)")
+             .groupBy("user_id").agg(F.collect_set("advertiser").alias("advertisers"),
+                                     F.collect_set("province").alias("provinces")))
+    # A null beside the set's members counts the user once for the other side's total.
+    with_total = lambda found: F.explode(F.array_append(found, F.lit(None)))
+    counts = (users.select(with_total("advertisers").alias("advertisersid"), "provinces")
+              .select("advertisersid", with_total("provinces").alias("provincename"))
+              .groupBy("advertisersid", "provincename").agg(F.count(F.lit(1)).alias("users")))
+    total = lambda of, other: F.max(F.when(F.col(other).isNull(), F.col("users"))).over(Window.partitionBy(of))
+    return (counts.withColumns({"advertiser_users": total("advertisersid", "provincename"),
+                                "province_users": total("provincename", "advertisersid")})
+            .filter("advertisersid IS NOT NULL AND provincename IS NOT NULL"))

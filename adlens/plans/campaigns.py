@@ -48,6 +48,11 @@ def media_plan(spark: SparkSession, root: str) -> DataFrame:
     return media.media_plan(inputs.bid_log(spark, root))
 
 
+def audience_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each advertiser's users are also seen in each province."""
+    return media.audience_overlap(inputs.bid_log(spark, root))
+
+
 def click_prediction(spark: SparkSession, root: str, since: str = "2026-10-30") -> DataFrame:
     """The chance of a click for each impression from a day on, learned from those before."""
     return clicks.predict_clicks(inputs.bid_log(spark, root), since)

@@ -73,6 +73,30 @@ def test_media_plan_ends_when_all_are_reached(spark):
     assert media.media_plan(log.limit(0)).count() == 0
 
 
+def test_audience_overlap_equals_plain_sets(spark, odd):
+    users = {r.sessionid: r.user_id for r in profiles.primary_user_id(spark, odd).collect()}
+    shown, seen = defaultdict(set), defaultdict(set)
+    for r in read_bid_log(spark, odd).select("sessionid", "advertisersid", "provincename", "requestmode", "iseffective").collect():
+        if user := users[r.sessionid]:
+            if r.requestmode == 2 and r.iseffective == 1:
+                shown[r.advertisersid].add(user)
+            if (r.provincename or "").strip(" \t\r\n　"):
+                seen[r.provincename].add(user)
+    expected = {(a, p, len(shown[a] & seen[p]), len(shown[a]), len(seen[p])) for a in shown for p in seen if shown[a] & seen[p]}
+    got = campaigns.audience_overlap(spark, odd).collect()
+    assert expected and len(got) == len(expected) and set(map(tuple, got)) == expected
+
+
+def test_a_province_counts_whoever_advertised_there(spark):
+    ad = {"requestmode": 2, "iseffective": 1}
+    log = make_log(spark, [{"imei": "1", "advertisersid": 7, "provincename": "north", **ad},
+                           {"imei": "1", "advertisersid": 8, "provincename": "south"},  # a request shows no ad
+                           {"imei": "2", "advertisersid": 7, "provincename": " ", **ad},
+                           {"imei": "3", "provincename": "south"}, {"advertisersid": 7, "provincename": "south", **ad}])
+    assert sorted(map(tuple, media.audience_overlap(log).collect())) == [(7, "north", 1, 2, 1), (7, "south", 1, 2, 2)]
+    assert media.audience_overlap(log.limit(0)).count() == 0
+
+
 def plain_influence(people, links):
     near = {p: set() for p in people} | {p: set() for link in links for p in link}
     for a, b in links:
