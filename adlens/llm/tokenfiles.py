@@ -14,6 +14,8 @@ token counts (unsigned 32-bit), token ids (unsigned 32-bit); all little-endian.
 
 from __future__ import annotations
 
+import re
+import string
 import struct
 import unicodedata
 import uuid
@@ -24,16 +26,19 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.llm.bpe import PUNCTUATION, byte_letters
-from adlens.llm.workers import Remembered, read_text_file
+from adlens.llm.bpe import byte_letters
+from adlens.llm.workers import Remembered, in_pieces, read_text_file
 
 SKIPPABLE, SEEK_TABLE, SEEK_MAGIC, HAS_CHECKSUM = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1, 0x80
 FRAME_TOKENS = 1 << 17
 NULL_ID = -(1 << 63)
+MARKS = string.punctuation.replace("'", "")  # an apostrophe can start a piece with letters
+PIECES_KEPT = 400_000
 
 
 def _checksum(data: bytes) -> int:
@@ -116,37 +121,56 @@ def read_frames(path: str, wanted: Iterable[int] | None = None) -> Iterator[tupl
 
 
 class WordEncoder:
-    """Encodes with a tokenizer whose tokens never span white space, asking the
-    library once for each word."""
+    """Encodes with a tokenizer whose tokens never span white space, looking up
+    each distinct piece of a column of texts once."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
         library = Tokenizer.from_str(tokenizer_json)
         self.encode_text, self.model = library.encode, library.model
         self.letter_of = {b: c for c, b in byte_letters().items()}
-        self.words = Remembered(self._word)
+        self.pieces = Remembered(self._piece, PIECES_KEPT)
 
-    def _letters(self, letters: str) -> bytes:
-        # Small letters pass the tokenizer's first steps as one piece.
-        if not letters.isascii():
-            letters = "".join(map(self.letter_of.__getitem__, unicodedata.normalize("NFC", letters).encode()))
-        return array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
-
-    def _ask(self, word: str) -> bytes:
-        return array("I", self.encode_text(word, add_special_tokens=False).ids).tobytes()
-
-    def _word(self, word: str) -> bytes:
-        # Letters and the punctuation after them are always apart.
-        stem = word.rstrip(PUNCTUATION)
-        if stem.isalpha() and "Σ" not in stem and "İ" not in stem:  # which have no single small letter
-            small = stem.lower()
-            if small == word:
-                return self._letters(word)
-            return self.words[small] + (self.words[word[len(stem):]] if len(stem) < len(word) else b"")
-        return self._ask(word)
+    def _ask(self, piece: str) -> bytes:
+        return array("I", self.encode_text(piece, add_special_tokens=False).ids).tobytes()
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
+    def _piece(self, piece: str) -> bytes:
+        if not piece.isalpha() or piece != piece.lower():
+            return self._ask(piece)
+        # Small letters pass the tokenizer's first steps as one piece.
+        if not piece.isascii():
+            normal = unicodedata.normalize("NFC", piece)
+            if not normal.isalpha() or max(normal) > "\uffff":
+                return self._ask(piece)
+            piece = "".join(map(self.letter_of.__getitem__, normal.encode()))
+        return array("I", [t.id for t in self.model.tokenize(piece)]).tobytes()
+
+    def _words(self, words: pa.Array) -> list[bytes]:
+        """The ids of distinct words."""
+        # Letters and the marks after them are always apart.  Some letters are
+        # normalized to a letter and an accent, which is none.
+        normal = pc.utf8_normalize(words, "NFC")
+        stem = pc.utf8_rtrim(normal, MARKS)
+        # Two capitals have no single small letter, and the library does not know the newest scripts.
+        plain = pc.and_not(pc.utf8_is_alpha(stem), pc.match_substring_regex(stem, r"[Σİ\x{10000}-\x{10FFFF}]"))
+        marks = pc.replace_substring_regex(normal, f"(?s)^.*[^{re.escape(MARKS)}]", "")
+        pieces = pa.concat_arrays([pc.if_else(plain, pc.utf8_lower(stem), words),
+                                   pc.if_else(plain, marks, pa.scalar("", words.type))]).dictionary_encode()
+        ids = [self.pieces[p] for p in pieces.dictionary.to_numpy(zero_copy_only=False).tolist()]
+        at = pieces.indices.to_numpy().tolist()
+        return [ids[a] + ids[b] for a, b in zip(at[:len(words)], at[len(words):])]
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of every text, as little-endian unsigned 32-bit integers.  Nulls are empty."""
+        split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        known = self._words(words.dictionary)
+        ends = np.cumsum([0, *map(len, known)]) // 4
+        ids = pa.LargeListArray.from_arrays(ends, np.frombuffer(b"".join(known), "u4")).take(words.indices)
+        first = split.offsets.to_numpy()
+        at = ids.offsets.to_numpy()[first - first[0]].tolist()
+        values = ids.values.to_numpy()
+        return (values[a:b].tobytes() for a, b in zip(at, at[1:]))
 
 
 @cache
@@ -172,16 +196,16 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 1,
     end = array("I", [end_id]).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer = words = path = None
-        for batch in batches:
-            for name, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+        writer = path = None
+        for batch in in_pieces(batches, 1):
+            words = encoder(shared.value)
+            for name, ids in zip(batch.column(0).to_pylist(), words.encode(batch.column(1))):
                 if writer is None:
-                    words = encoder(shared.value)
                     system, base = fs.FileSystem.from_uri(folder)
                     system.create_dir(base, recursive=True)
                     path = f"{folder}/tokens-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.zst"
                     writer = FrameWriter(system.open_output_stream(fs.FileSystem.from_uri(path)[1], compression=None))
-                writer.add(NULL_ID if name is None else name, words.encode(value.as_py() or "") + end)
+                writer.add(NULL_ID if name is None else name, ids + end)
         if writer:
             writer.close()
             yield pa.RecordBatch.from_pylist([{"part": TaskContext.get().partitionId(), "path": path,

@@ -16,9 +16,9 @@ class Remembered(dict):
     """Results of a function by argument, in bounded memory: when full, what was
     not asked for since the last time it was full is forgotten."""
 
-    def __init__(self, make: Callable):
+    def __init__(self, make: Callable, entries: int = CACHE_ENTRIES):
         super().__init__()
-        self.make = make
+        self.make, self.entries = make, entries
         self.older: dict = {}
 
     def __missing__(self, key):
@@ -26,7 +26,7 @@ class Remembered(dict):
         if value is None:
             value = self.make(key)
         if len(key) <= LONGEST_CACHED:
-            if len(self) >= CACHE_ENTRIES:
+            if len(self) >= self.entries:
                 self.older = dict(self)
                 self.clear()
             self[key] = value
