@@ -41,8 +41,10 @@ def read_text_file(path: str) -> str:
 def in_pieces(batches: Iterator[pa.RecordBatch], column: int,
               piece_bytes: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Arrow batches cut so that the texts of a piece take about
-    ``piece_bytes`` (a single longer text makes a piece of its own)."""
+    ``piece_bytes`` (a single longer text makes a piece of its own).  Arrow's free
+    memory goes back to the system between batches; a worker would keep it."""
     for batch in batches:
+        pa.default_memory_pool().release_unused()
         start = size = 0
         for i, n in enumerate(pa.compute.binary_length(batch.column(column)).to_pylist()):
             if size and size + (n or 0) > piece_bytes:
@@ -51,3 +53,5 @@ def in_pieces(batches: Iterator[pa.RecordBatch], column: int,
             size += n or 0
         if batch.num_rows > start:
             yield batch.slice(start)
+        del batch
+    pa.default_memory_pool().release_unused()
