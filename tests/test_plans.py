@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from adlens.plans import geo, ingest, profiles, reports
+from adlens.plans import geo, ingest, inputs, profiles, reports
 
 JOBS = [(m, n) for m in (reports, profiles, geo, ingest)
         for n in dir(m) if callable(getattr(m, n)) and getattr(getattr(m, n), "__module__", "") == m.__name__
@@ -18,8 +18,10 @@ def plan_text(df) -> str:
 
 
 @pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])
-def test_no_python_evaluation(spark, sf0001, module, name):
-    text = plan_text(getattr(module, name)(spark, sf0001))
+def test_no_python_evaluation(spark, sf0001, scratch, module, name):
+    # The identity map is updated from log rows, into a store.
+    given = (inputs.bid_log(spark, sf0001), scratch) if name == "update_identity_map" else (spark, sf0001)
+    text = plan_text(getattr(module, name)(*given))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
