@@ -9,8 +9,10 @@ The signatures of a set are therefore the contents of every group without one
 of its cells, and linked sets share at least one.  A set signs for its own band
 and the next, so partners of neighbouring bands meet.
 
-Some more groups than needed are cut (``SPARE``), so a set with few nearly
-empty signatures can leave those out and still share one with every partner.
+More groups than needed are cut (``SPARE``), so linked sets share several
+signatures.  Every set leaves out as many, less one, of those that hold the fewest
+shingles: unrelated texts would meet in nearly empty ones, and the more texts there
+are, the more would meet in each.  Partners rank what they share alike, so one is left.
 
 What follows keeps the work linear in the rows:
 
@@ -40,8 +42,8 @@ from adlens.operators.graph import connected_components
 from adlens.session import shared_dir
 
 CELLS = 3
-SPARE = 12  # one spare group for so many
-WEAK = 1  # shingles of a signature that may be left out
+SPARE = 4  # one spare group for so many
+NEIGHBOURS = 8
 BLOCK = 1000
 SKETCH_BITS = (1 << 8, 1 << 15)  # of the shortest and the longest sketch
 FINE = 4  # times as many bits where whole sets are at hand
@@ -69,31 +71,41 @@ class Bands:
         return self.tops[band]
 
 
-def signatures(shingles: np.ndarray, bands: Bands, cells: int = CELLS) -> np.ndarray:
-    """The signatures of one set."""
-    found = []
-    own = bands.of(len(shingles))
+def signatures(sets: list[np.ndarray], bands: Bands, cells: int = CELLS) -> tuple[np.ndarray, np.ndarray]:
+    """The signatures of sets that are not empty, and which set each belongs to."""
+    found, owners = [], []
+    shingles = np.concatenate([np.zeros(0, "u8"), *sets])
+    lengths = np.array([len(s) for s in sets], "i8")
+    own = np.array([bands.of(n) for n in lengths.tolist()], "i8")
     for band in (own, own + 1):
-        apart = most_apart(bands.percent, 2 * bands.top(band))
-        if not apart:
-            continue  # only equal sets link
+        apart = most_apart(bands.percent, 2 * np.array([bands.top(b) for b in band.tolist()], "i8"))
         needed = apart // 2 + 1
-        spare = needed // SPARE
-        groups = needed + spare
-        salt = mix(np.array([band + 1], "u8"))
-        spread = mix(shingles ^ salt)
-        cell = ((spread >> np.uint64(32)) * np.uint64(groups * cells) >> np.uint64(32)).astype("i8")
-        order = np.argsort(cell, kind="stable")
-        sizes = np.bincount(cell, minlength=groups * cells)
-        total = np.concatenate([np.zeros(1, "u8"), np.cumsum(mix(spread[order]))])
-        ends = np.cumsum(sizes)
-        sums = (total[ends] - total[ends - sizes]).reshape(groups, cells)
-        sizes = sizes.reshape(groups, cells)
-        kept = sums.sum(1, dtype="u8")[:, None] - sums
-        signed = mix(kept + mix(np.arange(1, groups * cells + 1, dtype="u8").reshape(groups, cells) + salt))
-        weak = sizes.sum(1)[:, None] - sizes <= WEAK
-        found.append(signed[~weak] if weak.sum() <= spare else signed.ravel())
-    return np.concatenate(found) if found else np.zeros(0, "u8")
+        groups = needed + -(-needed // SPARE)
+        # Partners share at least two signatures of a group without a differing
+        # shingle, and one of a group with one.
+        shared = 2 * groups - apart
+        places = groups * cells
+        owner = np.repeat(np.arange(len(sets)), places)
+        begin = np.cumsum(places) - places
+        number = np.arange(len(owner)) - begin[owner]
+        salt = mix((band + 1).astype("u8"))
+        spread = mix(shingles ^ np.repeat(salt, lengths))
+        cell = np.repeat(begin, lengths) + (
+            (spread >> np.uint64(32)) * np.repeat(places, lengths).astype("u8") >> np.uint64(32)).astype("i8")
+        values = mix(spread)
+        # Sums of 32-bit halves are exact as doubles.
+        low, high = (np.bincount(cell, half, len(owner)).astype("u8")
+                     for half in (values & np.uint64(0xFFFFFFFF), values >> np.uint64(32)))
+        sums = ((high << np.uint64(32)) + low).reshape(-1, cells)
+        sizes = np.bincount(cell, minlength=len(owner)).reshape(-1, cells)
+        kept = (sums.sum(1, dtype="u8")[:, None] - sums).ravel()
+        held = (sizes.sum(1)[:, None] - sizes).ravel()
+        signed = mix(kept + mix((number + 1).astype("u8") + salt[owner]))
+        # Where nothing may differ, only equal sets link.
+        chosen = np.lexsort((signed, held, owner))[(number >= shared[owner] - 1) & (apart[owner] > 0)]
+        found.append(signed[chosen])
+        owners.append(owner[chosen])
+    return np.concatenate(found), np.concatenate(owners)
 
 
 def sketch(shingles: np.ndarray, fine: int = 1) -> bytes:
@@ -153,19 +165,35 @@ class Forest:
 def _near_pairs(group: np.ndarray, sets: np.ndarray, sizes: np.ndarray, sketches: Sketches, percent: int,
                 forest: Forest) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of sets that meet in a group, are not connected yet and may link by
-    their sizes and sketches.  Rows (group, set) are sorted by group."""
+    their sizes and sketches.  Rows (group, set) are sorted by group.
+
+    Each row meets its next few neighbours first, which connects most of a group of
+    copies.  Then the largest connected part of a group is put last, and only the
+    other rows go on to meet all that follow them."""
     ends = np.searchsorted(group, group, "right")
-    first = np.arange(len(group))
-    for step in range(1, len(group)):
-        first = first[first + step < ends[first]]
-        if not len(first):
-            return
-        a, b = sets[first], sets[first + step]
-        most = most_apart(percent, sizes[a] + sizes[b])
-        open_ = forest.apart(a, b) & (np.abs(sizes[a] - sizes[b]) <= most)
-        a, b, most = a[open_], b[open_], most[open_]
-        near = sketches.differences(a, b) <= most
-        yield a[near], b[near]
+
+    def meet(sets: np.ndarray, first: np.ndarray, steps: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for step in range(1, steps + 1):
+            first = first[first + step < ends[first]]
+            if not len(first):
+                return
+            a, b = sets[first], sets[first + step]
+            open_ = forest.apart(a, b)
+            a, b = a[open_], b[open_]
+            most = most_apart(percent, sizes[a] + sizes[b])
+            near = np.abs(sizes[a] - sizes[b]) <= most
+            a, b, most = a[near], b[near], most[near]
+            near = sketches.differences(a, b) <= most
+            yield a[near], b[near]
+
+    yield from meet(sets, np.arange(len(group)), NEIGHBOURS)
+    large = ends - np.searchsorted(group, group) > NEIGHBOURS + 1
+    if large.any():
+        part = forest.root[sets]
+        size = pd.Series(part).groupby([group, part]).transform("size").to_numpy()
+        order = np.lexsort((part, size, group))
+        part = part[order]
+        yield from meet(sets[order], np.flatnonzero(large & (part != part[ends - 1])), len(group))
 
 
 def link(docs: DataFrame, shingle: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text",
@@ -195,24 +223,28 @@ def link(docs: DataFrame, shingle: int = 5, percent: int = 80, key: str = "doc_i
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands, seen = Bands(percent), set()
         for batch in in_pieces(batches, 1, PIECE_BYTES):
-            found, owners = [np.zeros(0, "u8")], [np.zeros(0, "u8")]
+            sets, ids = [], []
             for s in shingle_sets(batch.column(1), shingle):
                 own = mix(s).sum(dtype="u8")
                 if len(s) and own not in seen:
                     seen.add(own)
-                    found.append(signatures(s, bands, cells))
-                    owners.append(np.full(len(found[-1]), own))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).view("i8")) for x in (found, owners)],
-                                             ["signature", "set_id"])
+                    sets.append(s)
+                    ids.append(own)
+            found, owners = signatures(sets, bands, cells)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found.view("i8")), pa.array(np.array(ids, "u8")[owners].view("i8"))],
+                ["signature", "set_id"])
 
     described = texts.mapInArrow(describe, f"{key} {kind}, set_id long, n_shingles long, sketch binary").checkpoint()
     classes = described.filter("n_shingles > 0").groupBy("set_id").agg(
         F.min(key).alias("first"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
 
-    signed = (texts.mapInArrow(sign, "signature long, set_id long").repartition("signature")
-              .dropDuplicates(["signature", "set_id"]))
-    held = (signed.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("signature")))
-            .filter("holders > 1").checkpoint())
+    # Most signatures have one holder; only the others are worth counting without repeats.
+    same = Window.partitionBy("signature")
+    held = (texts.mapInArrow(sign, "signature long, set_id long").repartition("signature")
+            .withColumns({"low": F.min("set_id").over(same), "high": F.max("set_id").over(same)})
+            .filter("low < high").select("signature", "set_id").distinct()
+            .withColumn("holders", F.count(F.lit(1)).over(same)).checkpoint())
     distinct = (held.groupBy("signature", "holders").agg(F.bit_xor(F.xxhash64("set_id")).alias("who"))
                 .groupBy("holders", "who").agg(F.min("signature").alias("signature")))
     shared = held.join(distinct.select("signature"), "signature").checkpoint()
