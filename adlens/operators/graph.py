Identity map: read the stored map less often and move only unsettled links

Symptom: daily_identity_update read the stored map three times per merge, and every round of component labelling moved all links again.
Evidence: On 400k log rows it read 1,909,916 rows, wrote 367 MB of shuffle and used 678 JVM CPU seconds a GB; after two rounds nearly all links were finished stars, yet four more rounds moved them.
Fix: New identifiers are found among the day's own, without another scan of the map; an empty map is dropped while planning; links lose repeats once they are numbered; both ends' numbers come from one shuffle; leaves of stars wait aside after the first round.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2478 -> 2053 s, shuffle 4.22 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 1.76 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 144 -> 126 MB; at 6 GB of input CPU 5144 -> 4491 s, shuffle 24.05 -> 14.45 GB, spill 0.00 -> 0.00 GB, read 19.51 -> 10.52 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 2370 -> 2071 s, shuffle 4.22 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 1.76 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 144 -> 126 MB.

@@ -9,7 +9,9 @@ is reduced by partial aggregation, and its edges are joined to that minimum
 map-side through a broadcast of the hub vertices only, whose count is
 bounded by (edge rows / hub degree); the remaining edges, hubs filtered out
 first, take an ordinary shuffle join.  Rounds shrink long chains
-geometrically instead of one hop per round.  Each round's edges are checkpointed to the shared
+geometrically instead of one hop per round.  After the first round, vertices
+that hang on a single smaller one are set aside until the others are labelled,
+so later rounds do not move what is settled.  Each round's edges are checkpointed to the shared
 checkpoint folder, which bounds lineage and lets lost executors recompute
 from there; the edges are persisted while they are checkpointed, so the
 checkpoint writes the computed rows instead of computing them again, and
@@ -116,15 +118,31 @@ def _small_star(e: DataFrame, hub_degree: int) -> tuple[DataFrame, DataFrame]:
     return _undirected(spokes.unionByName(centre)), m
 
 
+def _without_leaves(e: DataFrame, m: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edges without vertices whose only neighbour is a smaller one, and
+    these vertices as (id, at): they belong where that neighbour belongs."""
+    leaves = checkpointed(m.filter((F.col("deg") == 1) & (F.col("smaller") == 1))
+                          .select(F.col("u").alias("id"), F.col("m").alias("at")))
+    return checkpointed(e.join(leaves.select(F.col("id").alias("b")), "b", "left_anti").select("a", "b")), leaves
+
+
 def _labels(e: DataFrame, max_rounds: int, hub_degree: int, max_hubs: int) -> DataFrame:
-    """(id, component) of every vertex of the edges (a, b), a < b, whose ids are longs."""
+    """(id, component) of every vertex of the edges (a, b), a < b, whose ids are longs,
+    but for the smallest vertex of each component."""
     e = checkpointed(e)
     hub_degree = max(hub_degree, -(-6 * e.count() // max_hubs))
-    for _ in range(max_rounds):
+    leaves = None
+    for done_rounds in range(max_rounds):
         both, minima = _neighbourhoods(e)
         if _is_star_forest(minima):
             minima.unpersist()
             break
+        if done_rounds == 1:
+            # One round turns most of a graph into finished stars.  Their leaves
+            # wait aside, so later rounds move only what is still unsettled.
+            e, leaves = _without_leaves(e, minima)
+            minima.unpersist()
+            both, minima = _neighbourhoods(e)
         # The large star is persisted, so the small star's three uses read
         # it once; its lineage reaches back only to the last checkpoint.
         half = _large_star(both, minima, hub_degree).persist(StorageLevel.MEMORY_AND_DISK)
@@ -136,8 +154,11 @@ def _labels(e: DataFrame, max_rounds: int, hub_degree: int, max_hubs: int) -> Da
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # Converged edges are stars (centre a, leaf b) whose centre is the minimum.
-    return (e.select(F.col("b").alias("id"), F.col("a").alias("component"))
-            .unionByName(e.select(F.col("a").alias("id"), F.col("a").alias("component")).distinct()))
+    labels = e.select(F.col("b").alias("id"), F.col("a").alias("component"))
+    if leaves is None:
+        return labels
+    return labels.unionByName(leaves.join(labels.withColumnRenamed("id", "at"), "at", "left")
+                              .select("id", F.coalesce("component", "at").alias("component")))
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
@@ -162,22 +183,24 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     """
     shared_dir(edges.sparkSession)
     # A link with one null end comes out as a self-link of the other end.
-    links = checkpointed(edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
-                          .distinct())
+    links = edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+    numbers = links.schema["a"].dataType == T.LongType()
+    # Links of other ids lose their repeats once they are numbered, when their rows are short.
+    links = checkpointed(links.distinct() if numbers else links)
     ends = links.select(F.col("a").alias("id")).unionByName(links.select(F.col("b").alias("id")))
     if vertices is not None:
         ends = ends.unionByName(vertices.select("id"))
     everyone = ends.filter(F.col("id").isNotNull()).distinct()
     proper = links.filter(F.col("a") != F.col("b"))
-    if links.schema["a"].dataType == T.LongType():
+    if numbers:
         labelled = _labels(proper, max_rounds, hub_degree, max_hubs)
         return (everyone.join(labelled, "id", "left")
                 .select("id", F.coalesce("component", "id").alias("component")))
     numbered = checkpointed(everyone.withColumn("n", F.monotonically_increasing_id()))
-    by_number = (proper.join(numbered.select(F.col("id").alias("a"), F.col("n").alias("m")), "a")
-                 .join(numbered.select(F.col("id").alias("b"), "n"), "b"))
-    labelled = _labels(_undirected(by_number.select(F.col("m").alias("src"), F.col("n").alias("dst"))),
-                       max_rounds, hub_degree, max_hubs)
+    # Alike but for their names, so that both joins read one shuffle of the numbers.
+    place = lambda end, n: numbered.select(F.col("id").alias(end), F.col("n").alias(n))
+    by_number = proper.join(place("a", "src"), "a").join(place("b", "dst"), "b")
+    labelled = _labels(_undirected(by_number), max_rounds, hub_degree, max_hubs)
     named = (numbered.join(labelled.withColumnRenamed("id", "n"), "n", "left")
              .select("id", F.coalesce("component", "n").alias("c")))
     return (named.join(named.groupBy("c").agg(F.min("id").alias("component")), "c")

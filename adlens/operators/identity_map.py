@@ -38,7 +38,8 @@ def read_identity_map(spark: SparkSession, store: str) -> DataFrame:
     the identifier had in the version before, NULL if it is new."""
     whole = [n for n, done in _versions(spark, store).items() if done]
     if not whole:
-        return spark.createDataFrame([], IDENTITY_MAP)
+        # With limit(0) Spark knows while planning that nothing is stored, and drops joins with it.
+        return spark.createDataFrame([], IDENTITY_MAP).limit(0)
     return spark.read.schema(IDENTITY_MAP).parquet(f"{store}/version-{max(whole)}")
 
 
@@ -56,12 +57,14 @@ def merge_identities(stored: DataFrame, links: DataFrame) -> DataFrame:
     """
     links = checkpointed(links.select("src", "dst"))
     seen = links.select(F.col("src").alias("user_id")).union(links.select("dst")).distinct()
-    known = stored.join(seen, "user_id", "left_semi").select(F.col("user_id").alias("src"), F.col("component").alias("dst"))
+    known = checkpointed(stored.join(seen, "user_id", "left_semi")
+                         .select(F.col("user_id").alias("src"), F.col("component").alias("dst")))
     merged = checkpointed(connected_components(links.unionByName(known)))
     # A component's own name is one of its identifiers, so its new name is found by it.
     kept = (stored.select("user_id", F.col("component").alias("id"))
             .join(merged, "id", "left")
             .select("user_id", F.coalesce("component", "id").alias("component"), F.col("id").alias("stored_component")))
-    added = (merged.join(stored.select(F.col("user_id").alias("id")), "id", "left_anti")
+    # For the same reason the stored identifiers among the merged ones are all in ``known``.
+    added = (merged.join(known.select(F.explode(F.array("src", "dst")).alias("id")), "id", "left_anti")
              .select(F.col("id").alias("user_id"), "component", F.lit(None).cast("string").alias("stored_component")))
     return kept.unionByName(added)

@@ -94,6 +94,28 @@ def test_long_chain_resolves(spark):
     assert set(got.values()) == {0} and len(got) == n
 
 
+def test_later_rounds_leave_settled_stars_aside(spark, monkeypatch):
+    sizes, neighbourhoods = [], graph._neighbourhoods
+
+    def counted(e):
+        sizes.append(e.count())
+        return neighbourhoods(e)
+
+    monkeypatch.setattr(graph, "_neighbourhoods", counted)
+    order = list(range(1000, 1060))
+    random.Random(3).shuffle(order)
+    pairs = [(0, v) for v in range(1, 500)] + list(zip(order, order[1:]))
+    got = labels(graph.connected_components(edges_df(spark, pairs)))
+    assert got == union_find({v for p in pairs for v in p}, pairs)
+    assert len(sizes) > 3 and max(sizes[2:]) < 60
+
+
+def test_repeated_and_one_ended_text_links(spark):
+    pairs = [("b", "a"), ("a", "b"), ("b", "a"), ("c", None), (None, "d"), (None, None), ("e", "e")]
+    assert labels(graph.connected_components(edges_df(spark, pairs, "string"))) == {
+        "a": "a", "b": "a", "c": "c", "d": "d", "e": "e"}
+
+
 def test_string_vertices_use_code_point_order(spark):
     pairs = [("b", "中"), ("中", "B"), ("x", "y")]
     got = labels(graph.connected_components(edges_df(spark, pairs, "string")))

@@ -11,7 +11,8 @@ from fractions import Fraction
 import pytest
 
 from adlens.operators import auctions, glue, journeys
-from adlens.operators.identity_map import read_identity_map
+from adlens.operators.identity import identity_edges
+from adlens.operators.identity_map import merge_identities, read_identity_map
 from adlens.plans import campaigns, profiles
 from adlens.sources.tables import read_bid_log
 from tests.rows import make_log
@@ -68,6 +69,16 @@ def test_updates_give_the_components_of_the_whole_log(spark, odd, scratch):
     assert maps[3] == {k: (c, c) for k, c in whole.items()}
 
 
+def test_a_merge_rewrites_the_stored_map_in_one_read(spark, scratch):
+    profiles.update_identity_map(make_log(spark, [{"imei": "1", "mac": "a"}, {"imei": "2", "mac": "b"}, {"imei": "3"}]), scratch)
+    stored = read_identity_map(spark, scratch).select("user_id", "component")
+    merged = merge_identities(stored, identity_edges(make_log(spark, [{"mac": "b", "idfa": "x"}, {"imei": "1", "idfa": "x"}, {"idfa": "y"}])))
+    assert merged._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+    assert sorted(map(tuple, merged.collect()), key=str) == [
+        ("ID: x", "ID: x", None), ("ID: y", "ID: y", None), ("IM: 1", "ID: x", "IM: 1"), ("IM: 2", "ID: x", "IM: 2"),
+        ("IM: 3", "IM: 3", "IM: 3"), ("MC: a", "ID: x", "IM: 1"), ("MC: b", "ID: x", "IM: 2")]
+
+
 def plain_closeness(rows):
     near = defaultdict(set)
     for ids in rows:
