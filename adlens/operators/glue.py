@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.ids import all_ids
@@ -10,10 +10,16 @@ from adlens.operators.graph import checkpointed
 from adlens.session import shared_dir
 
 
-def neighbour_pairs(log: DataFrame) -> DataFrame:
+def _id_rows(log: DataFrame, ids: Column) -> DataFrame:
+    """The distinct sets of identifiers that log rows hold, as sorted arrays."""
+    return log.select(F.array_sort(F.array_distinct(ids)).alias("ids")).filter(F.size("ids") > 0).distinct()
+
+
+def neighbour_pairs(log: DataFrame, ids: Column | None = None) -> DataFrame:
     """Distinct pairs (a, b), a < b, of identifiers that a log row holds together;
-    (a, a) for one that is alone in a row."""
-    rows = log.select(F.array_sort(F.array_distinct(all_ids())).alias("ids")).filter(F.size("ids") > 0).distinct()
+    (a, a) for one that is alone in a row.  ``ids`` is the array of a row's
+    identifiers, by default those of its identifier columns."""
+    rows = _id_rows(log, all_ids() if ids is None else ids)
     firsts = rows.select("ids", F.posexplode("ids").alias("at", "a"))
     others = F.slice("ids", F.col("at") + 2, F.size("ids"))
     # A row has as many identifiers as there are identifier columns, at most.
@@ -31,15 +37,18 @@ def shared_identifiers(log: DataFrame) -> DataFrame:
     triangle is found once, by what the two ends of its first link both point to.
     """
     shared_dir(log.sparkSession)
-    pairs = checkpointed(neighbour_pairs(log))
-    links = pairs.filter("a <> b")
-    ends = links.select(F.col("a").alias("id")).unionAll(links.select("b")).groupBy("id").count()
-    everyone = checkpointed(
-        pairs.filter("a = b").select(F.col("a").alias("id"), F.lit(0).cast("long").alias("count")).unionByName(ends)
-        .groupBy("id").agg(F.max("count").alias("neighbours")).withColumn("n", F.monotonically_increasing_id()))
-
-    place = lambda end: everyone.select(F.col("id").alias(end), F.struct("neighbours", "n").alias(f"{end}_place"))
-    directed = (links.join(place("a"), "a").join(place("b"), "b")
+    # Identifiers are numbered while they are still in rows: a row can have far more
+    # pairs than identifiers, and pairs of texts would make up most of the shuffles.
+    rows = checkpointed(_id_rows(log, all_ids()).withColumn("row", F.monotonically_increasing_id()))
+    held = rows.select("row", F.explode("ids").alias("id"))
+    everyone = checkpointed(held.select("id").distinct().withColumn("n", F.monotonically_increasing_id()))
+    numbered = held.join(everyone, "id").groupBy("row").agg(F.collect_list("n").alias("ids"))
+    pairs = checkpointed(neighbour_pairs(numbered, F.col("ids")))
+    counts = checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("n"), (F.col("a") != F.col("b")).cast("long").alias("link"))
+                          .groupBy("n").agg(F.sum("link").alias("neighbours")))
+
+    place = lambda end: counts.select(F.col("n").alias(end), F.struct("neighbours", "n").alias(f"{end}_place"))
+    directed = (pairs.filter("a <> b").join(place("a"), "a").join(place("b"), "b")
                 .select(F.least("a_place", "b_place")["n"].alias("start"), F.greatest("a_place", "b_place")["n"].alias("end")))
     out = checkpointed(directed.groupBy("start").agg(F.collect_list("end").alias("ends")))
     both = (out.select("start", "ends", F.explode("ends").alias("end"))
@@ -49,8 +58,10 @@ def shared_identifiers(log: DataFrame) -> DataFrame:
         F.array(F.struct(F.col("start").alias("n"), F.size("third").alias("pairs")),
                 F.struct(F.col("end").alias("n"), F.size("third").alias("pairs"))),
         F.transform("third", lambda n: F.struct(n.alias("n"), F.lit(1).alias("pairs"))))).alias("corner"))
-    linked = corners.groupBy("corner.n").agg(F.sum("corner.pairs").alias("linked_pairs"))
+    # Both figures of an identifier are summed together, so its text is joined once.
+    figures = (counts.withColumn("linked_pairs", F.lit(0))
+               .unionByName(corners.select("corner.n", F.lit(0).alias("neighbours"), F.col("corner.pairs").alias("linked_pairs")))
+               .groupBy("n").agg(F.sum("neighbours").alias("neighbours"), F.sum("linked_pairs").alias("linked_pairs")))
     count = F.col("neighbours")
-    return (everyone.join(linked, "n", "left")
-            .select(F.col("id").alias("user_id"), "neighbours", F.coalesce("linked_pairs", F.lit(0)).alias("linked_pairs"))
+    return (everyone.join(figures, "n").select(F.col("id").alias("user_id"), "neighbours", "linked_pairs")
             .withColumn("closeness", F.when(count >= 2, F.col("linked_pairs") / (count * (count - 1) / 2))))

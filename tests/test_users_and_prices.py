@@ -104,6 +104,24 @@ def test_a_placeholder_links_strangers(spark):
     assert glue.shared_identifiers(log.limit(0)).count() == 0
 
 
+def test_pairs_are_made_of_numbers(spark, monkeypatch):
+    made, pairs = [], glue.neighbour_pairs
+
+    def watched(*args):
+        made.append(pairs(*args))
+        return made[-1]
+
+    monkeypatch.setattr(glue, "neighbour_pairs", watched)
+    # Blank, missing and repeated values, and a row that comes twice.
+    log = make_log(spark, [{"imei": "1", "mac": "a", "idfa": " "}, {"imei": "1", "mac": "a", "idfa": None}, {"imei": "1"},
+                           {"mac": "a", "idfa": "1"}, {"openudid": "x"}, {"openudid": "x"}, {"imei": None}])
+    got = sorted(map(tuple, glue.shared_identifiers(log).collect()))
+    assert got == [("ID: 1", 1, 0, None), ("IM: 1", 1, 0, None), ("MC: a", 2, 0, 0.0), ("OD: x", 0, 0, None)]
+    assert [dict(df.dtypes) for df in made] == [{"a": "bigint", "b": "bigint"}]
+    assert sorted(map(tuple, pairs(log).collect())) == [
+        ("ID: 1", "MC: a"), ("IM: 1", "IM: 1"), ("IM: 1", "MC: a"), ("OD: x", "OD: x")]
+
+
 def plain_landscape(bids):
     """The fitted chance at a price: the largest, over first prices up to it, of the
     smallest share of wins, over last prices from it on."""
